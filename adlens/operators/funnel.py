@@ -83,7 +83,7 @@ _P = "coalesce(adplatformproviderid, 0) >= 100000"
 _M = "coalesce(requestmode, 0)"
 _N = "coalesce(processnode, 0)"
 
-_INDEPENDENT_METRICS_SQL = f"""
+INDEPENDENT_METRICS_SQL = f"""
   CAST(count(*) FILTER (WHERE {_M} = 1 AND {_N} >= 1) AS BIGINT) AS raw_requests,
   CAST(count(*) FILTER (WHERE {_M} = 1 AND {_N} >= 2) AS BIGINT) AS valid_requests,
   CAST(count(*) FILTER (WHERE {_M} = 1 AND {_N} = 3) AS BIGINT) AS ad_requests,
@@ -97,17 +97,17 @@ _INDEPENDENT_METRICS_SQL = f"""
   coalesce(sum(CASE WHEN {_WON} AND NOT isnan(adpayment) THEN adpayment / 1000 END), 0)::DOUBLE AS cost"""
 
 REGION_FUNNEL_SQL = f"""
-SELECT provincename, cityname,{_INDEPENDENT_METRICS_SQL}
+SELECT provincename, cityname,{INDEPENDENT_METRICS_SQL}
 FROM ad_log GROUP BY provincename, cityname
 """
 
 REGION_FUNNEL_BY_DAY_SQL = f"""
-SELECT substr(requestdate, 1, 10) AS day, provincename,{_INDEPENDENT_METRICS_SQL}
+SELECT substr(requestdate, 1, 10) AS day, provincename,{INDEPENDENT_METRICS_SQL}
 FROM ad_log GROUP BY substr(requestdate, 1, 10), provincename
 """
 
 FUNNEL_BY_CHANNEL_SQL = f"""
-SELECT adplatformproviderid,{_INDEPENDENT_METRICS_SQL}
+SELECT adplatformproviderid,{INDEPENDENT_METRICS_SQL}
 FROM ad_log GROUP BY adplatformproviderid
 """
 

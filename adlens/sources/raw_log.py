@@ -77,7 +77,7 @@ def raw_fields(raw: DataFrame, positions: dict[str, int]) -> DataFrame:
     return scanned.select(*[F.get("fields", k).alias(name) for name, k in positions.items()])
 
 
-def _typed_field_sql(k: int, kind: str) -> str:
+def typed_field_sql(k: int, kind: str) -> str:
     """DuckDB expression typing field k (1-based list index k + 1)."""
     from adlens.functions.parsing import unicode_digit_translation
 
@@ -101,7 +101,7 @@ def _typed_field_sql(k: int, kind: str) -> str:
 def _ingest_sql(columns: list[str], keep: str) -> str:
     kinds = dict(AD_LOG_COLUMNS)
     names = [n for n, _ in AD_LOG_COLUMNS]
-    exprs = ",\n  ".join(f"{_typed_field_sql(names.index(c), kinds[c])} AS {c}" for c in columns)
+    exprs = ",\n  ".join(f"{typed_field_sql(names.index(c), kinds[c])} AS {c}" for c in columns)
     return (f"SELECT {keep}{exprs}\nFROM raw_log "
             f"WHERE len(string_split(line, ',')) >= {N_FIELDS}\n")
 
