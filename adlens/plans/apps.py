@@ -32,8 +32,8 @@ def app_dict_to_store_job(spark: SparkSession, dict_path: str, store_root: str,
     """
     store = app_store(spark, store_root)
     entries = load_app_dict_job(spark, dict_path, fmt).entries
-    latest = store.latest_version()
-    store.upsert(entries, applied_batch=0 if latest is None else latest[1])
+    latest = store.latest_markers()
+    store.upsert(entries, applied_batch=0 if latest is None else latest["applied_batch"])
     return store.current()
 
 
@@ -45,8 +45,8 @@ def apply_update_batches(spark: SparkSession, store_root: str, updates: DataFram
     re-applying a batch would change nothing anyway.
     """
     store = app_store(spark, store_root)
-    latest = store.latest_version()
-    done = -1 if latest is None else latest[1]
+    latest = store.latest_markers()
+    done = -1 if latest is None else latest["applied_batch"]
     batch_numbers = [r[0] for r in updates.select("batch_no").distinct()
                      .where(F.col("batch_no") > done).orderBy("batch_no").collect()]
     for b in batch_numbers:

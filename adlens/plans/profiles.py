@@ -173,3 +173,59 @@ def hour_band_rule() -> Column:
 def profiles_with_custom_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = load_tag_sources(spark, tables_dir, custom_rules=[weekend_rule(), hour_band_rule()])
     return PR.user_tag_profiles(load_log(spark, tables_dir), src)
+
+
+# Daily merge into a stored profile table.
+
+PROFILE_COLUMNS = ["user_id", "tag", "weight"]
+DAY_MARKERS = {"applied_day": "string", "null_day": "boolean"}
+
+
+def profile_store(spark: SparkSession, root: str):
+    from adlens.sinks.store import VersionedStore
+    return VersionedStore(spark, root, ["user_id", "tag"], PROFILE_COLUMNS, DAY_MARKERS)
+
+
+def event_day() -> Column:
+    """The event's day: the first ten characters of ``requestdate``."""
+    return F.substring("requestdate", 1, 10)
+
+
+def merge_day_profiles(spark: SparkSession, log: DataFrame, src: PR.TagSources,
+                       store_root: str, day: str | None) -> bool:
+    """Add one day's tag weights to the stored profiles; False if already merged.
+
+    The day's events are selected with a prefix test that reaches the Parquet
+    scan as a pushed filter. The merge writes a new store version.
+    """
+    store = profile_store(spark, store_root)
+    if any((r["null_day"] and day is None) or (not r["null_day"] and r["applied_day"] == day)
+           for r in store.applied()):
+        return False
+    if day is None:
+        todays = log.where(F.col("requestdate").isNull())
+    else:
+        todays = log.where(F.col("requestdate").startswith(day) & (event_day() == F.lit(day)))
+    store.add(PR.user_tag_profiles(todays, src), "weight",
+              applied_day=day, null_day=day is None)
+    return True
+
+
+def log_days(log: DataFrame) -> list[str | None]:
+    """The log's days in order, the NULL day last (a short list: one per day)."""
+    days = [r[0] for r in log.select(event_day().alias("d")).distinct().collect()]
+    return sorted(d for d in days if d is not None) + ([None] if None in days else [])
+
+
+def merge_profiles_upsert_job(spark: SparkSession, log: DataFrame, src: PR.TagSources,
+                              store_root: str) -> DataFrame:
+    """Merge every day of the log into the store, in day order; returns the store."""
+    for day in log_days(log):
+        merge_day_profiles(spark, log, src, store_root, day)
+    return profile_store(spark, store_root).current()
+
+
+def merge_profiles_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merge_profiles_upsert_job(spark, load_log(spark, tables_dir),
+                                     load_tag_sources(spark, tables_dir),
+                                     fresh_path(spark, "profile_store"))

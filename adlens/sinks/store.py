@@ -3,24 +3,29 @@
 Each change writes a complete new version under ``<root>/version=<n>`` and
 never touches the version being read, so a failed run leaves the previous
 version intact and readers always see a whole table. The current version is
-the highest committed one. Every row of a version carries ``applied_batch``,
-the last update batch folded into it (0 for a plain load), so a job can tell
-which batches a store already holds.
+the highest committed one. Every row of a version also carries marker columns
+that say which input the version folded in (an update batch number, a day),
+so a job can tell which inputs a store already holds and skip them on rerun.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Any
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
 class VersionedStore:
-    def __init__(self, spark: SparkSession, root: str, key: str, columns: list[str]):
+    def __init__(self, spark: SparkSession, root: str, key: str | list[str],
+                 columns: list[str], markers: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
-        self.key = key
+        self.key = [key] if isinstance(key, str) else list(key)
         self.columns = columns
+        # marker name -> Spark SQL type
+        self.markers = markers or {"applied_batch": "bigint"}
 
     def _all(self) -> DataFrame | None:
         try:
@@ -28,37 +33,59 @@ class VersionedStore:
         except AnalysisException:
             return None
 
-    def latest_version(self) -> tuple[int, int] | None:
-        """(version, applied_batch) of the current version, or None when empty."""
+    def latest_version(self) -> int | None:
         data = self._all()
         if data is None:
             return None
-        row = data.groupBy("version").agg(F.max("applied_batch").alias("b")) \
-                  .orderBy(F.col("version").desc()).first()
-        return None if row is None else (int(row["version"]), int(row["b"]))
+        row = data.agg(F.max("version")).first()
+        return None if row is None or row[0] is None else int(row[0])
 
-    def current(self) -> DataFrame | None:
-        latest = self.latest_version()
-        if latest is None:
+    def latest_markers(self) -> Row | None:
+        """Marker values of the current version."""
+        version = self.latest_version()
+        if version is None:
             return None
+        return (self._all().where(F.col("version") == version)
+                .select(*self.markers).limit(1).first())
+
+    def applied(self) -> list[Row]:
+        """Distinct marker values over all versions (one small column scan)."""
         data = self._all()
-        return data.where(F.col("version") == latest[0]).select(*self.columns)
+        if data is None:
+            return []
+        return data.select(*self.markers).distinct().collect()
 
-    def write(self, rows: DataFrame, applied_batch: int) -> int:
+    def current(self) -> DataFrame | None:
+        version = self.latest_version()
+        if version is None:
+            return None
+        return self._all().where(F.col("version") == version).select(*self.columns)
+
+    def write(self, rows: DataFrame, **markers: Any) -> int:
         """Write ``rows`` as the next version; returns its number."""
-        latest = self.latest_version()
-        version = 0 if latest is None else latest[0] + 1
-        out = rows.select(*self.columns).withColumn("applied_batch", F.lit(applied_batch))
+        version = self.latest_version()
+        version = 0 if version is None else version + 1
+        out = rows.select(*self.columns)
+        for name, kind in self.markers.items():
+            out = out.withColumn(name, F.lit(markers.get(name)).cast(kind))
         out.write.mode("errorifexists").parquet(f"{self.root}/version={version}")
         return version
 
-    def upsert(self, updates: DataFrame, applied_batch: int) -> int:
+    def upsert(self, updates: DataFrame, **markers: Any) -> int:
         """Replace the given keys, keep the others, add new ones; new version."""
         updates = updates.select(*self.columns)
         current = self.current()
         if current is None:
             merged = updates
         else:
-            merged = current.join(updates.select(self.key), self.key, "left_anti") \
+            merged = current.join(updates.select(*self.key), self.key, "left_anti") \
                             .unionByName(updates)
-        return self.write(merged, applied_batch)
+        return self.write(merged, **markers)
+
+    def add(self, deltas: DataFrame, value: str, **markers: Any) -> int:
+        """Add ``value`` of the deltas to the stored rows by key; new keys are inserted."""
+        deltas = deltas.select(*self.columns)
+        current = self.current()
+        merged = deltas if current is None else current.unionByName(deltas)
+        summed = merged.groupBy(*self.key).agg(F.sum(value).alias(value))
+        return self.write(summed, **markers)

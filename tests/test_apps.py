@@ -58,13 +58,13 @@ def test_store_upsert_versions_and_idempotence(spark, scratch):
     store = J.app_store(spark, root)
     base = _lines(spark, [f"app{i}:name{i}" for i in range(1, 21)])
     upd = _lines(spark, ["app1:renamed", "app21:left:right", "app22:"])
-    store.upsert(AD.parse_dictionary(base).entries, 0)
-    store.upsert(AD.parse_dictionary(upd).entries, 1)
+    store.upsert(AD.parse_dictionary(base).entries, applied_batch=0)
+    store.upsert(AD.parse_dictionary(upd).entries, applied_batch=1)
     first = sorted(store.current().collect())
     assert len(first) == 22
-    store.upsert(AD.parse_dictionary(upd).entries, 1)
+    store.upsert(AD.parse_dictionary(upd).entries, applied_batch=1)
     assert sorted(store.current().collect()) == first
-    assert store.latest_version() == (2, 1)
+    assert store.latest_version() == 2 and store.latest_markers()["applied_batch"] == 1
     # older versions stay readable and untouched
     v0 = spark.read.parquet(os.path.join(root, "version=0"))
     assert v0.count() == 20

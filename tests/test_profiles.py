@@ -139,3 +139,16 @@ def test_nested_and_text_outputs_agree(spark, sf001):
 def test_profile_plan_has_no_python_and_one_event_shuffle(spark, sf001):
     plan = J.user_tag_profiles(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_daily_merge_equals_whole_profile_and_reruns_are_noops(spark, sf001, scratch):
+    P = J
+    log = P.load_log(spark, sf001)
+    src = P.load_tag_sources(spark, sf001)
+    root = os.path.join(scratch, "profiles")
+    merged = P.merge_profiles_upsert_job(spark, log, src, root)
+    expected = sorted(tuple(r) for r in PR.user_tag_profiles(log, src).collect())
+    assert sorted(tuple(r) for r in merged.collect()) == expected
+    days = P.log_days(log)
+    assert not P.merge_day_profiles(spark, log, src, root, days[0])
+    assert sorted(tuple(r) for r in P.profile_store(spark, root).current().collect()) == expected
