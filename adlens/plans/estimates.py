@@ -44,3 +44,15 @@ def stitched_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = load_log(spark, tables_dir)
     profiles = PR.user_tag_profiles(log, load_tag_sources(spark, tables_dir))
     return IG.stitched_profiles(profiles, IG.device_identity_graph(log))
+
+
+def win_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from adlens.operators.models import win_rate_model as fit_and_score
+    return fit_and_score(load_log(spark, tables_dir))
+
+
+def user_interest_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from adlens.operators.models import interest_clusters
+    log = load_log(spark, tables_dir)
+    profiles = PR.user_tag_profiles(log, load_tag_sources(spark, tables_dir))
+    return interest_clusters(profiles).select("user_id", "segment")
