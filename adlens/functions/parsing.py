@@ -36,6 +36,10 @@ def unicode_digit_translation() -> tuple[str, str]:
 
 # \z, not $, so that a trailing line break is not accepted.
 INT_PATTERN = r"^[+-]?[0-9]+\z"
+# At most ten significant digits: such text always fits a long, so the cast
+# cannot fail, and the range test below decides whether it fits an int.
+BOUNDED_INT_PATTERN = r"^[+-]?0*[0-9]{1,10}\z"
+INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 # JVM floating-point literal grammar (after trimming).
 DOUBLE_PATTERN = (
@@ -45,26 +49,28 @@ DOUBLE_PATTERN = (
 )
 
 # The JVM trims every character up to and including the space.
-_JVM_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
+JVM_TRIM_CHARS = "".join(chr(c) for c in range(0x00, 0x21))
 
 
 def parse_int(field: Column) -> Column:
     """Field text to int, 0 when it is not a plain 32-bit decimal integer."""
     src, dst = unicode_digit_translation()
     ascii_digits = F.translate(field, src, dst)
-    value = F.when(ascii_digits.rlike(INT_PATTERN), ascii_digits.try_cast("int"))
+    as_long = (F.when(field.rlike(BOUNDED_INT_PATTERN), field.cast("long"))
+               .when(ascii_digits.rlike(BOUNDED_INT_PATTERN), ascii_digits.cast("long")))
+    value = F.when(as_long.between(INT_MIN, INT_MAX), as_long.cast("int"))
     return F.coalesce(value, F.lit(0))
 
 
 def parse_double(field: Column) -> Column:
-    """Field text to double, 0.0 when the JVM would not parse it."""
-    trimmed = F.regexp_replace(field, _JVM_TRIM, "")
-    plain = F.regexp_replace(trimmed, r"[fFdD]\z", "")
-    is_hex = trimmed.rlike(r"^[+-]?0[xX]")
-    value = F.when(
-        trimmed.rlike(DOUBLE_PATTERN),
-        F.when(is_hex, trimmed.try_cast("double")).otherwise(plain.try_cast("double")),
-    )
+    """Field text to double, 0.0 when the JVM would not parse it.
+
+    Spark's string-to-double cast already follows the JVM parser (suffixes,
+    hexadecimal floats); the grammar check only rejects what the cast would
+    wrongly accept, such as ``nan`` or ``inf``.
+    """
+    trimmed = F.btrim(field, F.lit(JVM_TRIM_CHARS))
+    value = F.when(trimmed.rlike(DOUBLE_PATTERN), trimmed.try_cast("double"))
     return F.coalesce(value, F.lit(0.0))
 
 
