@@ -48,3 +48,22 @@ def device_ids(priority: list[tuple[str, str]] = ID_PRIORITY) -> Column:
 def primary_user_id(priority: list[tuple[str, str]] = ID_PRIORITY) -> Column:
     """The first present id of an event, or NULL when it has none."""
     return F.coalesce(*[_prefixed(n, p) for n, p in priority])
+
+
+# Reference SQL (DuckDB) over a view named ad_log.
+def _identity_sql() -> dict[str, str]:
+    present = [f"CASE WHEN {c} <> '' THEN '{p}' || upper({c}) END" for c, p in ID_PRIORITY]
+    return {
+        "filter": "SELECT sessionid, requestdate, client, imei, mac, idfa, openudid, androidid "
+                  "FROM ad_log WHERE " + " OR ".join(f"coalesce({c}, '') <> ''" for c in ID_COLUMNS),
+        "ids": "SELECT sessionid, list_filter([" + ", ".join(present) + "], lambda x: x IS NOT NULL) "
+               "AS ids FROM ad_log",
+        "user": "SELECT sessionid, user_id FROM (SELECT sessionid, coalesce(" + ", ".join(present)
+                + ") AS user_id FROM ad_log) WHERE user_id IS NOT NULL",
+    }
+
+
+_SQL = _identity_sql()
+FILTER_HAS_DEVICE_ID_SQL = _SQL["filter"]
+DEVICE_IDS_SQL = _SQL["ids"]
+PRIMARY_USER_ID_SQL = _SQL["user"]

@@ -301,3 +301,29 @@ TAG_REGION_SQL = _SQL["region"]
 TAG_BUSINESS_DISTRICT_SQL = _SQL["district"]
 TAG_EVENTS_SQL = _SQL["events"]
 USER_TAG_PROFILES_SQL = _SQL["profiles"]
+
+LOAD_STOPWORDS_SQL = "SELECT DISTINCT word FROM stopwords"
+
+REMOVE_STOPWORDS_SQL = """
+WITH e AS (
+  SELECT row_number() OVER () AS rid, sessionid, string_split(coalesce(keywords, ''), '|') AS pieces
+  FROM ad_log),
+p AS (SELECT rid, unnest(pieces) AS w, generate_subscripts(pieces, 1) AS pos FROM e),
+k AS (SELECT rid, list(w ORDER BY pos) AS words FROM p
+      WHERE w <> '' AND w NOT IN (SELECT word FROM stopwords) GROUP BY rid)
+SELECT e.sessionid, coalesce(k.words, []::VARCHAR[]) AS words FROM e LEFT JOIN k ON e.rid = k.rid
+"""
+
+USER_PROFILES_NESTED_SQL = f"""
+WITH w AS ({USER_TAG_PROFILES_SQL}),
+n AS (SELECT user_id, CAST(count(*) AS BIGINT) AS events FROM (
+  {ID.PRIMARY_USER_ID_SQL}) GROUP BY user_id)
+SELECT n.user_id, n.events, map_from_entries(list((w.tag, w.weight))) AS tags
+FROM n JOIN w ON n.user_id = w.user_id GROUP BY n.user_id, n.events
+"""
+
+USER_PROFILES_TO_TEXT_SQL = f"""
+SELECT user_id, '(' || user_id || ',List(' ||
+       string_agg('(' || tag || ',' || weight || ')', ', ' ORDER BY tag COLLATE "C") || '))' AS line
+FROM ({USER_TAG_PROFILES_SQL}) GROUP BY user_id
+"""

@@ -29,3 +29,9 @@ def register_log_view(spark: SparkSession, path: str, view: str = DEFAULT_VIEW)
     log = read_log(spark, path)
     log.createOrReplaceTempView(view)
     return spark.table(view)
+
+
+# Reference SQL (DuckDB) over a view named ad_log.
+SCAN_LOG_VIEW_SQL = """
+SELECT sessionid, requestdate, appid, long, lat, provincename, cityname, winprice FROM ad_log
+"""

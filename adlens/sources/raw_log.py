@@ -113,6 +113,8 @@ _INGEST_RETURNED = ["sessionid", "adplatformproviderid", "requestmode", "appid",
 # Reference SQL (DuckDB) over a view named raw_log.
 INGEST_TYPED_LOG_SQL = _ingest_sql(_INGEST_RETURNED, "file_name, line_no,\n  ")
 LOG_TO_PARQUET_SQL = _ingest_sql(_INGEST_RETURNED, "")
+LOG_TO_PARQUET_LONGITUDE_SQL = LOG_TO_PARQUET_SQL.replace(
+    "AS appname,\n", "AS appname,\n  string_split(line, ',')[23] AS longitude,\n", 1)
 SCAN_RAW_LOG_SQL = f"""
 SELECT file_name, line_no, CAST(len(string_split(line, ',')) AS INT) AS n_fields,
   string_split(line, ',') AS fields

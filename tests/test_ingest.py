@@ -7,11 +7,14 @@ from adlens.operators import log_quality as Q
 from adlens.plans import ingest as J
 from adlens.schema import AD_LOG_NAMES, AD_LOG_SCHEMA
 from adlens.sources import raw_log as RL
+from adlens.sources.log_view import SCAN_LOG_VIEW_SQL
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
     (J.ingest_typed_log, RL.INGEST_TYPED_LOG_SQL),
     (J.log_to_parquet, RL.LOG_TO_PARQUET_SQL),
+    (J.log_to_parquet_longitude, RL.LOG_TO_PARQUET_LONGITUDE_SQL),
+    (J.scan_log_view, SCAN_LOG_VIEW_SQL),
     (J.scan_raw_log, RL.SCAN_RAW_LOG_SQL),
     (J.raw_log_rejects_by_file, Q.REJECTS_BY_FILE_SQL),
     (J.late_lines_by_file, Q.LATE_LINES_BY_FILE_SQL),

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from adlens.functions import identity as IDF
 from adlens.operators import geo as GO
 from adlens.operators import profiles as PR
 from adlens.plans import profiles as J
@@ -11,18 +12,14 @@ from adlens.schema import AD_LOG_NAMES, AD_LOG_SCHEMA
 from adlens.sources import geo as GS
 from tests.helpers import assert_same_rows, duck
 
-ID_SQL = {
-    "filter_has_device_id": """SELECT sessionid, requestdate, client, imei, mac, idfa, openudid, androidid
-        FROM ad_log WHERE """ + " OR ".join(
-        f"coalesce({c}, '') <> ''" for c in
-        ["imei", "imeimd5", "imeisha1", "idfa", "idfamd5", "idfasha1", "mac", "macmd5", "macsha1",
-         "androidid", "androididmd5", "androididsha1", "openudid", "openudidmd5", "openudidsha1"]),
-    "load_stopwords": "SELECT DISTINCT word FROM stopwords",
-}
-
 CASES = [
-    (J.filter_has_device_id, ID_SQL["filter_has_device_id"]),
-    (J.load_stopwords, ID_SQL["load_stopwords"]),
+    (J.filter_has_device_id, IDF.FILTER_HAS_DEVICE_ID_SQL),
+    (J.device_ids, IDF.DEVICE_IDS_SQL),
+    (J.primary_user_id, IDF.PRIMARY_USER_ID_SQL),
+    (J.load_stopwords, PR.LOAD_STOPWORDS_SQL),
+    (J.remove_stopwords, PR.REMOVE_STOPWORDS_SQL),
+    (J.user_profiles_nested, PR.USER_PROFILES_NESTED_SQL),
+    (J.user_profiles_to_text, PR.USER_PROFILES_TO_TEXT_SQL),
     (J.geo_districts_from_responses, GS.GEO_DISTRICTS_SQL),
     (J.geo_unresolved_locations, GO.GEO_UNRESOLVED_SQL),
     (J.join_business_district, GO.JOIN_BUSINESS_DISTRICT_SQL),
