@@ -98,11 +98,32 @@ def keyword_rows(events: DataFrame, stopwords: DataFrame, keys: list[str]) -> Da
     return kept.select(*keys, TG.keyword_tag(F.col("piece")).alias("tag"))
 
 
+def _tag_entries(extra: list[Column] | None = None) -> Column:
+    """An event's rule tags and keyword pieces as one array of (tag, is_keyword)."""
+    base = F.transform("base_tags", lambda t: F.struct(t.alias("tag"), F.lit(False).alias("kw")))
+    kws = F.transform("kw_pieces", lambda p: F.struct(p.alias("tag"), F.lit(True).alias("kw")))
+    return F.concat(base, kws, *(extra or []))
+
+
+def all_tag_rows(events: DataFrame, stopwords: DataFrame, keys: list[str],
+                 extra: list[Column] | None = None) -> DataFrame:
+    """One row per (event keys, tag), every rule's tags and the keyword tags together.
+
+    Each event is exploded once; keyword pieces that are stop words are removed
+    by one anti-join that only matches rows marked as keywords, so rule tags
+    pass through whatever their text.
+    """
+    rows = (events.select(*keys, F.explode(_tag_entries(extra)).alias("t"))
+            .select(*keys, F.col("t.tag").alias("tag"), F.col("t.kw").alias("kw")))
+    stop = broadcast_if_small(stop_list(stopwords))
+    kept = rows.join(stop, rows["kw"] & (rows["tag"] == stop["word"]), "left_anti")
+    tag = F.when(F.col("kw"), TG.keyword_tag(F.col("tag"))).otherwise(F.col("tag"))
+    return kept.select(*keys, tag.alias("tag"))
+
+
 def event_tag_rows(log: DataFrame, src: TagSources) -> DataFrame:
     """One row per (user_id, tag) occurrence: each kept event once per tag."""
-    events = tagged_events(log, src)
-    base_rows = events.select("user_id", F.explode("base_tags").alias("tag"))
-    return base_rows.unionByName(keyword_rows(events, src.stopwords, ["user_id"]))
+    return all_tag_rows(tagged_events(log, src), src.stopwords, ["user_id"])
 
 
 def user_tag_profiles(log: DataFrame, src: TagSources) -> DataFrame:
@@ -114,29 +135,26 @@ def user_tag_profiles(log: DataFrame, src: TagSources) -> DataFrame:
 def tag_events(log: DataFrame, src: TagSources) -> DataFrame:
     """Per identified event: ``sessionid, user_id, tags`` (distinct, sorted).
 
-    Events have no unique key (rows repeat), so each gets a row id at the scan;
-    keyword tags are regrouped by that id, whose groups are one event each.
+    Events have no unique key (rows repeat), so each gets a row id at the
+    scan; the tag rows are regrouped by that id, whose groups are one event
+    each, in the same pass.
     """
     events = tagged_events(log.withColumn(ROW_ID, F.monotonically_increasing_id()), src,
                            keep=[ROW_ID, "sessionid"])
-    kw = keyword_rows(events, src.stopwords, [ROW_ID])
-    kw_tags = kw.groupBy(ROW_ID).agg(F.collect_set("tag").alias("kw_tags"))
-    joined = events.join(kw_tags, ROW_ID, "left")
-    tags = F.array_sort(F.array_union(
-        F.col("base_tags"), F.coalesce(F.col("kw_tags"), F.array().cast("array<string>"))))
-    return joined.select("sessionid", "user_id", tags.alias("tags"))
+    rows = all_tag_rows(events, src.stopwords, [ROW_ID, "sessionid", "user_id"])
+    return rows.groupBy(ROW_ID).agg(
+        F.first("sessionid").alias("sessionid"), F.first("user_id").alias("user_id"),
+        F.array_sort(F.collect_set("tag")).alias("tags")).drop(ROW_ID)
 
 
 def nested_profiles(log: DataFrame, src: TagSources) -> DataFrame:
     """One row per user: ``user_id, events, tags`` (map from tag to weight).
 
-    An extra NULL-tag row per event counts the user's events in the same
+    An extra NULL-tag entry per event counts the user's events in the same
     aggregate as the tags, so no second pass over the log is needed.
     """
-    events = tagged_events(log, src)
-    rows = (events.select("user_id", F.explode("base_tags").alias("tag"))
-            .unionByName(keyword_rows(events, src.stopwords, ["user_id"]))
-            .unionByName(events.select("user_id", F.lit(None).cast("string").alias("tag"))))
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("tag"), F.lit(False).alias("kw")))
+    rows = all_tag_rows(tagged_events(log, src), src.stopwords, ["user_id"], extra=[marker])
     weights = rows.groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("weight"))
     tagged = F.when(F.col("tag").isNotNull(), F.struct("tag", "weight"))
     return weights.groupBy("user_id").agg(
@@ -198,29 +216,41 @@ def tag_business_district(log: DataFrame, districts: DataFrame) -> DataFrame:
     return _per_row(joined, TG.district_tags(F.col("_district")))
 
 
+def _flag_stopwords(rows: DataFrame, column: str, stopwords: DataFrame) -> DataFrame:
+    """Add ``_is_stop``: whether ``column`` equals a stop word (a left join, one pass)."""
+    stop = broadcast_if_small(stop_list(stopwords).select(
+        F.col("word").alias("_stop_word"), F.lit(True).alias("_is_stop")))
+    joined = rows.join(stop, rows[column] == stop["_stop_word"], "left")
+    return joined.withColumn("_is_stop", F.coalesce("_is_stop", F.lit(False))).drop("_stop_word")
+
+
 def tag_keywords(log: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Per log row: ``K<piece>`` for long pieces that are not stop words."""
-    rows = log.select(F.monotonically_increasing_id().alias(ROW_ID), "sessionid",
-                      TG.long_keyword_pieces().alias("kw_pieces"))
-    kw = keyword_rows(rows, stopwords, [ROW_ID])
-    kw_tags = kw.groupBy(ROW_ID).agg(F.collect_set("tag").alias("kw_tags"))
-    joined = rows.join(kw_tags, ROW_ID, "left")
-    return joined.select("sessionid", F.array_sort(F.coalesce(
-        F.col("kw_tags"), F.array().cast("array<string>"))).alias("tags"))
+    """Per log row: ``K<piece>`` for long pieces that are not stop words.
+
+    Each row explodes its pieces once (keeping rows without any), stop words
+    are flagged by a join, and the row's tags are regrouped by a row id.
+    """
+    rows = (log.select(F.monotonically_increasing_id().alias(ROW_ID), "sessionid",
+                       TG.long_keyword_pieces().alias("pieces"))
+            .select(ROW_ID, "sessionid", F.explode_outer("pieces").alias("piece")))
+    flagged = _flag_stopwords(rows, "piece", stopwords)
+    tag = F.when(F.col("piece").isNotNull() & ~F.col("_is_stop"), TG.keyword_tag(F.col("piece")))
+    return flagged.groupBy(ROW_ID).agg(
+        F.first("sessionid").alias("sessionid"),
+        F.array_sort(F.collect_set(tag)).alias("tags")).drop(ROW_ID)
 
 
 def remove_stopwords(log: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Per log row: its non-empty keyword pieces minus stop words, in order."""
-    rows = log.select(F.monotonically_increasing_id().alias(ROW_ID), "sessionid",
-                      TG.keyword_pieces().alias("pieces"))
-    exploded = rows.select(ROW_ID, F.posexplode("pieces").alias("pos", "word")) \
-                   .where(F.col("word") != "")
-    stop = broadcast_if_small(stop_list(stopwords))
-    kept = exploded.join(stop, "word", "left_anti")
-    words = kept.groupBy(ROW_ID).agg(F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("w"))
-    joined = rows.join(words, ROW_ID, "left")
-    return joined.select("sessionid", F.coalesce(
-        F.transform(F.col("w"), lambda x: x["word"]), F.array().cast("array<string>")).alias("words"))
+    rows = (log.select(F.monotonically_increasing_id().alias(ROW_ID), "sessionid",
+                       TG.keyword_pieces().alias("pieces"))
+            .select(ROW_ID, "sessionid", F.posexplode_outer("pieces").alias("pos", "word")))
+    flagged = _flag_stopwords(rows, "word", stopwords)
+    keep = F.col("word").isNotNull() & (F.col("word") != "") & ~F.col("_is_stop")
+    words = F.array_sort(F.collect_list(F.when(keep, F.struct("pos", "word"))))
+    return (flagged.groupBy(ROW_ID)
+            .agg(F.first("sessionid").alias("sessionid"), words.alias("w"))
+            .select("sessionid", F.transform("w", lambda x: x["word"]).alias("words")))
 
 
 # Reference SQL (DuckDB) over views ad_log, app_dict, stopwords and geo_replies.
