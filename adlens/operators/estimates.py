@@ -126,3 +126,32 @@ SELECT provincename, CAST(rank AS INT) AS rank, keyword, events FROM (
 _SQL = _reference_sql()
 DISTINCT_USERS_BY_REGION_SQL = _SQL["distinct_users"]
 TOP_KEYWORDS_BY_PROVINCE_SQL = _SQL["top_by_province"]
+
+
+def device_event_share(log: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Users (first device ids) whose share of identified events is at least ``min_share``.
+
+    A device that sends a large share of all traffic (an emulator farm, a test
+    device) distorts profiles and funnels; this report names such devices with
+    their exact event counts. The total is one number computed by Spark.
+    """
+    users = log.where(ID.has_device_id()).select(ID.primary_user_id().alias("user_id"))
+    counts = users.groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
+    total = counts.agg(F.sum("events")).first()[0] or 0
+    share = F.col("events") / F.lit(float(total)) if total else F.lit(0.0)
+    return (counts.select("user_id", "events", share.alias("share"))
+            .where(F.col("share") >= F.lit(min_share)))
+
+
+def _device_share_sql():
+    uid = "coalesce(" + ", ".join(
+        f"CASE WHEN {c} <> '' THEN '{p}' || upper({c}) END" for c, p in ID.ID_PRIORITY) + ")"
+    return f"""
+WITH u AS (SELECT {uid} AS user_id FROM ad_log),
+c AS (SELECT user_id, CAST(count(*) AS BIGINT) AS events FROM u WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT user_id, events, events / (SELECT sum(events) FROM c)::DOUBLE AS share FROM c
+WHERE events / (SELECT sum(events) FROM c)::DOUBLE >= 0.01
+"""
+
+
+DEVICE_EVENT_SHARE_SQL = _device_share_sql()

@@ -161,3 +161,15 @@ SELECT sessionid,
   CASE WHEN {_WON} AND adpayment IS NOT NULL AND NOT isnan(adpayment) THEN adpayment / 1000 ELSE 0.0 END::DOUBLE AS cost
 FROM ad_log
 """
+
+
+def funnel_by_hour_and_slot(log: DataFrame, rules: str = "independent") -> DataFrame:
+    """Funnel per event hour of day (``HH`` of ``requestdate``) and ad slot type."""
+    hour = F.substring(F.col("requestdate"), 12, 2).alias("hour")
+    return funnel(log, [hour, F.col("adspacetype")], rules)
+
+
+FUNNEL_BY_HOUR_AND_SLOT_SQL = f"""
+SELECT substr(requestdate, 12, 2) AS hour, adspacetype,{INDEPENDENT_METRICS_SQL}
+FROM ad_log GROUP BY substr(requestdate, 12, 2), adspacetype
+"""

@@ -56,3 +56,7 @@ def user_interest_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = load_log(spark, tables_dir)
     profiles = PR.user_tag_profiles(log, load_tag_sources(spark, tables_dir))
     return interest_clusters(profiles).select("user_id", "segment")
+
+
+def device_event_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ES.device_event_share(load_log(spark, tables_dir))

@@ -47,3 +47,7 @@ def classify_media_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_spend_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FN.event_spend_cost(load_log(spark, tables_dir))
+
+
+def funnel_by_hour_and_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FN.funnel_by_hour_and_slot(load_log(spark, tables_dir))

@@ -17,6 +17,8 @@ def test_exact_reports_match_sql(spark, request, which):
                      duck(ES.DISTINCT_USERS_BY_REGION_SQL, tables))
     assert_same_rows(J.top_keywords_by_province(spark, tables).collect(),
                      duck(ES.TOP_KEYWORDS_BY_PROVINCE_SQL, tables))
+    assert_same_rows(J.device_event_share(spark, tables).collect(),
+                     duck(ES.DEVICE_EVENT_SHARE_SQL, tables))
 
 
 def test_estimates_within_bounds(spark, sf001):

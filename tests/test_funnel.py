@@ -16,6 +16,7 @@ CASES = [
     (J.classify_ad_delivery, FN.CLASSIFY_AD_DELIVERY_SQL),
     (J.classify_media_delivery, FN.CLASSIFY_MEDIA_DELIVERY_SQL),
     (J.event_spend_cost, FN.EVENT_SPEND_COST_SQL),
+    (J.funnel_by_hour_and_slot, FN.FUNNEL_BY_HOUR_AND_SLOT_SQL),
 ]
 
 
