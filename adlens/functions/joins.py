@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every task.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension (in rows) that is shipped whole to every task; a session
+# can change it with the setting below.
+DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS_CONF = "adlens.broadcast.maxRows"
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Hint a broadcast join only when the dimension is proven small.
 
-    The rows are counted first (a cheap job on a dimension). Beyond the bound
-    the dimension is left to the planner, which shuffles both sides and lets
-    adaptive execution split skewed keys.
+    The rows are counted first (a cheap job on a dimension, stopped after
+    ``max_rows + 1``). Beyond the bound the dimension is left to the planner,
+    which shuffles both sides and lets adaptive execution split skewed keys.
     """
+    if max_rows is None:
+        max_rows = int(dim.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF,
+                                                 str(DEFAULT_BROADCAST_MAX_ROWS)))
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim

@@ -5,6 +5,11 @@ Each micro-batch writes the rows it updated (the new totals of those keys) to
 current contents are, per key, the row of the latest batch. A batch therefore
 costs writes in proportion to the keys it touched, not to the whole table,
 and readers resolve the latest row with one partial-then-final aggregate.
+
+``compact()`` writes the resolved table as a snapshot under
+``<root>/snapshot=<id>``; readers then start from the newest snapshot and
+only resolve the batches after it, so reads stay bounded however long the
+stream runs. Older folders are left in place for the operator to expire.
 """
 
 from __future__ import annotations
@@ -25,11 +30,45 @@ class UpdateLogTable:
         (updates.select(*self.key, *self.values)
          .write.mode("overwrite").parquet(f"{self.root}/batch={batch_id:020d}"))
 
-    def current(self) -> DataFrame | None:
+    def _read(self, kind: str) -> DataFrame | None:
         try:
-            data = self.spark.read.option("basePath", self.root).parquet(self.root)
+            return (self.spark.read.option("basePath", self.root)
+                    .parquet(f"{self.root}/{kind}=*"))
         except AnalysisException:
             return None
-        latest = F.max_by(F.struct(*self.values), F.col("batch")).alias("_latest")
+
+    def _snapshot_id(self) -> int | None:
+        snaps = self._read("snapshot")
+        if snaps is None:
+            return None
+        row = snaps.agg(F.max("snapshot")).first()
+        return None if row is None or row[0] is None else int(row[0])
+
+    def current(self) -> DataFrame | None:
+        batches = self._read("batch")
+        snap_id = self._snapshot_id()
+        parts = []
+        if snap_id is not None:
+            snap = self._read("snapshot").where(F.col("snapshot") == snap_id)
+            parts.append(snap.select(*self.key, *self.values, F.lit(-1).cast("bigint").alias("_order")))
+        if batches is not None:
+            newer = batches if snap_id is None else batches.where(F.col("batch") > snap_id)
+            parts.append(newer.select(*self.key, *self.values,
+                                      F.col("batch").cast("bigint").alias("_order")))
+        if not parts:
+            return None
+        data = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        latest = F.max_by(F.struct(*self.values), F.col("_order")).alias("_latest")
         return (data.groupBy(*self.key).agg(latest)
                 .select(*self.key, *[F.col("_latest")[v].alias(v) for v in self.values]))
+
+    def compact(self) -> int | None:
+        """Snapshot the current contents at the latest batch id; returns that id."""
+        batches = self._read("batch")
+        if batches is None:
+            return None
+        last = int(batches.agg(F.max("batch")).first()[0])
+        if self._snapshot_id() == last:
+            return last
+        self.current().write.mode("errorifexists").parquet(f"{self.root}/snapshot={last:020d}")
+        return last

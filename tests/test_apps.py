@@ -81,3 +81,20 @@ def test_update_batches_apply_once_in_order(spark, scratch, sf001):
     J.app_dict_to_store_job(spark, table_path(sf001, "app_dict"), root + "2")
     rerun = J.app_dict_to_store_job(spark, table_path(sf001, "app_dict"), root + "2")
     assert sorted(rerun.collect()) == sorted(J.load_app_dict(spark, sf001).collect())
+
+
+def test_large_dictionary_is_not_broadcast(spark):
+    from adlens.functions.joins import BROADCAST_MAX_ROWS_CONF
+    dictionary = spark.createDataFrame([(f"a{i}", f"n{i}") for i in range(50)], "appid string, appname string")
+    log = spark.createDataFrame([("s", "a1", "")], "sessionid string, appid string, appname string")
+    spark.conf.set(BROADCAST_MAX_ROWS_CONF, "10")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = AP.resolve_app_name(log, dictionary)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        assert AP.resolve_app_name(log, dictionary).first().app_name == "n1"
+    finally:
+        spark.conf.unset(BROADCAST_MAX_ROWS_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = AP.resolve_app_name(log, dictionary)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan

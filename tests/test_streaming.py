@@ -81,3 +81,19 @@ def test_hourly_counts_put_late_lines_in_their_hour(spark, scratch):
     S.run_to_end(S.start_hourly_region_counts(spark, landing, out, cp))
     got = {(r.hour_start.hour, r.province): r.n for r in S.hourly_table(spark, out).current().collect()}
     assert got == {(10, "P"): 3, (12, "P"): 1}
+
+
+def test_update_log_snapshot_keeps_contents(spark, scratch):
+    from adlens.sinks.update_log import UpdateLogTable
+
+    table = UpdateLogTable(spark, os.path.join(scratch, "log"), ["k"], ["v"])
+    schema = "k string, v bigint"
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 1), (None, 5)], schema), 0)
+    table.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    before = sorted(table.current().collect(), key=str)
+    assert table.compact() == 1
+    assert sorted(table.current().collect(), key=str) == before
+    table.write_batch(spark.createDataFrame([("b", 7), (None, 6)], schema), 2)
+    table.write_batch(spark.createDataFrame([("b", 7), (None, 6)], schema), 2)   # a replay
+    got = {r.k: r.v for r in table.current().collect()}
+    assert got == {"a": 2, "b": 7, None: 6}
