@@ -47,6 +47,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(own).where(F.col("u") != F.col("v")).distinct()
 
 
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two distinct edge sets are equal (one job: a full outer join)."""
+    x = a.select("u", "v", F.lit(True).alias("_a"))
+    y = b.select("u", "v", F.lit(True).alias("_b"))
+    diff = x.join(y, ["u", "v"], "full_outer").where(F.col("_a").isNull() | F.col("_b").isNull())
+    return diff.limit(1).count() == 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame,
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``id, component``: the smallest id of each node's component."""
@@ -54,13 +62,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
     checkpoint_root(spark)
     current = edges.checkpoint()
     for _ in range(max_rounds):
-        large = _large_star(current).checkpoint()
-        nxt = _small_star(large).checkpoint()
-        changed = (nxt.exceptAll(current).limit(1).count()
-                   + current.exceptAll(nxt).limit(1).count())
-        current = nxt
-        if changed == 0:
+        nxt = _small_star(_large_star(current)).checkpoint()
+        if _same_edges(current, nxt):
+            current = nxt
             break
+        current = nxt
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     parent = current.select(F.col("u").alias("id"), F.col("v").alias("component"))
