@@ -53,10 +53,17 @@ def ad_slot_tags() -> Column:
     return _tags(lc, ln)
 
 
-def app_tags(dict_name: Column, dict_hit: Column) -> Column:
-    """``APP<dictionary name>`` for an event without its own name whose id is known."""
+def app_tags(dict_name: Column, dict_hit: Column, tag_named_apps: bool = False) -> Column:
+    """``APP<dictionary name>`` for an event without its own name whose id is known.
+
+    By default an event that carries its own app name gets no app tag at all.
+    With ``tag_named_apps`` it is tagged with its own name instead.
+    """
     own = str_or_empty("appname")
-    return _tags(F.when((own == "") & dict_hit, F.concat(F.lit(APP), F.coalesce(dict_name, F.lit("")))))
+    from_dict = F.when((own == "") & dict_hit, F.concat(F.lit(APP), F.coalesce(dict_name, F.lit(""))))
+    if tag_named_apps:
+        from_dict = F.when(own != "", F.concat(F.lit(APP), own)).otherwise(from_dict)
+    return _tags(from_dict)
 
 
 def channel_tags() -> Column:
@@ -75,11 +82,14 @@ def carrier_tags() -> Column:
     return _tags(_code(str_or_empty("ispname"), CARRIER_CODES, CARRIER_OTHER))
 
 
-def region_tags() -> Column:
-    """``ZP<province>`` and ``ZP<city>``; equal names give one tag."""
+def region_tags(city_prefix: str = REGION) -> Column:
+    """``ZP<province>`` and ``ZP<city>``; equal names give one tag.
+
+    A different ``city_prefix`` keeps a city apart from a province of the same name.
+    """
     p, c = str_or_empty("provincename"), str_or_empty("cityname")
     return F.array_distinct(_tags(F.when(p != "", F.concat(F.lit(REGION), p)),
-                                  F.when(c != "", F.concat(F.lit(REGION), c))))
+                                  F.when(c != "", F.concat(F.lit(city_prefix), c))))
 
 
 def district_tags(district: Column) -> Column:
@@ -91,9 +101,17 @@ def keyword_pieces() -> Column:
     return F.split(str_or_empty("keywords"), r"\|", -1)
 
 
-def long_keyword_pieces(min_length: int = KEYWORD_MIN_LENGTH) -> Column:
-    """Distinct pieces whose UTF-16 length is at least ``min_length``."""
-    return F.array_distinct(F.filter(keyword_pieces(), lambda w: utf16_length(w) >= min_length))
+def long_keyword_pieces(min_length: int = KEYWORD_MIN_LENGTH,
+                        max_length: int | None = None) -> Column:
+    """Distinct pieces whose UTF-16 length is at least ``min_length``.
+
+    ``max_length`` (off by default) also drops pieces longer than it, for a
+    3-to-8 style length window.
+    """
+    def keep(w):
+        ok = utf16_length(w) >= min_length
+        return ok if max_length is None else ok & (utf16_length(w) <= max_length)
+    return F.array_distinct(F.filter(keyword_pieces(), keep))
 
 
 def keyword_tag(piece: Column) -> Column:

@@ -173,3 +173,7 @@ FUNNEL_BY_HOUR_AND_SLOT_SQL = f"""
 SELECT substr(requestdate, 12, 2) AS hour, adspacetype,{INDEPENDENT_METRICS_SQL}
 FROM ad_log GROUP BY substr(requestdate, 12, 2), adspacetype
 """
+
+
+DEDUP_REGION_FUNNEL_SQL = REGION_FUNNEL_SQL.replace(
+    "FROM ad_log GROUP BY", "FROM (SELECT DISTINCT * FROM ad_log) GROUP BY")

@@ -37,6 +37,10 @@ class TagSources:
     stopwords: DataFrame       # word
     districts: DataFrame       # lat, long, district (one row per pair)
     custom_rules: list[Column] = field(default_factory=list)   # extra array<string> rules
+    keyword_min_length: int = TG.KEYWORD_MIN_LENGTH
+    keyword_max_length: int | None = None
+    city_prefix: str = TG.REGION
+    tag_named_apps: bool = False
 
 
 def stop_list(stopwords: DataFrame) -> DataFrame:
@@ -62,12 +66,13 @@ def row_tag_rules(src: TagSources | None = None) -> list[Column]:
     """Tag rules decided by the event alone (after the side joins)."""
     rules = [
         TG.ad_slot_tags(),
-        TG.app_tags(F.col("_app_name"), F.coalesce(F.col("_app_hit"), F.lit(False))),
+        TG.app_tags(F.col("_app_name"), F.coalesce(F.col("_app_hit"), F.lit(False)),
+                    tag_named_apps=bool(src and src.tag_named_apps)),
         TG.channel_tags(),
         TG.device_os_tags(),
         TG.network_tags(),
         TG.carrier_tags(),
-        TG.region_tags(),
+        TG.region_tags(src.city_prefix if src else TG.REGION),
         TG.district_tags(F.col("_district")),
     ]
     if src is not None:
@@ -84,7 +89,7 @@ def tagged_events(log: DataFrame, src: TagSources, keep: list[str] | None = None
     keep = keep or []
     events = with_side_columns(identified_events(log), src)
     base = F.array_distinct(F.concat(*row_tag_rules(src)))
-    pieces = TG.long_keyword_pieces()
+    pieces = TG.long_keyword_pieces(src.keyword_min_length, src.keyword_max_length)
     return events.select(
         *keep, "user_id", base.alias("base_tags"),
         F.filter(pieces, lambda p: ~F.array_contains(base, TG.keyword_tag(p))).alias("kw_pieces"))

@@ -19,9 +19,21 @@ def app_store(spark: SparkSession, root: str) -> VersionedStore:
     return VersionedStore(spark, root, "appid", STORE_COLUMNS)
 
 
-def load_app_dict_job(spark: SparkSession, path: str, fmt: str = "parquet") -> ParsedDictionary:
-    """Parse a dictionary file; the result also lists the skipped lines."""
-    return parse_dictionary(read_dictionary_lines(spark, path, fmt))
+def load_app_dict_job(spark: SparkSession, path: str, fmt: str = "parquet",
+                      on_malformed: str = "skip") -> ParsedDictionary:
+    """Parse a dictionary file; the result also lists the skipped lines.
+
+    ``on_malformed='raise'`` fails when any line has no colon, naming how many.
+    """
+    parsed = parse_dictionary(read_dictionary_lines(spark, path, fmt))
+    if on_malformed == "raise":
+        bad = parsed.skipped.count()
+        if bad:
+            raise ValueError(f"{bad} dictionary lines have no ':' (first: "
+                             f"{parsed.skipped.first()['line']!r})")
+    elif on_malformed != "skip":
+        raise ValueError(f"on_malformed must be 'skip' or 'raise', not {on_malformed!r}")
+    return parsed
 
 
 def app_dict_to_store_job(spark: SparkSession, dict_path: str, store_root: str,

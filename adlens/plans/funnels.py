@@ -51,3 +51,9 @@ def event_spend_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def funnel_by_hour_and_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FN.funnel_by_hour_and_slot(load_log(spark, tables_dir))
+
+
+def dedup_region_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region funnel after removing repeated rows, to size what double delivery adds."""
+    from adlens.operators.log_quality import dedup_rows
+    return FN.region_funnel(dedup_rows(load_log(spark, tables_dir)))

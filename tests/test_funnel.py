@@ -17,6 +17,7 @@ CASES = [
     (J.classify_media_delivery, FN.CLASSIFY_MEDIA_DELIVERY_SQL),
     (J.event_spend_cost, FN.EVENT_SPEND_COST_SQL),
     (J.funnel_by_hour_and_slot, FN.FUNNEL_BY_HOUR_AND_SLOT_SQL),
+    (J.dedup_region_funnel, FN.DEDUP_REGION_FUNNEL_SQL),
 ]
 
 

@@ -149,3 +149,33 @@ def test_daily_merge_equals_whole_profile_and_reruns_are_noops(spark, sf001, scr
     days = P.log_days(log)
     assert not P.merge_day_profiles(spark, log, src, root, days[0])
     assert sorted(tuple(r) for r in P.profile_store(spark, root).current().collect()) == expected
+
+
+def test_tag_options(spark):
+    log = spark.createDataFrame([
+        _event(sessionid="o1", imei="x", appid="a1", appname="Own", provincename="北京市",
+               cityname="北京市", keywords="abcdefgh|abcdefghijkl|abc"),
+    ], AD_LOG_SCHEMA)
+    base = dict(dictionary=spark.createDataFrame([("a1", "News")], "appid string, appname string"),
+                stopwords=spark.createDataFrame([], "word string"),
+                districts=spark.createDataFrame([], "lat string, long string, district string"))
+
+    def tags(**opts):
+        return {r.tag for r in PR.user_tag_profiles(log, PR.TagSources(**base, **opts)).collect()}
+
+    default = tags()
+    assert {"ZP北京市", "Kabcdefgh", "Kabcdefghijkl"} <= default
+    assert not any(t.startswith("APP") for t in default)
+    assert "APPOwn" in tags(tag_named_apps=True)
+    assert {"ZP北京市", "CITY北京市"} <= tags(city_prefix="CITY")
+    window = tags(keyword_min_length=3, keyword_max_length=8)
+    assert {"Kabc", "Kabcdefgh"} <= window and "Kabcdefghijkl" not in window
+
+
+def test_strict_dictionary_raises(spark, scratch):
+    from adlens.plans.apps import load_app_dict_job
+    path = os.path.join(scratch, "dict")
+    spark.createDataFrame([(1, "a:b"), (2, "broken")], "line_no bigint, line string").write.parquet(path)
+    assert load_app_dict_job(spark, path).entries.count() == 1
+    with pytest.raises(ValueError):
+        load_app_dict_job(spark, path, on_malformed="raise")
