@@ -90,9 +90,11 @@ def tagged_events(log: DataFrame, src: TagSources, keep: list[str] | None = None
     events = with_side_columns(identified_events(log), src)
     base = F.array_distinct(F.concat(*row_tag_rules(src)))
     pieces = TG.long_keyword_pieces(src.keyword_min_length, src.keyword_max_length)
-    return events.select(
-        *keep, "user_id", base.alias("base_tags"),
-        F.filter(pieces, lambda p: ~F.array_contains(base, TG.keyword_tag(p))).alias("kw_pieces"))
+    # The rule tags are projected first so the keyword filter reads the column
+    # instead of re-evaluating every rule for every piece.
+    staged = events.select(*keep, "user_id", base.alias("base_tags"), pieces.alias("_pieces"))
+    not_ruled = F.filter("_pieces", lambda p: ~F.array_contains(F.col("base_tags"), TG.keyword_tag(p)))
+    return staged.select(*keep, "user_id", "base_tags", not_ruled.alias("kw_pieces"))
 
 
 def keyword_rows(events: DataFrame, stopwords: DataFrame, keys: list[str]) -> DataFrame:
