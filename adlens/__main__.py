@@ -28,6 +28,43 @@ def _jdbc_target(args):
     return JdbcTarget(args.url, args.table, props)
 
 
+def run_stream(spark, args) -> None:
+    from adlens.streaming import jobs as S
+
+    once = not args.continuous
+    cp = args.checkpoint
+    if args.kind == "ingest":
+        query = S.start_ingest(spark, args.landing, args.output, cp, once)
+    elif args.kind == "dedup":
+        stage = os.path.join(cp, "stage")
+        if once:
+            S.run_to_end(S.start_batch_first_seen(spark, args.landing, stage,
+                                                  os.path.join(cp, "first"), once))
+        else:
+            S.start_batch_first_seen(spark, args.landing, stage, os.path.join(cp, "first"), once)
+        query = S.start_emit_new_lines(spark, stage, args.output, os.path.join(cp, "emit"), once)
+    elif args.kind == "hourly":
+        query = S.start_hourly_region_counts(spark, args.landing, args.output, cp, once)
+    elif args.kind == "funnel":
+        query = S.start_region_funnel(spark, args.landing, args.output, cp, once)
+    elif args.kind == "dict-updates":
+        query = S.start_dictionary_updates(spark, args.landing, args.output, cp, once)
+    else:
+        from adlens.plans.profiles import load_tag_sources
+        from adlens.sources.tables import read_table
+        if not args.tables:
+            raise SystemExit("--tables is required for this job")
+        if args.kind == "unresolved":
+            query = S.start_unresolved_locations(
+                spark, args.landing, read_table(spark, args.tables, "geo_replies"),
+                args.output, cp, once)
+        else:
+            query = S.start_user_tag_profiles(spark, args.landing,
+                                              load_tag_sources(spark, args.tables),
+                                              args.output, cp, once)
+    S.run_to_end(query)
+
+
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="adlens")
     sub = p.add_subparsers(dest="job", required=True)
@@ -67,6 +104,16 @@ def main(argv: list[str] | None = None) -> int:
     for a in ("log", "dictionary", "stopwords", "replies", "output"):
         s.add_argument(a)
 
+    s = sub.add_parser("stream", help="run a streaming job over a landing folder")
+    s.add_argument("kind", choices=["ingest", "dedup", "unresolved", "hourly", "funnel",
+                                    "profiles", "dict-updates"])
+    s.add_argument("landing")
+    s.add_argument("output", help="output table, or the store for dict-updates")
+    s.add_argument("checkpoint")
+    s.add_argument("--continuous", action="store_true",
+                   help="keep running and pick up files as they land")
+    s.add_argument("--tables", help="table folder with app_dict, stopwords and geo_replies")
+
     s = sub.add_parser("report", help="print one report over a table folder")
     s.add_argument("name", help="region_funnel, app_requests, user_tag_profiles, ...")
     s.add_argument("tables_dir")
@@ -101,6 +148,8 @@ def main(argv: list[str] | None = None) -> int:
         from adlens.plans.profiles import user_profiles_to_text_job
         user_profiles_to_text_job(spark, args.log, args.dictionary, args.stopwords,
                                   args.replies, args.output)
+    elif args.job == "stream":
+        run_stream(spark, args)
     elif args.job == "report":
         from adlens.plans import REPORTS
         REPORTS[args.name](spark, args.tables_dir).show(args.rows, truncate=False)
