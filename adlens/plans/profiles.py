@@ -146,7 +146,10 @@ def user_profiles_to_text_job(spark: SparkSession, log_path: str, dict_path: str
     )
     lines = PR.profile_lines(PR.user_tag_profiles(read_log(spark, log_path), src))
     files.write_text_lines(lines, out_path, "line")
-    return lines
+    # Read back what was written; a line starts with "(<user_id>,List(".
+    written = spark.read.option("lineSep", "\n").text(out_path)
+    user = F.regexp_extract("value", r"^\((.*?),List\(", 1)
+    return written.select(user.alias("user_id"), F.col("value").alias("line"))
 
 
 def user_profiles_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:

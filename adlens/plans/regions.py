@@ -88,7 +88,9 @@ def region_counts_to_text_job(spark: SparkSession, raw: DataFrame, out_path: str
     """
     lines = RG.province_text_lines(RG.region_counts_raw(raw))
     files.write_text_by_key(lines, out_path, "province", "line", ["pos"])
-    n = lines.agg(F.count_distinct("province")).first()[0]
+    # Counted from the small written output, not by scanning the log again.
+    written = files.read_text_by_key(spark, out_path, "province")
+    n = written.agg(F.count_distinct("province")).first()[0]
     return ProvinceTextResult(lines, int(n))
 
 
