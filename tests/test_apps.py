@@ -32,6 +32,7 @@ def _lines(spark, lines):
 
 
 def test_dictionary_rules(spark):
+    # Made-up dictionary lines for the test, including broken ones.
     lines = [f"app{i}:name{i}" for i in range(1, 21)] + [
         "app1:renamed", "app21:left:right", "app22:", "broken", "# comment", ""]
     parsed = AD.parse_dictionary(_lines(spark, lines))

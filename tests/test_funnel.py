@@ -29,6 +29,7 @@ def test_funnel_jobs_match_sql(spark, request, which, job, sql):
 
 
 def _nine_rows(spark):
+    """Nine made-up events of one region for the test."""
     cols = ["requestmode", "processnode", "adplatformproviderid", "iseffective", "isbilling",
             "isbid", "iswin", "adorderid", "winprice", "adpayment"]
     data = [

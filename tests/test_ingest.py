@@ -38,6 +38,7 @@ def _line(values: dict) -> str:
 
 
 def test_damaged_lines(spark, scratch):
+    # Made-up log lines for the test, some deliberately damaged.
     base = {"sessionid": "s1", "requestmode": "1", "processnode": "3", "winprice": "2.5",
             "mediatype": "4"}
     good = _line(base)

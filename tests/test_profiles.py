@@ -61,6 +61,7 @@ def _event(**kw):
 
 
 def test_hand_worked_profile(spark):
+    # Made-up events for the test.
     log = spark.createDataFrame([
         _event(sessionid="t1", imei="ab1", adspacetype=9, adspacetypename="banner", appid="a1",
                adplatformproviderid=100001, client=1, networkmannername="WIFI", ispname="移动",

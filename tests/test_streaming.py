@@ -8,6 +8,7 @@ from adlens.streaming import jobs as S
 
 
 def _line(session: str, province: str = "P", ts: str = "2026-05-01 10:00:00") -> str:
+    """A made-up log line for the tests."""
     fields = ["" for _ in AD_LOG_NAMES]
     fields[0], fields[11], fields[24] = session, ts, province
     return ",".join(fields)
