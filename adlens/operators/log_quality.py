@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from adlens.schema import AD_LOG_NAMES, N_FIELDS, position
 from adlens.sources.raw_log import split_line
 
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # Landed files are named collector-NNN/YYYY-MM-DD/ad-HH.log.
-FILE_HOUR_PATTERN = r"(\d{4}-\d{2}-\d{2})/ad-(\d{2})\.log$"
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
@@ -43,17 +41,35 @@ def rejects_by_file(raw: DataFrame) -> DataFrame:
     )
 
 
+_EVENT_PARTS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+
+
+def _part(text, pattern: str, i: int):
+    return F.regexp_extract(text, pattern, i).cast("int")
+
+
 def file_hour_start(file_name):
-    """Start of the hour a landed file covers, from its name (zone-free, UTC)."""
-    day = F.regexp_extract(file_name, FILE_HOUR_PATTERN, 1)
-    hour = F.regexp_extract(file_name, FILE_HOUR_PATTERN, 2)
-    return F.try_to_timestamp(F.concat(day, F.lit(" "), hour), F.lit("yyyy-MM-dd HH"))
+    """Start of the hour a landed file covers, from its name (zone-free, UTC wall clock)."""
+    day = r"(\d{4})-(\d{2})-(\d{2})/ad-(\d{2})\.log$"
+    return F.when(file_name.rlike(day), F.try_make_timestamp_ntz(
+        _part(file_name, day, 1), _part(file_name, day, 2), _part(file_name, day, 3),
+        _part(file_name, day, 4), F.lit(0), F.lit(0)))
 
 
 def event_time(text):
-    """``yyyy-MM-dd HH:mm:ss`` text to a timestamp (UTC), NULL when it does not match."""
-    return F.when(text.rlike(EVENT_TIME_PATTERN),
-                  F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
+    """``yyyy-MM-dd HH:mm:ss`` text as a zone-free timestamp, NULL when malformed.
+
+    Built from the text's own fields, so the session time zone plays no part.
+    """
+    return F.when(text.rlike(_EVENT_PARTS), F.try_make_timestamp_ntz(
+        *[_part(text, _EVENT_PARTS, i) for i in range(1, 7)]))
+
+
+def event_hour_utc(text):
+    """The UTC hour an event time falls in, as an instant (``timestamp``)."""
+    return F.when(text.rlike(_EVENT_PARTS), F.try_make_timestamp(
+        *[_part(text, _EVENT_PARTS, i) for i in range(1, 5)], F.lit(0), F.lit(0),
+        F.lit("UTC")))
 
 
 def late_lines_by_file(raw: DataFrame) -> DataFrame:
@@ -71,7 +87,7 @@ def late_lines_by_file(raw: DataFrame) -> DataFrame:
     )
     checked = (F.col("n_fields") >= N_FIELDS) & F.col("ts").isNotNull()
     late_by = F.when(checked & (F.col("ts") < F.col("hour_start")),
-                     F.unix_seconds(F.col("hour_start")) - F.unix_seconds(F.col("ts")))
+                     F.timestamp_diff("SECOND", F.col("ts"), F.col("hour_start")))
     return rows.groupBy("file_name").agg(
         F.count_if(checked).alias("checked"),
         F.count(late_by).alias("late"),

@@ -131,3 +131,13 @@ def test_dedup_keeps_rows_that_differ_and_nan_equals_nan(spark):
 def test_split_happens_once(spark, sf001):
     plan = J.ingest_typed_log(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") <= 2
+
+
+def test_lateness_ignores_the_session_time_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert_same_rows(J.late_lines_by_file(spark, sf001).collect(),
+                         duck(Q.LATE_LINES_BY_FILE_SQL, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
