@@ -22,8 +22,9 @@ from adlens.functions import tags as TG
 # of about 1.6% and at most 4 KB per group; 14 about 0.8% and 16 KB.
 GROUP_LG_K = 12
 TOTAL_LG_K = 14
-# Quantile accuracy: the rank error is at most 1 / accuracy of the count.
-QUANTILE_ACCURACY = 10000
+# Quantile accuracy: the rank error is at most 1 / accuracy of the count (0.1%),
+# with summaries ten times smaller per group than at 1 / 10000.
+QUANTILE_ACCURACY = 1000
 QUANTILES = [0.5, 0.9, 0.99]
 
 

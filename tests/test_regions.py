@@ -95,3 +95,13 @@ def test_jdbc_append_twice_duplicates(spark, sf0001):
     J.region_funnel_to_jdbc_job(spark, log, jdbc.JdbcTarget(target.url, "FUNNEL", target.properties))
     again = J.region_funnel_to_jdbc_job(spark, log, jdbc.JdbcTarget(target.url, "FUNNEL", target.properties))
     assert again.count() == once
+
+
+def test_global_position_matches_a_sort(spark):
+    from pyspark.sql import functions as F
+    from adlens.operators.ordering import with_global_position
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("k"), F.col("id"))
+    got = with_global_position(df, [F.col("k"), F.col("id")], partitions=7).collect()
+    expected = sorted((r.k, r.id) for r in df.collect())
+    assert sorted(r.pos for r in got) == list(range(1, 5001))
+    assert [(r.k, r.id) for r in sorted(got, key=lambda r: r.pos)] == expected
