@@ -180,3 +180,17 @@ def test_strict_dictionary_raises(spark, scratch):
     assert load_app_dict_job(spark, path).entries.count() == 1
     with pytest.raises(ValueError):
         load_app_dict_job(spark, path, on_malformed="raise")
+
+
+@pytest.mark.parametrize("name", ["tag_events", "tag_keywords", "remove_stopwords", "user_tag_profiles"])
+def test_results_do_not_depend_on_input_partitioning(spark, sf001, name):
+    from tests.helpers import normalize
+    log = J.load_log(spark, sf001)
+    src = J.load_tag_sources(spark, sf001)
+    run = {
+        "tag_events": lambda l: PR.tag_events(l, src),
+        "tag_keywords": lambda l: PR.tag_keywords(l, src.stopwords),
+        "remove_stopwords": lambda l: PR.remove_stopwords(l, src.stopwords),
+        "user_tag_profiles": lambda l: PR.user_tag_profiles(l, src),
+    }[name]
+    assert normalize(run(log).collect()) == normalize(run(log.repartition(7)).collect())
