@@ -194,3 +194,40 @@ def test_results_do_not_depend_on_input_partitioning(spark, sf001, name):
         "user_tag_profiles": lambda l: PR.user_tag_profiles(l, src),
     }[name]
     assert normalize(run(log).collect()) == normalize(run(log.repartition(7)).collect())
+
+
+def test_district_join_without_broadcast_gives_the_same_rows(spark, sf001):
+    from adlens.functions.joins import BROADCAST_MAX_ROWS_CONF
+    districts = J.load_tag_sources(spark, sf001).districts
+    log = J.load_log(spark, sf001)
+    key = lambda r: (r.sessionid, r.geo_district or "", r.geo_district is None)
+    expected = sorted(key(r) for r in GO.attach_district(log, districts).collect())
+    spark.conf.set(BROADCAST_MAX_ROWS_CONF, "1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = GO.attach_district(log, districts)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        got = sorted(key(r) for r in joined.collect())
+    finally:
+        spark.conf.unset(BROADCAST_MAX_ROWS_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
+    assert got == expected
+    assert joined.columns == log.columns + ["geo_district"]
+
+
+def test_salted_district_join_keeps_empty_latitude_matches(spark):
+    from adlens.functions.joins import BROADCAST_MAX_ROWS_CONF
+    # Made-up events and districts for the test, including an empty latitude.
+    log = spark.createDataFrame(
+        [("s1", "d", "", "1.0"), ("s2", "d", None, "1.0"), ("s3", "d", "2.0", "1.0"),
+         ("s4", "d", "", "9.9")], "sessionid string, requestdate string, lat string, long string")
+    districts = spark.createDataFrame([("", "1.0", "Blank"), ("2.0", "1.0", "Real")],
+                                      "lat string, long string, district string")
+    spark.conf.set(BROADCAST_MAX_ROWS_CONF, "1")
+    try:
+        got = {r.sessionid: r.geo_district for r in GO.attach_district(log, districts).collect()}
+    finally:
+        spark.conf.unset(BROADCAST_MAX_ROWS_CONF)
+    assert got == {"s1": "Blank", "s2": None, "s3": "Real", "s4": None}
+    assert got == {r.sessionid: r.geo_district for r in GO.attach_district(log, districts).collect()}
