@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import funnel_rules as R
 from adlens.functions.common import is_blank
-from adlens.functions.joins import broadcast_if_small
+from adlens.functions.joins import left_join_dimension
 from adlens.operators.funnel import funnel
 from adlens.schema import position
 from adlens.sources.raw_log import scan_raw_log
@@ -30,10 +30,10 @@ def filter_has_app(log: DataFrame) -> DataFrame:
 def resolve_app_name(log: DataFrame, dictionary: DataFrame, default: str | None = UNCLEAR_NAME,
                      name_column: str = "app_name") -> DataFrame:
     """Add ``name_column``: own name, else dictionary name, else ``default``."""
-    dim = broadcast_if_small(dictionary.select(
+    dim = dictionary.select(
         F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_name"),
-        F.lit(True).alias("_dict_hit")))
-    joined = log.join(dim, log["appid"] == dim["_dict_appid"], "left")
+        F.lit(True).alias("_dict_hit"))
+    joined = left_join_dimension(log, dim, [("appid", "_dict_appid")])
     resolved = (F.when(~is_blank(F.col("appname")), F.col("appname"))
                 .when(F.col("_dict_hit"), F.col("_dict_name"))
                 .otherwise(F.lit(default).cast("string")))

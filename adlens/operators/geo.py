@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.joins import broadcast_if_small
+from adlens.functions.joins import left_join_dimension
 
 
 def unresolved_locations(log: DataFrame, replies: DataFrame) -> DataFrame:
@@ -23,45 +23,19 @@ def unresolved_locations(log: DataFrame, replies: DataFrame) -> DataFrame:
     return missing.select("lat", "long", F.concat_ws(",", "lat", "long").alias("lookup_key"))
 
 
-# Salts for the shuffle keys of events without a latitude.
-BLANK_SPREAD = 1024
-
-
 def attach_district(log: DataFrame, districts: DataFrame, name: str = "geo_district") -> DataFrame:
     """Add the district of each event's exact (lat, long), NULL when unknown.
 
     The log already has a ``district`` column of its own, hence another name.
-
-    The dimension is broadcast only when it is proven small. Otherwise both
-    sides shuffle on the coordinates, and events without a latitude (a large
-    share of traffic on one key) are salted: an empty ``lat`` takes one of
-    ``BLANK_SPREAD`` keys and the dimension rows with an empty ``lat`` are
-    copied to every salt, so matches stay exact; a NULL ``lat`` (which never
-    matches) takes keys no place has. Adaptive execution splits the partitions
-    of very common real places.
+    The dimension is broadcast when proven small; otherwise the join is a
+    shuffle in which events without a latitude are salted (see
+    ``left_join_dimension``) and adaptive execution splits very common places.
     """
     dim = districts.select(F.col("lat").alias("_geo_lat"), F.col("long").alias("_geo_long"),
                            F.col("district").alias(name))
-    small = broadcast_if_small(dim)
-    if small is not dim:
-        cond = (log["lat"] == small["_geo_lat"]) & (log["long"] == small["_geo_long"])
-        return log.join(small, cond, "left").drop("_geo_lat", "_geo_long")
-    # Coordinates never start with these control characters.
-    empty_tag, null_tag = "\u0001", "\u0002"
-    salt = (F.abs(F.xxhash64("sessionid", "requestdate", "long")) % BLANK_SPREAD).cast("string")
-    lat_key = (F.when(F.col("lat").isNull(), F.concat(F.lit(null_tag), salt))
-               .when(F.col("lat") == "", F.concat(F.lit(empty_tag), salt))
-               .otherwise(F.col("lat")))
-    keyed = log.withColumn("_lat_key", lat_key)
-    empty_rows = (dim.where(F.col("_geo_lat") == "")
-                  .select(F.explode(F.sequence(F.lit(0), F.lit(BLANK_SPREAD - 1))).alias("_salt"),
-                          "_geo_long", name)
-                  .select(F.concat(F.lit(empty_tag), F.col("_salt").cast("string")).alias("_geo_lat"),
-                          "_geo_long", name))
-    salted_dim = dim.where(F.col("_geo_lat") != "").unionByName(
-        empty_rows.select("_geo_lat", "_geo_long", name))
-    cond = (keyed["_lat_key"] == salted_dim["_geo_lat"]) & (keyed["long"] == salted_dim["_geo_long"])
-    return keyed.join(salted_dim, cond, "left").drop("_lat_key", "_geo_lat", "_geo_long")
+    joined = left_join_dimension(log, dim, [("lat", "_geo_lat"), ("long", "_geo_long")],
+                                 salt_from=["sessionid", "requestdate", "long"])
+    return joined.drop("_geo_lat", "_geo_long")
 
 
 # Reference SQL (DuckDB).

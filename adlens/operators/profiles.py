@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import identity as ID
 from adlens.functions import tags as TG
-from adlens.functions.joins import broadcast_if_small
+from adlens.functions.joins import broadcast_if_small, left_join_dimension
 from adlens.operators.geo import attach_district
 
 ROW_ID = "_row_id"
@@ -55,10 +55,11 @@ def identified_events(log: DataFrame) -> DataFrame:
 
 def with_side_columns(events: DataFrame, src: TagSources) -> DataFrame:
     """Join the dictionary and district dimensions the tag rules read."""
-    dim = broadcast_if_small(src.dictionary.select(
+    dim = src.dictionary.select(
         F.col("appid").alias("_app_id"), F.col("appname").alias("_app_name"),
-        F.lit(True).alias("_app_hit")))
-    joined = events.join(dim, events["appid"] == dim["_app_id"], "left")
+        F.lit(True).alias("_app_hit"))
+    joined = left_join_dimension(events, dim, [("appid", "_app_id")],
+                                 salt_from=["sessionid", "requestdate"])
     return attach_district(joined, src.districts, "_district")
 
 
@@ -210,10 +211,11 @@ def tag_region(log: DataFrame) -> DataFrame:
 
 
 def tag_app(log: DataFrame, dictionary: DataFrame) -> DataFrame:
-    dim = broadcast_if_small(dictionary.select(
+    dim = dictionary.select(
         F.col("appid").alias("_app_id"), F.col("appname").alias("_app_name"),
-        F.lit(True).alias("_app_hit")))
-    joined = log.join(dim, log["appid"] == dim["_app_id"], "left")
+        F.lit(True).alias("_app_hit"))
+    joined = left_join_dimension(log, dim, [("appid", "_app_id")],
+                                 salt_from=["sessionid", "requestdate"])
     return _per_row(joined, TG.app_tags(F.col("_app_name"),
                                         F.coalesce(F.col("_app_hit"), F.lit(False))))
 

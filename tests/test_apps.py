@@ -86,16 +86,21 @@ def test_update_batches_apply_once_in_order(spark, scratch, sf001):
 
 def test_large_dictionary_is_not_broadcast(spark):
     from adlens.functions.joins import BROADCAST_MAX_ROWS_CONF
-    dictionary = spark.createDataFrame([(f"a{i}", f"n{i}") for i in range(50)], "appid string, appname string")
-    log = spark.createDataFrame([("s", "a1", "")], "sessionid string, appid string, appname string")
+    # Made-up dictionary and events for the test; '' is a listed app id here.
+    dictionary = spark.createDataFrame([(f"a{i}", f"n{i}") for i in range(50)] + [("", "blank")],
+                                       "appid string, appname string")
+    log = spark.createDataFrame([("s", "a1", ""), ("t", "", ""), ("u", None, ""), ("v", "zz", "")],
+                                "sessionid string, appid string, appname string")
     spark.conf.set(BROADCAST_MAX_ROWS_CONF, "10")
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         plan = AP.resolve_app_name(log, dictionary)._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" not in plan
-        assert AP.resolve_app_name(log, dictionary).first().app_name == "n1"
+        shuffled = {r.sessionid: r.app_name for r in AP.resolve_app_name(log, dictionary).collect()}
     finally:
         spark.conf.unset(BROADCAST_MAX_ROWS_CONF)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     plan = AP.resolve_app_name(log, dictionary)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+    broadcast = {r.sessionid: r.app_name for r in AP.resolve_app_name(log, dictionary).collect()}
+    assert shuffled == broadcast == {"s": "n1", "t": "blank", "u": "不明确", "v": "不明确"}
