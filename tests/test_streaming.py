@@ -98,3 +98,18 @@ def test_update_log_snapshot_keeps_contents(spark, scratch):
     table.write_batch(spark.createDataFrame([("b", 7), (None, 6)], schema), 2)   # a replay
     got = {r.k: r.v for r in table.current().collect()}
     assert got == {"a": 2, "b": 7, None: 6}
+
+
+def test_dictionary_batch_split_over_files(spark, scratch):
+    landing, store, cp = (os.path.join(scratch, p) for p in ("landing", "store", "cp"))
+    schema = "batch_no int, line_no bigint, line string"
+    # Made-up update lines for the test; batch 1 lands as two files, in two runs.
+    spark.createDataFrame([(1, 1, "a:one")], schema).coalesce(1).write.mode("append").parquet(landing)
+    S.run_to_end(S.start_dictionary_updates(spark, landing, store, cp))
+    spark.createDataFrame([(1, 2, "b:two"), (1, 3, "a:uno")], schema).coalesce(1) \
+         .write.mode("append").parquet(landing)
+    S.run_to_end(S.start_dictionary_updates(spark, landing, store, cp))
+    spark.createDataFrame([(2, 1, "b:dos")], schema).coalesce(1).write.mode("append").parquet(landing)
+    S.run_to_end(S.start_dictionary_updates(spark, landing, store, cp))
+    got = {r.appid: r.appname for r in app_store(spark, store).current().collect()}
+    assert got == {"a": "uno", "b": "dos"}
