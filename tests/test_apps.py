@@ -104,3 +104,28 @@ def test_large_dictionary_is_not_broadcast(spark):
     assert "BroadcastHashJoin" in plan
     broadcast = {r.sessionid: r.app_name for r in AP.resolve_app_name(log, dictionary).collect()}
     assert shuffled == broadcast == {"s": "n1", "t": "blank", "u": "不明确", "v": "不明确"}
+
+
+def test_text_dictionary_last_line_wins_across_files_and_splits(spark, scratch):
+    from adlens.plans.apps import load_app_dict_job
+    folder = os.path.join(scratch, "dict_text")
+    os.makedirs(folder)
+    # Made-up dictionary files for the test: "a.txt" before "b.txt", and a file
+    # long enough to be read in many splits.
+    filler = [f"f{i}:name{i}" for i in range(3000)]
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as f:
+        f.write("\n".join(["x:first", "y:only"] + filler + ["x:second", "z:early"]) + "\n")
+    with open(os.path.join(folder, "b.txt"), "w", encoding="utf-8") as f:
+        f.write("\n".join(["z:late", "broken"]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        parsed = load_app_dict_job(spark, folder, fmt="text")
+        d = {r.appid: r.appname for r in parsed.entries.collect()}
+        splits = spark.read.text(folder).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert splits > 3
+    assert d["x"] == "second" and d["y"] == "only" and d["z"] == "late"
+    assert len(d) == 3003
+    assert [r.line for r in parsed.skipped.collect()] == ["broken"]
