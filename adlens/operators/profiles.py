@@ -43,6 +43,22 @@ class TagSources:
     tag_named_apps: bool = False
 
 
+def materialized(src: TagSources) -> TagSources:
+    """The same side inputs, computed once and stored in the shared checkpoint folder.
+
+    Jobs that tag many times (one run per day, one per micro-batch) then read
+    the small stored tables instead of re-parsing the dictionary and the
+    geocoder replies each time.
+    """
+    from dataclasses import replace
+
+    from adlens.session import checkpoint_root
+    checkpoint_root(src.dictionary.sparkSession)
+    return replace(src, dictionary=src.dictionary.checkpoint(),
+                   stopwords=stop_list(src.stopwords).checkpoint(),
+                   districts=src.districts.checkpoint())
+
+
 def stop_list(stopwords: DataFrame) -> DataFrame:
     """Distinct stop words, exact text (no trimming or case folding)."""
     return stopwords.select(F.col("word")).distinct()

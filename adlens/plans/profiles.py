@@ -195,13 +195,13 @@ def event_day() -> Column:
 
 
 def merge_day_profiles(spark: SparkSession, log: DataFrame, src: PR.TagSources,
-                       store_root: str, day: str | None) -> bool:
+                       store_root: str, day: str | None, store=None) -> bool:
     """Add one day's tag weights to the stored profiles; False if already merged.
 
     The day's events are selected with a prefix test that reaches the Parquet
     scan as a pushed filter. The merge writes a new store version.
     """
-    store = profile_store(spark, store_root)
+    store = store or profile_store(spark, store_root)
     if any((r["null_day"] and day is None) or (not r["null_day"] and r["applied_day"] == day)
            for r in store.applied()):
         return False
@@ -223,9 +223,11 @@ def log_days(log: DataFrame) -> list[str | None]:
 def merge_profiles_upsert_job(spark: SparkSession, log: DataFrame, src: PR.TagSources,
                               store_root: str) -> DataFrame:
     """Merge every day of the log into the store, in day order; returns the store."""
+    src = PR.materialized(src)
+    store = profile_store(spark, store_root)
     for day in log_days(log):
-        merge_day_profiles(spark, log, src, store_root, day)
-    return profile_store(spark, store_root).current()
+        merge_day_profiles(spark, log, src, store_root, day, store)
+    return store.current()
 
 
 def merge_profiles_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,9 @@ class VersionedStore:
         self.columns = columns
         # marker name -> Spark SQL type
         self.markers = markers or {"applied_batch": "bigint"}
+        # Latest version as last seen or written by this object. A stale value
+        # can only make a write fail (the target exists), never overwrite.
+        self._latest: int | None = None
 
     def _all(self) -> DataFrame | None:
         try:
@@ -34,11 +37,14 @@ class VersionedStore:
             return None
 
     def latest_version(self) -> int | None:
+        if self._latest is not None:
+            return self._latest
         data = self._all()
         if data is None:
             return None
         row = data.agg(F.max("version")).first()
-        return None if row is None or row[0] is None else int(row[0])
+        self._latest = None if row is None or row[0] is None else int(row[0])
+        return self._latest
 
     def latest_markers(self) -> Row | None:
         """Marker values of the current version."""
@@ -69,6 +75,7 @@ class VersionedStore:
         for name, kind in self.markers.items():
             out = out.withColumn(name, F.lit(markers.get(name)).cast(kind))
         out.write.mode("errorifexists").parquet(f"{self.root}/version={version}")
+        self._latest = version
         return version
 
     def upsert(self, updates: DataFrame, **markers: Any) -> int:
