@@ -46,15 +46,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     on a cluster an unset folder is an error, because executor-local storage
     does not survive the loss of an executor.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None          # a remote (Spark Connect) session: only the setting counts
+    root = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() if sc else None)
     if root:
         if root.startswith("file:"):
             root = root[len("file:"):]
-        if sc.getCheckpointDir() is None:
+        if sc is not None and sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
         return root
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder on shared storage")
     root = tempfile.mkdtemp(prefix="adlens-")
