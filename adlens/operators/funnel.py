@@ -177,3 +177,46 @@ FROM ad_log GROUP BY substr(requestdate, 12, 2), adspacetype
 
 DEDUP_REGION_FUNNEL_SQL = REGION_FUNNEL_SQL.replace(
     "FROM ad_log GROUP BY", "FROM (SELECT DISTINCT * FROM ad_log) GROUP BY")
+
+
+_LANDED_DAY = r"(\d{4}-\d{2}-\d{2})/ad-\d{2}\.log$"
+_DATE = r"^\d{4}-\d{2}-\d{2}$"
+
+
+def late_event_funnel_shift(typed_lines: DataFrame, rules: str = "independent") -> DataFrame:
+    """Funnel of lines that landed on a later day than their event day.
+
+    Input: typed log rows with the ``file_name`` they landed in. Groups are
+    (landed_day, event_day), so each earlier day's report can be restated by
+    the traffic that arrived after it was computed.
+    """
+    landed = F.regexp_extract(F.col("file_name"), _LANDED_DAY, 1)
+    event = F.substring(F.col("requestdate"), 1, 10)
+    late = typed_lines.where(event.rlike(_DATE) & (landed != "") & (event < landed))
+    return funnel(late, [landed.alias("landed_day"), event.alias("event_day")], rules)
+
+
+def _late_shift_sql() -> str:
+    from adlens.schema import position
+    from adlens.sources.raw_log import typed_field_sql
+
+    cols = ["requestmode", "processnode", "iseffective", "isbilling", "isbid", "iswin",
+            "adorderid", "adplatformproviderid", "winprice", "adpayment"]
+    kinds = {"winprice": "double", "adpayment": "double"}
+    typed = ",\n    ".join(f"{typed_field_sql(position(c), kinds.get(c, 'int'))} AS {c}"
+                           for c in cols)
+    return f"""
+WITH t AS (
+  SELECT regexp_extract(file_name, '(\\d{{4}}-\\d{{2}}-\\d{{2}})/ad-\\d{{2}}\\.log$', 1) AS landed_day,
+    substr(string_split(line, ',')[{position('requestdate') + 1}], 1, 10) AS event_day,
+    {typed}
+  FROM raw_log WHERE len(string_split(line, ',')) >= 85
+)
+SELECT landed_day, event_day,{INDEPENDENT_METRICS_SQL}
+FROM t WHERE regexp_full_match(event_day, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+  AND landed_day <> '' AND event_day < landed_day
+GROUP BY landed_day, event_day
+"""
+
+
+LATE_EVENT_FUNNEL_SHIFT_SQL = _late_shift_sql()

@@ -57,3 +57,11 @@ def dedup_region_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region funnel after removing repeated rows, to size what double delivery adds."""
     from adlens.operators.log_quality import dedup_rows
     return FN.region_funnel(dedup_rows(load_log(spark, tables_dir)))
+
+
+def late_event_funnel_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funnel of late-landing lines by landing day and event day, from the text log."""
+    from adlens.sources.raw_log import ingest_typed
+    from adlens.sources.tables import read_table
+    typed = ingest_typed(read_table(spark, tables_dir, "raw_log"), keep=("file_name",))
+    return FN.late_event_funnel_shift(typed)

@@ -18,6 +18,7 @@ CASES = [
     (J.event_spend_cost, FN.EVENT_SPEND_COST_SQL),
     (J.funnel_by_hour_and_slot, FN.FUNNEL_BY_HOUR_AND_SLOT_SQL),
     (J.dedup_region_funnel, FN.DEDUP_REGION_FUNNEL_SQL),
+    (J.late_event_funnel_shift, FN.LATE_EVENT_FUNNEL_SHIFT_SQL),
 ]
 
 
