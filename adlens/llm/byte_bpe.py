@@ -142,7 +142,7 @@ class Vocabulary(dict):
     """Token ids of pieces, as int32 bytes; a piece not met before is merged and kept."""
 
     def __init__(self, rank_file: bytes) -> None:
-        super().__init__()
+        super().__init__({ROW_END: b""})
         pairs = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         by_id = [b""] * (max(self.ranks.values()) + 1)
@@ -155,6 +155,7 @@ class Vocabulary(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED_PIECES:
             self.clear()
+            self[ROW_END] = b""
         data = piece.encode()
         whole = self.ranks.get(data)
         ids = [whole] if whole is not None else self._merge(data) if len(data) < 100 else self._merge_long(data)
@@ -211,7 +212,6 @@ class Vocabulary(dict):
         starts = piece_starts(joined)
         row_ends = np.cumsum([len(text) + 1 for text in texts]) - 1
         last = np.searchsorted(starts, row_ends)          # the piece that is the row's end
-        self[ROW_END] = b""
         bounds = starts.tolist()
         found = list(map(self.__getitem__, map(joined.__getitem__, map(slice, bounds, [*bounds[1:], len(joined)]))))
         sizes = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) // 4

@@ -56,3 +56,11 @@ def test_digests(spark, library):
     assert {tuple(r) for r in byte_bpe.token_digests(docs).collect()} == {
         (1, len(ids), sha(",".join(map(str, ids)).encode()), sha("l'été, 2 fois".encode())), (2, 0, sha(b""), sha(b""))}
     assert byte_bpe.token_digests(docs.limit(0)).count() == 0
+
+
+def test_emptying_the_cache_changes_nothing(library, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "CACHED_PIECES", 5)
+    texts = some_texts()[:500]
+    ids, counts = byte_bpe.Vocabulary(byte_bpe.read_rank_file()).encode(texts)
+    assert ids.tolist() == [i for text in texts for i in library.encode_ordinary(text)]
+    assert len(counts) == len(texts)
