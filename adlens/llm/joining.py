@@ -1,0 +1,13 @@
+"""Joins on keys that may be null."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, names: tuple[str, ...], how: str = "inner") -> DataFrame:
+    """A join on columns of the same names in which null equals null; keeps the left side's keys."""
+    other = right.withColumnsRenamed({name: f"_{name}" for name in names})
+    equal = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in names]
+    return left.join(other, equal, how).drop(*(f"_{name}" for name in names))

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adlens.llm.joining import null_safe_join
 from adlens.session import fresh_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -31,13 +32,6 @@ _SLOT_RANGE = 4096
 _UNIT = ("doc_id", "source", "size")
 
 
-def _joined(left: DataFrame, right: DataFrame, names: tuple[str, ...], how: str = "inner") -> DataFrame:
-    """A join on columns of the same names in which null equals null."""
-    other = right.withColumnsRenamed({name: f"_{name}" for name in names})
-    equal = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in names]
-    return left.join(other, equal, how).drop(*(f"_{name}" for name in names))
-
-
 def sized(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """``doc_id, source, size, copies``: the documents' words; equal rows are counted, not repeated."""
     words = F.coalesce(F.regexp_count(F.col(text).cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
@@ -98,13 +92,13 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select("source", "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"))
     ranked = drawn.withColumn("within", within)
-    taken = (_joined(ranked, ranges, ("source", "range"))
+    taken = (null_safe_join(ranked, ranges, ("source", "range"))
              .select(F.col("id").cast("double").alias("slot"), "source",
                      (F.col("earlier") + F.col("within")).alias("block"), "blocks")
              .where(F.col("block") < F.col("blocks")).drop("blocks"))
 
     counted = drawn.groupBy("source").agg(F.count("*").alias("n"))
-    short = (_joined(blocks, counted, ("source",), "left")
+    short = (null_safe_join(blocks, counted, ("source",), "left")
              .withColumn("n", F.coalesce("n", F.lit(0)))
              .where(F.col("n") < F.col("blocks"))
              .withColumn("block", F.explode(F.sequence(F.col("n"), F.col("blocks") - 1))))
@@ -130,14 +124,14 @@ def mixture(units: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (drawn.groupBy("source", "range").agg(F.sum(length).alias("words"))
               .select("source", "range", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("earlier")))
-    line = (_joined(placed, ranges, ("source", "range"))
+    line = (null_safe_join(placed, ranges, ("source", "range"))
             .select("doc_id", "source", "size", "copies", (F.col("earlier") + F.col("within")).alias("start")))
 
     end = F.round("target").cast("long")
     starts = F.transform(F.sequence(F.lit(0), F.lit(most_repeats - 1)),
                          lambda n: F.col("start") + n * F.col("source_size"))
     starts = F.filter(starts, lambda at: (at < F.col("end")) & (length > 0))
-    pieces = (_joined(line, targets, ("source",)).withColumn("end", end)
+    pieces = (null_safe_join(line, targets, ("source",)).withColumn("end", end)
               .withColumn("start", F.explode_outer(starts))
               .withColumn("stop", F.when(F.col("start").isNotNull(), F.least(F.col("start") + length, "end")))
               .withColumn("block", F.explode_outer(F.sequence(F.floor(F.col("start") / block_words),
@@ -145,7 +139,7 @@ def mixture(units: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS
     slots = schedule(targets, block_words)
     low = F.greatest(F.col("start"), F.col("block") * block_words)
     high = F.least(F.col("stop"), (F.col("block") + 1) * block_words)
-    return (_joined(pieces, slots, ("source", "block"), "left")
+    return (null_safe_join(pieces, slots, ("source", "block"), "left")
             .select("doc_id", "source", "size", "copies", "slot", (low - F.col("start")).alias("first_word"),
                     (high - low).alias("words")))
 
@@ -174,7 +168,7 @@ def words_taken(docs: DataFrame) -> DataFrame:
     """
     mixed, targets = _mix(docs)
     summed = mixed.groupBy(*_UNIT, "copies").agg(F.coalesce(F.sum("words"), F.lit(0)).alias("words"))
-    return (_joined(summed, targets, ("source",))
+    return (null_safe_join(summed, targets, ("source",))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select("doc_id", "size", "source_size", "target",
                     F.floor(F.col("words") / F.col("copies")).alias("taken")))
