@@ -10,13 +10,14 @@ import pyarrow as pa
 # Characters handled by numpy at a time. Bounds a task's memory: the working
 # arrays take a few dozen bytes for each character.
 CHARS_AT_ONCE = 1_000_000
+ROWS_AT_ONCE = 1000
 
 
 def text_slices(texts: list[str], most: int = CHARS_AT_ONCE) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``most`` characters each; a longer text stands alone."""
+    """Row ranges of at most ROWS_AT_ONCE rows and about ``most`` characters; a longer text stands alone."""
     start = held = 0
     for row, text in enumerate(texts):
-        if held and held + len(text) > most:
+        if row > start and (held + len(text) > most or row - start == ROWS_AT_ONCE):
             yield start, row
             start, held = row, 0
         held += len(text)

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm.joining import null_safe_join
-from adlens.session import fresh_path
+from adlens.llm.tables import null_safe_join, stored
 
 MOST_PAGES = 0.1          # share of a site's pages that may carry a line
 LEAST_PAGES = 5           # a line on fewer pages is never boilerplate, however small the site
@@ -49,13 +48,11 @@ def without_boilerplate(docs: DataFrame, site: str = "source", text: str = "text
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(site).alias("site"),
                        F.col(text).cast("string").alias("text"))
-    # Stored, so that the planner knows its size and broadcasts it only when it is small.
-    stored = fresh_path(docs.sparkSession, "boilerplate-lines")
-    boilerplate_lines(rows.select("site", "text"), most_pages, least_pages).write.parquet(stored)
+    boilerplate = stored(boilerplate_lines(rows.select("site", "text"), most_pages, least_pages), "boilerplate-lines")
     common = F.array_intersect(_line_keys(F.col("text")), F.coalesce("lines", F.array().cast("array<bigint>")))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line: F.size(F.array_intersect(_line_keys(line), F.col("common"))) == 0)
-    return (null_safe_join(rows, docs.sparkSession.read.parquet(stored), ("site",), "left")
+    return (null_safe_join(rows, boilerplate, ("site",), "left")
             .select("row", "text", common.alias("common"))
             .select("row", "text", F.when(F.size("common") > 0, kept).alias("kept"))
             .select("row", F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n"))

@@ -18,8 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlens.llm.joining import null_safe_join
-from adlens.session import fresh_path
+from adlens.llm.tables import null_safe_join, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)     # by source in code-point order, over and over
@@ -145,14 +144,10 @@ def mixture(units: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS
 
 
 def _mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The mixture and the targets. Sizes and targets are stored: each is read several times,
-    and the planner then knows how large they are."""
-    spark = docs.sparkSession
-    sizes, shares = fresh_path(spark, "document-sizes"), fresh_path(spark, "source-targets")
-    sized(docs).write.parquet(sizes)
-    source_targets(spark.read.parquet(sizes)).write.parquet(shares)
-    targets = spark.read.parquet(shares)
-    return mixture(spark.read.parquet(sizes), targets), targets
+    """The mixture and the targets of a table of documents."""
+    sizes = stored(sized(docs), "document-sizes")
+    targets = stored(source_targets(sizes), "source-targets")
+    return mixture(sizes, targets), targets
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

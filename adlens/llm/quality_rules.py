@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.batches import column_texts
-from adlens.session import fresh_path
+from adlens.llm.tables import stored
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
@@ -202,7 +202,6 @@ def judged(statistics: DataFrame, labels: DataFrame, key: str = "doc_id", qualit
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule statistics of every document and whether it is kept."""
-    stored = fresh_path(spark, "rule-statistics")
-    # Read back, so that texts are measured once for the sample, the cut and the result.
-    rule_statistics(spark.read.parquet(f"{tables_dir}/documents.parquet")).write.parquet(stored)
-    return judged(spark.read.parquet(stored), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    # Stored, so that texts are measured once for the sample, the cut and the result.
+    measured = stored(rule_statistics(spark.read.parquet(f"{tables_dir}/documents.parquet")), "rule-statistics")
+    return judged(measured, spark.read.parquet(f"{tables_dir}/labels.parquet"))
