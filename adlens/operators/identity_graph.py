@@ -32,41 +32,42 @@ def id_edges(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node around it.
+
+    ``moved`` says whether an edge is new. The smallest neighbours are
+    checkpointed before the join: above an aggregate, adaptive execution could
+    not split a hub's edges over several tasks.
+    """
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (both.join(m, "u").where(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
+    return (both.join(smallest, "u").where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("u"), F.col("m").alias("v"), (F.col("m") != F.col("u")).alias("moved"))
+            .groupBy("u", "v").agg(F.max("moved").alias("moved")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")) \
-                .where(F.col("u") != F.col("v")).distinct()
-    m = down.groupBy("u").agg(F.min("v").alias("m"))
-    moved = down.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = m.select("u", F.col("m").alias("v"))
-    return moved.unionByName(own).where(F.col("u") != F.col("v")).distinct()
-
-
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two distinct edge sets are equal (one job: a full outer join)."""
-    x = a.select("u", "v", F.lit(True).alias("_a"))
-    y = b.select("u", "v", F.lit(True).alias("_b"))
-    diff = x.join(y, ["u", "v"], "full_outer").where(F.col("_a").isNull() | F.col("_b").isNull())
-    return diff.limit(1).count() == 0
+    """Link each node's smaller neighbours, and itself, to the smallest of them (edges have u > v)."""
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"), F.max("moved").alias("moved")).checkpoint()
+    others = (edges.join(smallest.select("u", "m"), "u").where(F.col("v") != F.col("m"))
+              .select(F.col("v").alias("u"), F.col("m").alias("v"), F.lit(True).alias("moved")))
+    return (others.unionByName(smallest.select("u", F.col("m").alias("v"), "moved"))
+            .groupBy("u", "v").agg(F.max("moved").alias("moved")))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame,
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``id, component``: the smallest id of each node's component."""
+    """``id, component``: the smallest id of each node's component.
+
+    ``edges`` are distinct pairs u > v. A round in which no edge moves leaves
+    the edges as they were, which ends the search without comparing them.
+    """
     spark = nodes.sparkSession
     checkpoint_root(spark)
-    current = edges.checkpoint()
+    current = edges.select("u", "v")
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        if _same_edges(current, nxt):
-            current = nxt
+        current = _small_star(_large_star(current)).checkpoint()
+        if current.where("moved").isEmpty():
             break
-        current = nxt
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     parent = current.select(F.col("u").alias("id"), F.col("v").alias("component"))
