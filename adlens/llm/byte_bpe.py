@@ -317,3 +317,8 @@ def token_digests(docs: DataFrame) -> DataFrame:
     return encode_texts(docs, columns=("ids", "decoded")).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tokenized_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``doc_id, ids, offsets`` of every row: its token ids and the byte each starts at."""
+    return encode_texts(docs)
