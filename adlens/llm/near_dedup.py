@@ -11,11 +11,13 @@ proportion to shingles plus coordinates, not their product.
 
 Coordinates are joined in bands. In each bucket of a band every document is
 compared with one of them, so a bucket of any size costs as many comparisons as it
-has members. Pairs are checked on their exact shingle sets, and linked documents
-form classes by connected components. Then each bucket that still holds several
-classes picks another document, at random, to compare the other classes with, until
-a round finds no more links. Long bands part the crowds that a shared passage brings
-together in the short ones.
+has members. First that is the most central one, which the most documents share
+buckets with: of a text and its altered copies, the text. Pairs whose signatures come
+near enough are checked on their exact shingle sets, and linked documents form
+classes by connected components. Then each bucket that still holds several classes
+picks a few other documents, at random, to compare the other classes with, until a
+round finds no more links. Long bands part the crowds that a shared passage brings together
+in the short ones.
 """
 
 from __future__ import annotations
@@ -41,8 +43,10 @@ BANDS = 24
 COORDINATES = ROWS * BANDS
 # Darts expected for a document. Seldom too few to fill every coordinate; then it gets twice as many.
 DARTS = int(COORDINATES * (np.log(COORDINATES) + 5))
+PARTNERS = 4              # documents that a bucket's others are compared with in a later round
 MOST_ROUNDS = 20          # of comparisons; two or three are usual
-KEPT_WORDS = 500_000
+SLACK = 0.15              # four standard deviations of the share of places that agree
+KEPT_WORDS = 200_000
 
 _ODD = np.random.Generator(np.random.PCG64(3)).integers(0, 2 ** 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -156,12 +160,14 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, stop in text_slices(texts):
             words = [_words(text) for text in texts[start:stop]]
             content = [hashlib.blake2b(b" ".join(w), digest_size=16).digest() if w else None for w in words]
-            keys = band_keys(dart_signatures(*shingles(words), len(words))).astype(np.int64)
-            flat = pa.array(keys.reshape(-1))
+            names = dart_signatures(*shingles(words), len(words))
+            keys = band_keys(names).astype(np.int64)
+            flat, sketch = pa.array(keys.reshape(-1)), pa.array(names.astype(np.uint8).view(np.int8).reshape(-1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").slice(start, stop - start), pa.array(content, pa.binary()),
-                 pa.FixedSizeListArray.from_arrays(flat, keys.shape[1]).cast(pa.list_(pa.int64()))],
-                ["id", "content", "keys"])
+                 pa.FixedSizeListArray.from_arrays(flat, keys.shape[1]).cast(pa.list_(pa.int64())),
+                 pa.FixedSizeListArray.from_arrays(sketch, COORDINATES).cast(pa.list_(pa.int8()))],
+                ["id", "content", "keys", "sketch"])
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,33 +182,42 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "shingles"])
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``u, v`` whose shingle sets have at least the given Jaccard similarity."""
-    both = (pairs.join(sets.toDF("u", "u_shingles"), "u").join(sets.toDF("v", "v_shingles"), "v")
+def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``u, v`` whose shingle sets have at least the given Jaccard similarity.
+
+    Signatures that agree in far fewer places than such a pair's would settle most
+    pairs without moving their shingles.
+    """
+    sketched = pairs.join(sketches.toDF("u", "u_sketch"), "u").join(sketches.toDF("v", "v_sketch"), "v")
+    agreeing = F.aggregate(F.zip_with("u_sketch", "v_sketch", lambda a, b: (a == b).cast("int")), F.lit(0),
+                           lambda total, one: total + one)
+    near = sketched.where(agreeing >= (similarity - SLACK) * COORDINATES).select("u", "v")
+    both = (near.join(sets.toDF("u", "u_shingles"), "u").join(sets.toDF("v", "v_shingles"), "v")
             .withColumn("common", F.size(F.array_intersect("u_shingles", "v_shingles"))))
     union = F.size("u_shingles") + F.size("v_shingles") - F.col("common")
     return both.where(F.col("common") >= similarity * union).select("u", "v")
 
 
-def _linked_classes(shared: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """``id, component`` of the documents in ``shared`` (``band, id``) that are linked to others."""
+def _linked_classes(shared: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``id, component`` of the documents in ``shared`` (``band, id, central``) that are linked to others."""
     links = classes = None
     for turn in range(MOST_ROUNDS):
         if classes is None:
-            # The smallest id goes first: a large class is then compared with the same document in all bands.
-            placed, order = shared.withColumn("class", F.col("id")), F.col("id")
+            placed, orders = shared.withColumn("class", F.col("id")), [-F.col("central")]
         else:
             placed = (shared.join(classes, "id", "left")
                       .select("band", "id", F.coalesce("component", "id").alias("class")))
-            order = F.xxhash64(F.lit(turn), "band", "id")
-        firsts = stored(placed.groupBy("band").agg(
-            F.min(F.struct(order.alias("order"), "id", "class")).alias("first"),
-            F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-            .select("band", F.col("first.id").alias("other"), F.col("first.class").alias("other_class")), "firsts")
+            orders = [F.xxhash64(F.lit(turn), F.lit(n), "band", "id") for n in range(PARTNERS)]
+        first = F.array(*(F.min(F.struct(order.alias("order"), "id", "class")) for order in orders))
+        others = F.array_distinct(F.transform(first, lambda x: F.struct(x["id"].alias("other"),
+                                                                        x["class"].alias("other_class"))))
+        firsts = stored(placed.groupBy("band").agg(others.alias("others"), F.min("class").alias("low"),
+                                                   F.max("class").alias("high"))
+                        .where("low < high").select("band", F.inline("others")), "firsts")
         pairs = stored(placed.join(firsts, "band").where(F.col("class") != F.col("other_class"))
                        .select(F.greatest("id", "other").alias("u"), F.least("id", "other").alias("v"))
                        .distinct(), "candidates")
-        found = stored(_similar(pairs, sets, similarity), "links")
+        found = stored(_similar(pairs, sketches, sets, similarity), "links")
         if links is not None and found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
@@ -221,7 +236,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     rows = (docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
             .where(F.col("id").isNotNull()))
-    signatures = stored(rows.mapInArrow(_signed, "id bigint, content binary, keys array<bigint>"), "signatures")
+    signatures = stored(rows.mapInArrow(_signed, "id bigint, content binary, keys array<bigint>, sketch array<tinyint>"), "signatures")
 
     # Copies of the same words have one representative, which alone is compared with other texts.
     worded = signatures.where(F.col("content").isNotNull())
@@ -231,11 +246,16 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     single = worded.join(copies.select(F.col("copy_of").alias("id")), "id", "left_semi")
 
     keyed = single.select("id", F.explode("keys").alias("band"))
-    met = stored(keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "buckets")
-    shared = stored(keyed.join(met, "band"), "bucket-members")
-    sets = stored(rows.join(broadcast_if_small(shared.select("id").distinct()), "id", "left_semi")
+    met = stored(keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
+    placed = stored(keyed.join(met, "band"), "bucket-members")
+    # How many others a document meets over all bands.
+    central = stored(placed.groupBy("id").agg(F.sum("n").alias("central")), "meeting")
+    shared = stored(placed.select("band", "id").join(central, "id"), "central-members")
+    meeting = broadcast_if_small(central.select("id"))
+    sketches = stored(single.select("id", "sketch").join(meeting, "id", "left_semi"), "sketches")
+    sets = stored(rows.join(meeting, "id", "left_semi")
                   .mapInArrow(_shingled, "id bigint, shingles array<int>"), "shingles")
-    classes = _linked_classes(shared, sets, similarity)
+    classes = _linked_classes(shared, sketches, sets, similarity)
     return (members.join(classes.toDF("copy_of", "class_id"), "copy_of", "left")
             .groupBy("id").agg(F.min(F.coalesce("class_id", "copy_of")).alias("class_id"))
             .withColumnRenamed("id", key))
