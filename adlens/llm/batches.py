@@ -9,8 +9,8 @@ import pyarrow as pa
 
 # Characters handled by numpy at a time. Bounds a task's memory: the working
 # arrays take a few dozen bytes for each character.
-CHARS_AT_ONCE = 1_000_000
-ROWS_AT_ONCE = 1000
+CHARS_AT_ONCE = 300_000
+ROWS_AT_ONCE = 300
 
 
 def text_slices(texts: list[str], most: int = CHARS_AT_ONCE) -> Iterator[tuple[int, int]]:

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from adlens.llm.batches import column_texts, text_slices
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_PIECES = 500_000
+CACHED_PIECES = 300_000
 SCAN_BLOCK = 64
 
 # Unicode's White_Space property.

@@ -31,7 +31,7 @@ from adlens.llm.tables import stored
 from adlens.session import fresh_path
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SEQUENCE = 2048           # tokens
+SEQUENCE = 4096           # tokens
 STRIDE = 2 * SEQUENCE + 1
 SHARD_BYTES = 128 * 2 ** 20
 ORDER_KEY = 20_240_229
@@ -86,7 +86,7 @@ def _packed(batches: Iterator[pa.RecordBatch], rank_file: bytes) -> Iterator[pa.
             if text:
                 held += [encode(text).astype(np.uint16), end]
                 size += len(held[-2]) + 1
-                if size >= 500 * SEQUENCE:
+                if size >= 200 * SEQUENCE:
                     yield cut(last=False)
     if size:
         yield cut(last=True)
@@ -130,7 +130,8 @@ def write_shards(sequences: DataFrame, folder: str, key: int = ORDER_KEY) -> Dat
     tasks = made.groupBy("task").agg(F.count("*").alias("n"))
     starts = stored(tasks.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0))), "task-starts")
     total = starts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    shards = min(total, max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total * STRIDE // SHARD_BYTES)))
+    # Enough to write on every core, and more when they would grow too large.
+    shards = min(total, max(4 * spark.sparkContext.defaultParallelism, -(-total * STRIDE // SHARD_BYTES)))
     schema = "shard int, first_slot bigint, sequences bigint, file string, sha256 string"
     if not total:
         return spark.createDataFrame([], schema)
