@@ -7,18 +7,11 @@ from pyspark.sql import functions as F
 
 from adlens.operators import apps as AP
 from adlens.session import fresh_path
-from adlens.sinks.store import VersionedStore
+from adlens.sinks.store import AppStore
 from adlens.sources.app_dict import ParsedDictionary, parse_dictionary, read_dictionary_lines
 from adlens.sources.log_view import read_log
 from adlens.sources.tables import read_table, table_path
 
-STORE_COLUMNS = ["appid", "appname"]
-
-
-def app_store(spark: SparkSession, root: str) -> VersionedStore:
-    return VersionedStore(spark, root, "appid", STORE_COLUMNS)
-
-
 def load_app_dict_job(spark: SparkSession, path: str, fmt: str = "parquet",
                       on_malformed: str = "skip") -> ParsedDictionary:
     """Parse a dictionary file; the result also lists the skipped lines.
@@ -42,28 +35,24 @@ def app_dict_to_store_job(spark: SparkSession, dict_path: str, store_root: str,
 
     Loading the same file again leaves the store's contents unchanged.
     """
-    store = app_store(spark, store_root)
-    entries = load_app_dict_job(spark, dict_path, fmt).entries
-    latest = store.latest_markers()
-    store.upsert(entries, applied_batch=0 if latest is None else latest["applied_batch"])
+    store = AppStore(spark, store_root)
+    store.load(load_app_dict_job(spark, dict_path, fmt).entries)
     return store.current()
 
 
 def apply_update_batches(spark: SparkSession, store_root: str, updates: DataFrame) -> DataFrame:
     """Apply numbered update batches in order, one new store version per batch.
 
-    ``updates`` has ``batch_no, line_no, line``. Batches at or below the
-    store's last applied batch are skipped, so a rerun applies nothing twice;
-    re-applying a batch would change nothing anyway.
+    ``updates`` has ``batch_no, line_no, line``. Batches that the store already
+    holds are skipped. A batch that arrives after a later one is applied, too:
+    names that the later one gave stay.
     """
-    store = app_store(spark, store_root)
-    latest = store.latest_markers()
-    done = -1 if latest is None else latest["applied_batch"]
-    batch_numbers = [r[0] for r in updates.select("batch_no").distinct()
-                     .where(F.col("batch_no") > done).orderBy("batch_no").collect()]
-    for b in batch_numbers:
-        entries = parse_dictionary(updates.where(F.col("batch_no") == b)).entries
-        store.upsert(entries, applied_batch=b)
+    store = AppStore(spark, store_root)
+    done = store.applied_batches()
+    numbers = [r[0] for r in updates.select("batch_no").distinct().orderBy("batch_no").collect()]
+    for b in numbers:
+        if b is not None and b not in done:
+            store.apply(parse_dictionary(updates.where(F.col("batch_no") == b)).entries, b)
     return store.current()
 
 

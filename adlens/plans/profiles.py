@@ -10,6 +10,7 @@ from adlens.operators import geo as GO
 from adlens.operators import profiles as PR
 from adlens.session import fresh_path
 from adlens.sinks import files
+from adlens.sinks.store import VersionedStore
 from adlens.sources.app_dict import parse_dictionary, read_dictionary_lines
 from adlens.sources.geo import districts_from_replies
 from adlens.sources.log_view import read_log
@@ -180,57 +181,55 @@ def profiles_with_custom_tags(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # Daily merge into a stored profile table.
 
-PROFILE_COLUMNS = ["user_id", "tag", "weight"]
-DAY_MARKERS = {"applied_day": "string", "null_day": "boolean"}
-
-
-def profile_store(spark: SparkSession, root: str):
-    from adlens.sinks.store import VersionedStore
-    return VersionedStore(spark, root, ["user_id", "tag"], PROFILE_COLUMNS, DAY_MARKERS)
+OTHER_DAYS = "other"
 
 
 def event_day() -> Column:
-    """The event's day: the first ten characters of ``requestdate``."""
-    return F.substring("requestdate", 1, 10)
+    """The event's day, the first ten characters of ``requestdate`` when they are a date.
+
+    Null and other texts make up one more day, so the number of days stays short
+    whatever text shifted lines put there.
+    """
+    text = F.substring("requestdate", 1, 10)
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text).otherwise(F.lit(OTHER_DAYS))
 
 
 def merge_day_profiles(spark: SparkSession, log: DataFrame, src: PR.TagSources,
-                       store_root: str, day: str | None, store=None) -> bool:
-    """Add one day's tag weights to the stored profiles; False if already merged.
+                       store_root: str, day: str) -> int:
+    """Put a day's tag weights into the stored profiles; returns the store's new version.
 
-    The day's events are selected with a prefix test that reaches the Parquet
-    scan as a pushed filter. The merge writes a new store version.
+    They replace what the store had for that day, so merging a day again neither
+    counts it twice nor misses events that came in late. The day's events are
+    selected with a prefix test that reaches the Parquet scan as a pushed filter.
     """
-    store = store or profile_store(spark, store_root)
-    if any((r["null_day"] and day is None) or (not r["null_day"] and r["applied_day"] == day)
-           for r in store.applied()):
-        return False
-    if day is None:
-        todays = log.where(F.col("requestdate").isNull())
-    else:
-        todays = log.where(F.col("requestdate").startswith(day) & (event_day() == F.lit(day)))
-    store.add(PR.user_tag_profiles(todays, src), "weight",
-              applied_day=day, null_day=day is None)
-    return True
+    todays = log.where(event_day() == F.lit(day))
+    if day != OTHER_DAYS:
+        todays = todays.where(F.col("requestdate").startswith(day))
+    return VersionedStore(spark, store_root).write(PR.user_tag_profiles(todays, src), part=day)
+
+
+def stored_profiles(spark: SparkSession, store_root: str, version: int | None = None) -> DataFrame | None:
+    """``user_id, tag, weight`` over all merged days, as of a version (by default the latest)."""
+    days = VersionedStore(spark, store_root).at(version)
+    return None if days is None else days.groupBy("user_id", "tag").agg(F.sum("weight").alias("weight"))
 
 
-def log_days(log: DataFrame) -> list[str | None]:
-    """The log's days in order, the NULL day last (a short list: one per day)."""
-    days = [r[0] for r in log.select(event_day().alias("d")).distinct().collect()]
-    return sorted(d for d in days if d is not None) + ([None] if None in days else [])
+def log_days(log: DataFrame) -> list[str]:
+    """The log's days in order, the one for all other texts last."""
+    days = {r[0] for r in log.select(event_day().alias("d")).distinct().collect()}
+    return sorted(days - {OTHER_DAYS}) + sorted(days & {OTHER_DAYS})
 
 
 def merge_profiles_upsert_job(spark: SparkSession, log: DataFrame, src: PR.TagSources,
-                              store_root: str) -> DataFrame:
-    """Merge every day of the log into the store, in day order; returns the store."""
+                              store_root: str) -> DataFrame | None:
+    """Merge every day of the log into the store, in day order; returns the stored profiles."""
     src = PR.materialized(src)
-    store = profile_store(spark, store_root)
     for day in log_days(log):
-        merge_day_profiles(spark, log, src, store_root, day, store)
-    return store.current()
+        merge_day_profiles(spark, log, src, store_root, day)
+    return stored_profiles(spark, store_root)
 
 
-def merge_profiles_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_profiles_upsert(spark: SparkSession, tables_dir: str) -> DataFrame | None:
     return merge_profiles_upsert_job(spark, load_log(spark, tables_dir),
                                      load_tag_sources(spark, tables_dir),
                                      fresh_path(spark, "profile_store"))

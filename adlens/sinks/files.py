@@ -56,8 +56,9 @@ def write_text_by_key(df: DataFrame, path: str, key: str, line: str, order: list
 
 def read_text_by_key(spark: SparkSession, path: str, key: str) -> DataFrame:
     """Read a folder written by ``write_text_by_key``; the default partition is ''."""
-    data = spark.read.option("basePath", path).text(path)
-    return data.select(F.coalesce(F.col(key).cast("string"), F.lit("")).alias(key),
+    # With a schema the keys stay text; left to itself Spark would read 01 and 1.0 as numbers.
+    data = spark.read.schema(f"value string, {key} string").option("basePath", path).text(path)
+    return data.select(F.coalesce(F.col(key), F.lit("")).alias(key),
                        F.col("value").alias("line"),
                        F.col("_metadata.file_path").alias("file_path"))
 

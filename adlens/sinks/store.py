@@ -1,98 +1,105 @@
-"""A lasting keyed table kept as numbered Parquet versions.
-
-Each change writes a complete new version under ``<root>/version=<n>`` and
-never touches the version being read, so a failed run leaves the previous
-version intact and readers always see a whole table. The current version is
-the highest committed one. Every row of a version also carries marker columns
-that say which input the version folded in (an update batch number, a day),
-so a job can tell which inputs a store already holds and skip them on rerun.
+"""A lasting table kept as versions that are committed one by one.
+
+A write puts its rows into a folder of its own and then adds one row to the
+store's commit list; only listed folders are read. A killed write therefore
+leaves an unlisted folder that nothing reads and nothing trips over, and readers
+always see whole versions.
+
+A table may have parts (for example one for each day). A version replaces one
+part and keeps the others, so its cost does not depend on the rest of the table.
+A store takes one writer at a time.
 """
 
 from __future__ import annotations
 
-from typing import Any
+import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from adlens.sinks.tables import read_if_there
+
+COMMIT = "version bigint, part string, folder string, label string"
 
 
 class VersionedStore:
-    def __init__(self, spark: SparkSession, root: str, key: str | list[str],
-                 columns: list[str], markers: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.key = [key] if isinstance(key, str) else list(key)
-        self.columns = columns
-        # marker name -> Spark SQL type
-        self.markers = markers or {"applied_batch": "bigint"}
-        # Latest version as last seen or written by this object. A stale value
-        # can only make a write fail (the target exists), never overwrite.
-        self._latest: int | None = None
-
-    def _all(self) -> DataFrame | None:
-        try:
-            return self.spark.read.option("basePath", self.root).parquet(self.root)
-        except AnalysisException:
-            return None
+
+    def _commits(self) -> DataFrame | None:
+        return read_if_there(lambda: self.spark.read.schema(COMMIT).parquet(f"{self.root}/commits"))
+
+    def commits(self) -> list[Row]:
+        """All versions in order: their number, part, folder and label (one short row each)."""
+        found = self._commits()
+        return [] if found is None else found.orderBy("version").collect()
 
     def latest_version(self) -> int | None:
-        if self._latest is not None:
-            return self._latest
-        data = self._all()
-        if data is None:
+        found = self._commits()
+        return None if found is None else found.agg(F.max("version")).first()[0]
+
+    def at(self, version: int | None = None) -> DataFrame | None:
+        """The whole table as of a version, by default the latest; None before the first one."""
+        found = self._commits()
+        if found is None:
             return None
-        row = data.agg(F.max("version")).first()
-        self._latest = None if row is None or row[0] is None else int(row[0])
-        return self._latest
-
-    def latest_markers(self) -> Row | None:
-        """Marker values of the current version."""
-        version = self.latest_version()
-        if version is None:
+        if version is not None:
+            found = found.where(F.col("version") <= version)
+        newest = Window.partitionBy("part").orderBy(F.desc("version"))
+        parts = found.withColumn("n", F.row_number().over(newest)).where("n = 1").collect()
+        if not parts:
             return None
-        return (self._all().where(F.col("version") == version)
-                .select(*self.markers).limit(1).first())
+        return self.spark.read.parquet(*(f"{self.root}/{p.folder}" for p in parts))
+
+    def write(self, rows: DataFrame, part: str = "", label: str | None = None) -> int:
+        """Write ``rows`` as the new contents of a part; returns the new version's number."""
+        latest = self.latest_version()
+        version = 0 if latest is None else latest + 1
+        folder = f"version={version}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.root}/{folder}")
+        commit = self.spark.range(1).select(
+            F.lit(version).cast("bigint").alias("version"), F.lit(part).alias("part"),
+            F.lit(folder).alias("folder"), F.lit(label).cast("string").alias("label"))
+        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        if self._commits().where(F.col("version") == version).count() > 1:
+            raise RuntimeError(f"another writer added version {version} to {self.root} at the same time")
+        return version
+
+
+class AppStore:
+    """App names by app id, updated by numbered batches that may arrive in any order.
 
-    def applied(self) -> list[Row]:
-        """Distinct marker values over all versions (one small column scan)."""
-        data = self._all()
-        if data is None:
-            return []
-        return data.select(*self.markers).distinct().collect()
+    Each name remembers the batch it came from. Of two batches that name an app the
+    one with the higher number wins, whichever was applied first.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.versions = VersionedStore(spark, root)
 
     def current(self) -> DataFrame | None:
-        version = self.latest_version()
-        if version is None:
-            return None
-        return self._all().where(F.col("version") == version).select(*self.columns)
-
-    def write(self, rows: DataFrame, **markers: Any) -> int:
-        """Write ``rows`` as the next version; returns its number."""
-        version = self.latest_version()
-        version = 0 if version is None else version + 1
-        out = rows.select(*self.columns)
-        for name, kind in self.markers.items():
-            out = out.withColumn(name, F.lit(markers.get(name)).cast(kind))
-        out.write.mode("errorifexists").parquet(f"{self.root}/version={version}")
-        self._latest = version
-        return version
+        """``appid, appname``, or None while nothing has been loaded."""
+        stored = self.versions.at()
+        return None if stored is None else stored.select("appid", "appname")
+
+    def applied_batches(self) -> set[int]:
+        return {int(c.label) for c in self.versions.commits() if c.label is not None}
+
+    def load(self, entries: DataFrame) -> int:
+        """Take over a whole dictionary file: its names replace those of the same ids."""
+        batches = self.applied_batches()
+        return self._merge(entries, max(batches) if batches else None, None)
+
+    def apply(self, entries: DataFrame, batch_no: int) -> int:
+        """Take over an update batch; applying it again changes nothing."""
+        return self._merge(entries, batch_no, str(batch_no))
 
-    def upsert(self, updates: DataFrame, **markers: Any) -> int:
-        """Replace the given keys, keep the others, add new ones; new version."""
-        updates = updates.select(*self.columns)
-        current = self.current()
-        if current is None:
-            merged = updates
-        else:
-            merged = current.join(updates.select(*self.key), self.key, "left_anti") \
-                            .unionByName(updates)
-        return self.write(merged, **markers)
-
-    def add(self, deltas: DataFrame, value: str, **markers: Any) -> int:
-        """Add ``value`` of the deltas to the stored rows by key; new keys are inserted."""
-        deltas = deltas.select(*self.columns)
-        current = self.current()
-        merged = deltas if current is None else current.unionByName(deltas)
-        summed = merged.groupBy(*self.key).agg(F.sum(value).alias(value))
-        return self.write(summed, **markers)
+    def _merge(self, entries: DataFrame, batch_no: int | None, label: str | None) -> int:
+        new = entries.select("appid", "appname", F.lit(batch_no).cast("bigint").alias("batch_no"))
+        stored = self.versions.at()
+        if stored is not None:
+            # A null batch (a first dictionary) sorts below every number; of equal ones the new entry wins.
+            both = stored.withColumn("fresh", F.lit(False)).unionByName(new.withColumn("fresh", F.lit(True)))
+            new = (both.groupBy("appid").agg(F.max(F.struct("batch_no", "fresh", "appname")).alias("last"))
+                   .select("appid", "last.appname", "last.batch_no"))
+        return self.versions.write(new, label=label)

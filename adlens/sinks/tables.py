@@ -1,7 +1,10 @@
-"""Writing typed tables."""
+"""Writing typed tables, and reading ones that may not be there yet."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 
@@ -11,3 +14,13 @@ def write_new_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def read_if_there(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The table that ``read`` opens, or None when its path doesn't exist; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -6,17 +6,19 @@ current contents are, per key, the row of the latest batch. A batch therefore
 costs writes in proportion to the keys it touched, not to the whole table,
 and readers resolve the latest row with one partial-then-final aggregate.
 
-``compact()`` writes the resolved table as a snapshot under
-``<root>/snapshot=<id>``; readers then start from the newest snapshot and
-only resolve the batches after it, so reads stay bounded however long the
-stream runs. Older folders are left in place for the operator to expire.
+``compact()`` commits the resolved table as a snapshot under
+``<root>/snapshots``; readers then start from the newest snapshot and only
+resolve the batches after it, so reads stay bounded however long the stream
+runs. Older folders are left in place for the operator to expire.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from adlens.sinks.store import VersionedStore
+from adlens.sinks.tables import read_if_there
 
 
 class UpdateLogTable:
@@ -25,34 +27,30 @@ class UpdateLogTable:
         self.root = root
         self.key = key
         self.values = values
+        self.snapshots = VersionedStore(spark, f"{root}/snapshots")
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         (updates.select(*self.key, *self.values)
          .write.mode("overwrite").parquet(f"{self.root}/batch={batch_id:020d}"))
 
-    def _read(self, kind: str) -> DataFrame | None:
-        try:
-            return (self.spark.read.option("basePath", self.root)
-                    .parquet(f"{self.root}/{kind}=*"))
-        except AnalysisException:
-            return None
+    def _batches(self) -> DataFrame | None:
+        return read_if_there(lambda: self.spark.read.option("basePath", self.root)
+                             .parquet(f"{self.root}/batch=*"))
 
-    def _snapshot_id(self) -> int | None:
-        snaps = self._read("snapshot")
-        if snaps is None:
-            return None
-        row = snaps.agg(F.max("snapshot")).first()
-        return None if row is None or row[0] is None else int(row[0])
+    def _snapshot_batch(self) -> int | None:
+        """The last batch that the newest snapshot holds."""
+        commits = self.snapshots.commits()
+        return int(commits[-1].label) if commits else None
 
     def current(self) -> DataFrame | None:
-        batches = self._read("batch")
-        snap_id = self._snapshot_id()
+        batches = self._batches()
+        last = self._snapshot_batch()
         parts = []
-        if snap_id is not None:
-            snap = self._read("snapshot").where(F.col("snapshot") == snap_id)
-            parts.append(snap.select(*self.key, *self.values, F.lit(-1).cast("bigint").alias("_order")))
+        if last is not None:
+            parts.append(self.snapshots.at().select(*self.key, *self.values,
+                                                    F.lit(-1).cast("bigint").alias("_order")))
         if batches is not None:
-            newer = batches if snap_id is None else batches.where(F.col("batch") > snap_id)
+            newer = batches if last is None else batches.where(F.col("batch") > last)
             parts.append(newer.select(*self.key, *self.values,
                                       F.col("batch").cast("bigint").alias("_order")))
         if not parts:
@@ -64,11 +62,10 @@ class UpdateLogTable:
 
     def compact(self) -> int | None:
         """Snapshot the current contents at the latest batch id; returns that id."""
-        batches = self._read("batch")
+        batches = self._batches()
         if batches is None:
             return None
         last = int(batches.agg(F.max("batch")).first()[0])
-        if self._snapshot_id() == last:
-            return last
-        self.current().write.mode("errorifexists").parquet(f"{self.root}/snapshot={last:020d}")
+        if self._snapshot_batch() != last:
+            self.snapshots.write(self.current(), label=str(last))
         return last

@@ -4,6 +4,7 @@ import pytest
 
 from adlens.operators import apps as AP
 from adlens.plans import apps as J
+from adlens.sinks.store import AppStore, VersionedStore
 from adlens.sources import app_dict as AD
 from tests.helpers import assert_same_rows, duck
 
@@ -54,21 +55,48 @@ def test_name_resolution_hit_miss_and_empty_name(spark):
     assert AP.filter_has_app(log).count() == 4
 
 
-def test_store_upsert_versions_and_idempotence(spark, scratch):
-    root = os.path.join(scratch, "store")
-    store = J.app_store(spark, root)
+def test_store_versions_and_repeated_batches(spark, scratch):
+    store = AppStore(spark, os.path.join(scratch, "store"))
     base = _lines(spark, [f"app{i}:name{i}" for i in range(1, 21)])
     upd = _lines(spark, ["app1:renamed", "app21:left:right", "app22:"])
-    store.upsert(AD.parse_dictionary(base).entries, applied_batch=0)
-    store.upsert(AD.parse_dictionary(upd).entries, applied_batch=1)
+    store.load(AD.parse_dictionary(base).entries)
+    store.apply(AD.parse_dictionary(upd).entries, 1)
     first = sorted(store.current().collect())
     assert len(first) == 22
-    store.upsert(AD.parse_dictionary(upd).entries, applied_batch=1)
+    store.apply(AD.parse_dictionary(upd).entries, 1)
     assert sorted(store.current().collect()) == first
-    assert store.latest_version() == 2 and store.latest_markers()["applied_batch"] == 1
+    assert store.versions.latest_version() == 2 and store.applied_batches() == {1}
     # older versions stay readable and untouched
-    v0 = spark.read.parquet(os.path.join(root, "version=0"))
-    assert v0.count() == 20
+    assert store.versions.at(0).count() == 20
+
+
+def test_no_update_batch_is_lost(spark, scratch):
+    root = os.path.join(scratch, "store")
+    schema = "batch_no int, line_no bigint, line string"
+    AppStore(spark, root).load(AD.parse_dictionary(_lines(spark, ["a:zero", "b:zero", "c:zero"])).entries)
+    # Made-up batches: one is numbered 0, and batch 2 arrives after batch 3.
+    J.apply_update_batches(spark, root, spark.createDataFrame([(0, 1, "a:first"), (3, 1, "b:third")], schema))
+    late = spark.createDataFrame([(2, 1, "b:second"), (2, 2, "c:second")], schema)
+    found = {r.appid: r.appname for r in J.apply_update_batches(spark, root, late).collect()}
+    assert found == {"a": "first", "b": "third", "c": "second"}
+
+
+def test_store_recovers_from_killed_writes_and_empty_versions(spark, scratch):
+    root = os.path.join(scratch, "store")
+    store = VersionedStore(spark, root)
+    assert store.at() is None and store.latest_version() is None
+    # What a killed write leaves: a folder with an unfinished task, and no commit.
+    os.makedirs(os.path.join(root, "version=0-killed", "_temporary", "0"))
+    os.makedirs(os.path.join(root, "commits", "_temporary", "0"))
+    assert store.at() is None and store.latest_version() is None
+    assert store.write(spark.createDataFrame([], "k string, v int")) == 0
+    assert store.at().count() == 0
+    assert store.write(spark.createDataFrame([("a", 1)], "k string, v int")) == 1
+    assert [tuple(r) for r in store.at().collect()] == [("a", 1)]
+    with open(os.path.join(root, "commits", "part-bad.parquet"), "w") as file:
+        file.write("not a table")
+    with pytest.raises(Exception):
+        store.latest_version()
 
 
 def test_update_batches_apply_once_in_order(spark, scratch, sf001):

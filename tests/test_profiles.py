@@ -139,17 +139,20 @@ def test_profile_plan_has_no_python_and_one_event_shuffle(spark, sf001):
     assert "Python" not in plan
 
 
-def test_daily_merge_equals_whole_profile_and_reruns_are_noops(spark, sf001, scratch):
+def test_daily_merge_equals_whole_profile_and_takes_late_events(spark, sf001, scratch):
     P = J
     log = P.load_log(spark, sf001)
     src = P.load_tag_sources(spark, sf001)
     root = os.path.join(scratch, "profiles")
-    merged = P.merge_profiles_upsert_job(spark, log, src, root)
-    expected = sorted(tuple(r) for r in PR.user_tag_profiles(log, src).collect())
-    assert sorted(tuple(r) for r in merged.collect()) == expected
     days = P.log_days(log)
-    assert not P.merge_day_profiles(spark, log, src, root, days[0])
-    assert sorted(tuple(r) for r in P.profile_store(spark, root).current().collect()) == expected
+    # The first run misses events of the second day that come in later.
+    early = log.where((P.event_day() != days[1]) | (F.col("client") == 1))
+    P.merge_profiles_upsert_job(spark, early, src, root)
+    assert P.merge_day_profiles(spark, log, src, root, days[1]) == len(days)
+    expected = sorted(tuple(r) for r in PR.user_tag_profiles(log, src).collect())
+    assert sorted(tuple(r) for r in P.stored_profiles(spark, root).collect()) == expected
+    before = sorted(tuple(r) for r in PR.user_tag_profiles(early, src).collect())
+    assert sorted(tuple(r) for r in P.stored_profiles(spark, root, len(days) - 1).collect()) == before
 
 
 def test_tag_options(spark):
@@ -231,3 +234,16 @@ def test_salted_district_join_keeps_empty_latitude_matches(spark):
         spark.conf.unset(BROADCAST_MAX_ROWS_CONF)
     assert got == {"s1": "Blank", "s2": None, "s3": "Real", "s4": None}
     assert got == {r.sessionid: r.geo_district for r in GO.attach_district(log, districts).collect()}
+
+
+@pytest.mark.parametrize("reply, district", [
+    ('{"result":{"business":"A (b), c"}}', "A (b), c"),
+    ('{"result":{"business":""},"pois":[{"tag":"T"}]}', "T"),
+    ('{"result":{"business":123}}', None), ('{"result":{"business":{"a":1}}}', None),
+    ('{"result":{"business":["a"]}}', None), ("{'result':{'business':'A'}}", None),
+    ('{"result":{"business":"A"}} x', None), ('{"result":{"business":"A"}} {"b":1}', None),
+    ('{"result":{"business":"A"}},{"b":1}', None), ('{"pois":[{"tag":"T"}]}', None)])
+def test_only_text_in_valid_replies_names_a_district(spark, reply, district):
+    from adlens.sources.geo import reply_district
+    body = spark.createDataFrame([(f"renderReverse&&renderReverse({reply})",)], "body string")
+    assert body.select(reply_district(F.col("body"))).first()[0] == district

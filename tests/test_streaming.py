@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from adlens.plans.apps import app_store
+from adlens.sinks.store import AppStore
 from adlens.schema import AD_LOG_NAMES
 from adlens.streaming import jobs as S
 
@@ -64,9 +64,9 @@ def test_dictionary_batches_apply_once(spark, scratch):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
         S.run_to_end(S.start_dictionary_updates(spark, landing, store, cp))
     S.run_to_end(S.start_dictionary_updates(spark, landing, store, cp))
-    got = {r.appid: r.appname for r in app_store(spark, store).current().collect()}
+    got = {r.appid: r.appname for r in AppStore(spark, store).current().collect()}
     assert got == {"a": "uno", "b": "dos", "c": ""}
-    assert app_store(spark, store).latest_version() == 2
+    assert AppStore(spark, store).versions.latest_version() == 2
 
 
 def test_hourly_counts_put_late_lines_in_their_hour(spark, scratch):
@@ -111,5 +111,5 @@ def test_dictionary_batch_split_over_files(spark, scratch):
     S.run_to_end(S.start_dictionary_updates(spark, landing, store, cp))
     spark.createDataFrame([(2, 1, "b:dos")], schema).coalesce(1).write.mode("append").parquet(landing)
     S.run_to_end(S.start_dictionary_updates(spark, landing, store, cp))
-    got = {r.appid: r.appname for r in app_store(spark, store).current().collect()}
+    got = {r.appid: r.appname for r in AppStore(spark, store).current().collect()}
     assert got == {"a": "uno", "b": "dos"}
