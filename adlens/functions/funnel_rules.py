@@ -31,6 +31,7 @@ BIDDING_PROVIDER_MIN = 100000
 
 # Money columns are prices per thousand events.
 PRICE_SCALE = 1000
+EXACT_BELOW = 1e9
 
 
 def _terms() -> dict[str, Column]:
@@ -94,15 +95,17 @@ def event_money(price_column: str) -> Column:
 
 
 def money_sum(price_column: str) -> Column:
-    """Sum of one money metric over won events, independent of row order.
+    """Sum of one money metric over won events; NULL and NaN prices add nothing.
 
-    Prices are summed as decimals with six places, which makes the total the
-    same whatever the partitioning, then turned into a double and scaled.
+    Prices are summed as decimals, which makes the total the same whatever the
+    partitioning. A decimal can't hold every double, so what no market pays
+    (EXACT_BELOW and more, infinity included) is summed as doubles and added.
     """
     price = F.col(price_column)
-    as_decimal = F.when(won() & _usable(price), price.cast("decimal(38,6)"))
-    total = F.coalesce(F.sum(as_decimal), F.lit(0).cast("decimal(38,6)"))
-    return total.cast("double") / F.lit(PRICE_SCALE)
+    counted, ordinary = won() & _usable(price), F.abs(price) < EXACT_BELOW
+    exact = F.sum(F.when(counted & ordinary, price.cast("decimal(38,18)"))).cast("double")
+    others = F.sum(F.when(counted & ~ordinary, price))
+    return (F.coalesce(exact, F.lit(0.0)) + F.coalesce(others, F.lit(0.0))) / F.lit(PRICE_SCALE)
 
 
 def metric_aggregates(rules: str = "independent") -> list[Column]:

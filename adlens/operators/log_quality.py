@@ -24,13 +24,13 @@ def rejects_by_file(raw: DataFrame) -> DataFrame:
     """Per landed file: lines, accepted, rejected, extra_fields and repeated lines.
 
     ``repeated`` counts rows whose text occurs again in the same file after its
-    first occurrence. Equal lines are first counted together, so the second
-    aggregate sees one row per distinct line.
+    first occurrence. Equal lines are first counted together, by a digest that is
+    shuffled in place of their text, so the second aggregate sees one row per
+    distinct line.
     """
     n_fields = F.size(split_line(F.col("line")))
-    per_line = (raw.groupBy("file_name", "line")
-                .agg(F.count(F.lit(1)).alias("copies"))
-                .select("file_name", "copies", n_fields.alias("n_fields")))
+    per_line = (raw.select("file_name", F.sha2("line", 256).alias("digest"), n_fields.alias("n_fields"))
+                .groupBy("file_name", "digest", "n_fields").agg(F.count(F.lit(1)).alias("copies")))
     copies = F.col("copies")
     return per_line.groupBy("file_name").agg(
         F.sum(copies).alias("lines"),
@@ -41,7 +41,8 @@ def rejects_by_file(raw: DataFrame) -> DataFrame:
     )
 
 
-_EVENT_PARTS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+# Second 60 isn't in this format, though Spark would take it for the next minute.
+_EVENT_PARTS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def _part(text, pattern: str, i: int):
@@ -66,10 +67,10 @@ def event_time(text):
 
 
 def event_hour_utc(text):
-    """The UTC hour an event time falls in, as an instant (``timestamp``)."""
-    return F.when(text.rlike(_EVENT_PARTS), F.try_make_timestamp(
-        *[_part(text, _EVENT_PARTS, i) for i in range(1, 5)], F.lit(0), F.lit(0),
-        F.lit("UTC")))
+    """The UTC hour an event time falls in, as an instant (``timestamp``); NULL when malformed."""
+    hour = [_part(text, _EVENT_PARTS, i) for i in range(1, 5)]
+    return F.when(event_time(text).isNotNull(),
+                  F.try_make_timestamp(*hour, F.lit(0), F.lit(0), F.lit("UTC")))
 
 
 def late_lines_by_file(raw: DataFrame) -> DataFrame:

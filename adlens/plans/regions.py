@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +97,7 @@ def region_counts_to_text_job(spark: SparkSession, raw: DataFrame, out_path: str
 
 def _derby_target(spark: SparkSession, table: str) -> jdbc.JdbcTarget:
     """An embedded database in the work folder (in-process, no server)."""
-    db = fresh_path(spark, "derby")
+    db = urlsplit(fresh_path(spark, "derby")).path
     return jdbc.JdbcTarget(f"jdbc:derby:{db};create=true", table,
                            {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
 

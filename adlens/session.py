@@ -16,7 +16,10 @@ from pyspark.sql import SparkSession
 
 # Settings a job session should carry. Adaptive execution coalesces small
 # shuffle partitions and splits skewed join partitions at run time.
+# Methods beyond hugeMethodLimit bytes, as typing 85 fields generates, are left
+# interpreted by the JVM; below it Spark runs the operators one by one, compiled.
 RECOMMENDED_CONF = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -52,8 +55,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc = None          # a remote (Spark Connect) session: only the setting counts
     root = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() if sc else None)
     if root:
-        if root.startswith("file:"):
-            root = root[len("file:"):]
         if sc is not None and sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
         return root

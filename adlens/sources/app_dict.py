@@ -50,7 +50,7 @@ def read_dictionary_lines(spark: SparkSession, path: str, fmt: str = "parquet")
     if fmt == "parquet":
         return spark.read.parquet(path).select("line_no", "line")
     if fmt == "text":
-        data = spark.read.text(path)
+        data = spark.read.option("recursiveFileLookup", "true").text(path)
         order = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
                          F.monotonically_increasing_id())
         return data.select(order.alias("line_no"), F.col("value").alias("line"))

@@ -13,24 +13,29 @@ it is one district.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WRAPPER = "renderReverse&&renderReverse("
 _UNWRAP = r"(?s)^renderReverse&&renderReverse\((.*)\)"
-REPLY_SCHEMA = "result struct<business: string>, pois array<struct<tag: string>>"
+def _text_at(reply: Column, path: str) -> Column:
+    """The non-empty JSON string at a path, NULL for other types."""
+    value = F.try_variant_get(reply, path, "variant")
+    text = F.try_variant_get(reply, path, "string")
+    return F.when((F.schema_of_variant(value) == "STRING") & (text != ""), text)
 
 
-def reply_district(body) -> F.Column:
+def reply_district(body: Column) -> Column:
     """District named by one reply body, or NULL."""
     wrapped = body.startswith(F.lit(WRAPPER))
     inner = F.regexp_extract(body, _UNWRAP, 1)
-    parsed = F.from_json(F.when(wrapped, inner), REPLY_SCHEMA, {"mode": "PERMISSIVE"})
-    business = parsed["result"]["business"]
-    first_poi = F.get(parsed["pois"], 0)["tag"]
-    district = (F.when(F.coalesce(business, F.lit("")) != "", business)
-                .when(F.coalesce(first_poi, F.lit("")) != "", first_poi))
-    return F.when(parsed["result"].isNotNull(), district)
+    # The parser stops after the first value. Inside brackets, whatever follows it must be JSON as well,
+    # and a second element shows.
+    reply = F.try_parse_json(F.when(wrapped, F.concat(F.lit("["), inner, F.lit("]"))))
+    result = F.schema_of_variant(F.try_variant_get(reply, "$[0].result", "variant"))
+    alone = F.try_variant_get(reply, "$[1]", "variant").isNull()
+    return F.when(alone & result.startswith("OBJECT"),
+                  F.coalesce(_text_at(reply, "$[0].result.business"), _text_at(reply, "$[0].pois[0].tag")))
 
 
 def districts_from_replies(replies: DataFrame) -> DataFrame:

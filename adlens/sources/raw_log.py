@@ -27,9 +27,12 @@ def split_line(line: Column) -> Column:
 
 
 def read_landed_text(spark: SparkSession, path: str) -> DataFrame:
-    """Landed text files as ``file_name, line``: one row per physical line."""
+    """Landed text files as ``file_name, line``: one row per physical line.
+
+    Collectors land files in folders of their own, so all folders below ``path`` are read.
+    """
     # Only '\n' ends a line; a carriage return before it stays in the last field.
-    return (spark.read.option("lineSep", "\n").text(path)
+    return (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
             .select(F.col("_metadata.file_path").alias("file_name"),
                     F.col("value").alias("line")))
 

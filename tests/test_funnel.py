@@ -86,3 +86,16 @@ def test_money_totals_do_not_depend_on_partitioning(spark, sf001):
     b = FN.region_funnel(log.repartition(13)).collect()
     key = lambda r: (r[0] is None, r[0] or "", r[1] is None, r[1] or "")
     assert sorted(a, key=key) == sorted(b, key=key)
+
+
+@pytest.mark.parametrize("prices, spend", [
+    ([float("inf"), 1.0], float("inf")), ([1e33, 1.0], 1e30), ([4e-7, 4e-7], 8e-10),
+    ([None, float("nan"), 2000.0], 2.0), ([None], 0.0)])
+def test_money_sums_take_every_price(spark, prices, spend):
+    from adlens.functions.funnel_rules import metric_aggregates
+    schema = ("requestmode int, processnode int, iseffective int, isbilling int, isbid int, adorderid int, iswin int, "
+              "adplatformproviderid int, winprice double, adpayment double")
+    won = spark.createDataFrame([(1, 1, 1, 1, 1, 1, 1, 100000, price, price) for price in prices], schema)
+    for rules in ("independent", "first_match"):
+        row = won.agg(*metric_aggregates(rules)).first()
+        assert row.spend == pytest.approx(spend) and row.cost == pytest.approx(spend)

@@ -141,3 +141,35 @@ def test_lateness_ignores_the_session_time_zone(spark, sf001):
                          duck(Q.LATE_LINES_BY_FILE_SQL, sf001))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _event_line(province="P", when="2026-05-01 10:00:00"):
+    fields = [""] * 85
+    fields[11], fields[24] = when, province
+    return ",".join(fields)
+
+
+def test_files_in_collector_folders_are_all_read(spark, scratch):
+    # Made-up lines under the folders that collectors use.
+    for collector, hour, lines in [("collector-001", "00", 2), ("collector-002", "13", 1)]:
+        folder = os.path.join(scratch, "landing", collector, "2026-05-01")
+        os.makedirs(folder)
+        with open(os.path.join(folder, f"ad-{hour}.log"), "w", encoding="utf-8") as file:
+            file.write("\n".join([_event_line()] * lines) + "\n")
+    typed = J.log_to_parquet_job(spark, os.path.join(scratch, "landing"), os.path.join(scratch, "log"), fmt="text")
+    assert typed.count() == 3
+
+
+def test_event_times_need_the_whole_format(spark):
+    from adlens.operators.log_quality import event_hour_utc, event_time
+    times = ["2026-05-01 10:59:59", "2026-05-01 10:75:00", "2026-05-01 10:59:60", "2026-02-30 10:00:00", "", None]
+    rows = spark.createDataFrame([(t,) for t in times], "t string").select(
+        event_time(F.col("t")).isNotNull(), event_hour_utc(F.col("t")).isNotNull()).collect()
+    assert [tuple(r) for r in rows] == [(True, True)] + [(False, False)] * 5
+
+
+def test_provinces_that_look_like_numbers_stay_apart(spark, scratch):
+    from adlens.plans.regions import region_counts_to_text_job
+    raw = spark.createDataFrame([("f", n, _event_line(p)) for n, p in enumerate(["01", "1", "1.0", "1"])],
+                                "file_name string, line_no bigint, line string")
+    assert region_counts_to_text_job(spark, raw, os.path.join(scratch, "text")).provinces == 3
