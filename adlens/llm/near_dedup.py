@@ -239,18 +239,19 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     signatures = stored(rows.mapInArrow(_signed, "id bigint, content binary, keys array<bigint>, sketch array<tinyint>"), "signatures")
 
     # Copies of the same words have one representative, which alone is compared with other texts.
-    worded = signatures.where(F.col("content").isNotNull())
-    copies = stored(worded.groupBy("content").agg(F.min("id").alias("copy_of")), "copies")
-    members = (signatures.select("id", "content").join(copies, "content", "left")
+    first = F.min(F.struct("id", "keys", "sketch")).alias("first")
+    single = stored(signatures.where(F.col("content").isNotNull()).groupBy("content").agg(first)
+                    .select("content", "first.*"), "representatives")
+    members = (signatures.select("id", "content")
+               .join(single.select("content", F.col("id").alias("copy_of")), "content", "left")
                .select("id", F.coalesce("copy_of", "id").alias("copy_of")))
-    single = worded.join(copies.select(F.col("copy_of").alias("id")), "id", "left_semi")
 
     keyed = single.select("id", F.explode("keys").alias("band"))
     met = stored(keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
-    placed = stored(keyed.join(met, "band"), "bucket-members")
+    placed = stored(keyed.join(broadcast_if_small(met), "band"), "bucket-members")
     # How many others a document meets over all bands.
     central = stored(placed.groupBy("id").agg(F.sum("n").alias("central")), "meeting")
-    shared = stored(placed.select("band", "id").join(central, "id"), "central-members")
+    shared = stored(placed.select("band", "id").join(broadcast_if_small(central), "id"), "central-members")
     meeting = broadcast_if_small(central.select("id"))
     sketches = stored(single.select("id", "sketch").join(meeting, "id", "left_semi"), "sketches")
     sets = stored(rows.join(meeting, "id", "left_semi")
