@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ NUMERIC_BID_FEATURES = ["bidprice", "bidfloor", "adspacetype", "adplatformprovid
 CATEGORICAL_BID_FEATURES = ["networkmannername", "provincename"]
 
 
+HASHED_TAGS = 2 ** 14
+
+
 def _num(name: str) -> Column:
     c = F.col(name).cast("double")
     return F.coalesce(F.nanvl(c, F.lit(0.0)), F.lit(0.0))
@@ -71,30 +74,22 @@ def win_rate_model(log: DataFrame, score_day: str = "2026-05-07", seed: int = 42
     return score_bids(fit_win_model(train, seed), scored)
 
 
-def tag_vocabulary(profiles: DataFrame, size: int) -> list[str]:
-    """The ``size`` tags carried by the most users (a short, bounded list)."""
-    top = (profiles.groupBy("tag").agg(F.count(F.lit(1)).alias("users"))
-           .orderBy(F.col("users").desc(), F.col("tag")).limit(size))
-    return [r.tag for r in top.collect()]
-
-
-def interest_features(profiles: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Per user, the share of each vocabulary tag in the user's tag weights."""
-    wide = (profiles.where(F.col("tag").isin(vocabulary))
-            .groupBy("user_id").pivot("tag", vocabulary).agg(F.sum("weight"))
-            .na.fill(0))
-    totals = profiles.groupBy("user_id").agg(F.sum("weight").alias("_total"))
-    joined = totals.join(wide, "user_id", "left").na.fill(0)
-    shares = [(F.col(f"`{t}`") / F.col("_total")).alias(f"s{i}") for i, t in enumerate(vocabulary)]
-    return joined.select("user_id", *shares)
-
-
-def interest_clusters(profiles: DataFrame, k: int = 8, vocabulary_size: int = 64,
-                      seed: int = 42) -> DataFrame:
-    """``user_id, segment``: k-means over each user's tag shares."""
-    vocabulary = tag_vocabulary(profiles, vocabulary_size)
-    feats = interest_features(profiles, vocabulary)
-    assembled = VectorAssembler(inputCols=[f"s{i}" for i in range(len(vocabulary))],
-                                outputCol="features").transform(feats)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(assembled)
-    return model.transform(assembled).select("user_id", F.col("segment").cast("int"), "features")
+def interest_features(profiles: DataFrame) -> DataFrame:
+    """``user_id, features``: every tag of a user, hashed into one sparse vector of length one.
+
+    A tag counts by the magnitude of its weight (1, 2-3, 4-7, ... events), so that no
+    single one drowns the rest. No list of tags is gathered anywhere.
+    """
+    times = F.floor(F.log2("weight")).cast("int") + 1
+    tags = (profiles.where(F.col("weight") > 0)
+            .select("user_id", F.array_repeat("tag", times).alias("repeated"))
+            .groupBy("user_id").agg(F.flatten(F.collect_list("repeated")).alias("tags")))
+    hashed = HashingTF(inputCol="tags", outputCol="counts", numFeatures=HASHED_TAGS).transform(tags)
+    return Normalizer(inputCol="counts", outputCol="features").transform(hashed).select("user_id", "features")
+
+
+def interest_clusters(profiles: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
+    """``user_id, segment, features``: k-means over each user's hashed tags."""
+    features = interest_features(profiles)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(features)
+    return model.transform(features).select("user_id", F.col("segment").cast("int"), "features")

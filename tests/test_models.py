@@ -26,8 +26,18 @@ def test_win_model_uses_no_outcome_columns():
 def test_clusters_cover_every_user_once(spark, sf001):
     log = P.load_log(spark, sf001)
     profiles = P.user_tag_profiles(spark, sf001)
-    clusters = M.interest_clusters(profiles, k=4, vocabulary_size=32)
+    clusters = M.interest_clusters(profiles, k=4)
     users = profiles.select("user_id").distinct().count()
     assert clusters.count() == users == clusters.select("user_id").distinct().count()
     silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="segment").evaluate(clusters)
     assert silhouette > 0
+
+
+def test_rare_keywords_tell_users_apart(spark):
+    # Made-up profiles: all users share 70 common tags, and each half has a rare keyword of its own.
+    common = [(f"u{n}", f"common{t}", 9) for n in range(40) for t in range(70)]
+    rare = [(f"u{n}", "Kastronomy" if n % 2 else "Kgardening", 1) for n in range(40)]
+    profiles = spark.createDataFrame(common + rare, "user_id string, tag string, weight bigint")
+    found = {r.user_id: r.segment for r in M.interest_clusters(profiles, k=2).collect()}
+    odd, even = ({found[f"u{n}"] for n in range(start, 40, 2)} for start in (1, 0))
+    assert len(odd) == len(even) == 1 and odd != even
