@@ -13,6 +13,7 @@ import os
 import sys
 
 from adlens.session import build_session
+from adlens.sinks.tables import write_new_parquet
 
 
 def _jdbc_target(args):
@@ -37,12 +38,12 @@ def run_stream(spark, args) -> None:
         query = S.start_ingest(spark, args.landing, args.output, cp, once)
     elif args.kind == "dedup":
         stage = os.path.join(cp, "stage")
+        first = S.start_batch_first_seen(spark, args.landing, stage, os.path.join(cp, "first"), once)
         if once:
-            S.run_to_end(S.start_batch_first_seen(spark, args.landing, stage,
-                                                  os.path.join(cp, "first"), once))
-        else:
-            S.start_batch_first_seen(spark, args.landing, stage, os.path.join(cp, "first"), once)
+            S.run_to_end(first)
         query = S.start_emit_new_lines(spark, stage, args.output, os.path.join(cp, "emit"), once)
+        if not once:
+            spark.streams.awaitAnyTermination()      # raises the error of whichever query failed
     elif args.kind == "hourly":
         query = S.start_hourly_region_counts(spark, args.landing, args.output, cp, once)
     elif args.kind == "funnel":
@@ -100,9 +101,17 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("store")
     s.add_argument("--format", default="text", choices=["text", "parquet"])
 
+    for name, names in [("app-requests", "dictionary"), ("app-requests-from-store", "store")]:
+        s = sub.add_parser(name, help=f"requests per app name of a landed log, named by a {names}")
+        for a in ("input", names, "output"):
+            s.add_argument(a)
+        s.add_argument("--format", default="text", choices=["text", "parquet"])
+
     s = sub.add_parser("user-profiles-text", help="tag profiles, one text line per user")
     for a in ("log", "dictionary", "stopwords", "replies", "output"):
         s.add_argument(a)
+    s.add_argument("--side-format", default="parquet", choices=["text", "parquet"],
+                   help="format of the dictionary and the stop words")
 
     s = sub.add_parser("stream", help="run a streaming job over a landing folder")
     s.add_argument("kind", choices=["ingest", "dedup", "unresolved", "hourly", "funnel",
@@ -147,7 +156,13 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "user-profiles-text":
         from adlens.plans.profiles import user_profiles_to_text_job
         user_profiles_to_text_job(spark, args.log, args.dictionary, args.stopwords,
-                                  args.replies, args.output)
+                                  args.replies, args.output, args.side_format)
+    elif args.job == "app-requests":
+        from adlens.plans.apps import app_requests_job
+        write_new_parquet(app_requests_job(spark, args.input, args.dictionary, args.format), args.output)
+    elif args.job == "app-requests-from-store":
+        from adlens.plans.apps import app_requests_from_store_job
+        write_new_parquet(app_requests_from_store_job(spark, args.input, args.store, args.format), args.output)
     elif args.job == "stream":
         run_stream(spark, args)
     elif args.job == "report":

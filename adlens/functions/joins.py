@@ -27,7 +27,6 @@ def broadcast_if_small(dim: DataFrame, max_rows: int | None = None) -> DataFrame
 
 # Salts for the shuffle keys of rows whose leading join key is empty or NULL.
 BLANK_SPREAD = 1024
-_EMPTY_TAG, _NULL_TAG = "\u0001", "\u0002"
 
 
 def left_join_dimension(left: DataFrame, dim: DataFrame, on: list[tuple[str, str]],
@@ -39,9 +38,9 @@ def left_join_dimension(left: DataFrame, dim: DataFrame, on: list[tuple[str, str
     the rows whose first key is '' or NULL (typically a large share of events
     on one key) are salted: '' takes one of ``spread`` keys and the dimension
     rows whose first key is '' are copied to every salt, so matches stay
-    exact; NULL, which never matches, takes keys nothing has. The salt is a
-    hash of ``salt_from`` (all left columns by default), so reruns agree.
-    Keys never start with the control characters used for the salted keys.
+    exact; NULL never matches and is spread the same way. The salt is a join
+    column beside the keys, a hash of ``salt_from`` (all left columns by
+    default), so reruns agree.
     """
     small = broadcast_if_small(dim)
     if small is not dim:
@@ -52,18 +51,12 @@ def left_join_dimension(left: DataFrame, dim: DataFrame, on: list[tuple[str, str
         return left.join(small, cond, "left")
 
     (first_left, first_dim), rest = on[0], on[1:]
-    salt = (F.abs(F.xxhash64(*(salt_from or left.columns))) % spread).cast("string")
-    key = (F.when(F.col(first_left).isNull(), F.concat(F.lit(_NULL_TAG), salt))
-           .when(F.col(first_left) == "", F.concat(F.lit(_EMPTY_TAG), salt))
-           .otherwise(F.col(first_left)))
-    keyed = left.withColumn("_salted_key", key)
-    others = [c for c in dim.columns if c != first_dim]
-    copies = (dim.where(F.col(first_dim) == "")
-              .select(F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_salt"), *others)
-              .select(F.concat(F.lit(_EMPTY_TAG), F.col("_salt").cast("string")).alias(first_dim),
-                      *others))
-    salted = dim.where(F.col(first_dim) != "").unionByName(copies)
-    cond = keyed["_salted_key"] == salted[first_dim]
+    blank = F.col(first_left).isNull() | (F.col(first_left) == "")
+    salt = F.pmod(F.xxhash64(*(salt_from or left.columns)), F.lit(spread))
+    keyed = left.withColumn("_salt", F.when(blank, salt).otherwise(F.lit(0)))
+    salts = F.when(F.col(first_dim) == "", F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
+    salted = dim.withColumn("_dim_salt", F.explode(salts))
+    cond = (keyed[first_left] == salted[first_dim]) & (keyed["_salt"] == salted["_dim_salt"])
     for lk, dk in rest:
         cond = cond & (keyed[lk] == salted[dk])
-    return keyed.join(salted, cond, "left").drop("_salted_key")
+    return keyed.join(salted, cond, "left").drop("_salt", "_dim_salt")

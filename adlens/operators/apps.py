@@ -33,7 +33,9 @@ def resolve_app_name(log: DataFrame, dictionary: DataFrame, default: str | None
     dim = dictionary.select(
         F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_name"),
         F.lit(True).alias("_dict_hit"))
-    joined = left_join_dimension(log, dim, [("appid", "_dict_appid")])
+    # A few columns are enough to spread events without an app id, and keep the scan pruned.
+    spread = [c for c in ("sessionid", "appname") if c in log.columns]
+    joined = left_join_dimension(log, dim, [("appid", "_dict_appid")], salt_from=spread)
     resolved = (F.when(~is_blank(F.col("appname")), F.col("appname"))
                 .when(F.col("_dict_hit"), F.col("_dict_name"))
                 .otherwise(F.lit(default).cast("string")))

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions import funnel_rules as R
+from adlens.operators.geo import attach_district
+from adlens.sources.geo import GEO_DISTRICTS_SQL
 
 REGION_KEYS = ["provincename", "cityname"]
 
@@ -220,3 +222,16 @@ GROUP BY landed_day, event_day
 
 
 LATE_EVENT_FUNNEL_SHIFT_SQL = _late_shift_sql()
+
+
+def district_funnel(log: DataFrame, districts: DataFrame, rules: str = "independent") -> DataFrame:
+    """Funnel per business district of the events' coordinates; unknown places are one NULL group."""
+    placed = attach_district(log, districts, "_district")
+    return funnel(placed, [F.col("_district").alias("district")], rules)
+
+
+DISTRICT_FUNNEL_SQL = f"""
+SELECT g.district,{INDEPENDENT_METRICS_SQL}
+FROM (SELECT * EXCLUDE (district) FROM ad_log) l LEFT JOIN ({GEO_DISTRICTS_SQL}) g ON l.lat = g.lat AND l.long = g.long
+GROUP BY g.district
+"""

@@ -28,6 +28,8 @@ from adlens.functions.joins import broadcast_if_small, left_join_dimension
 from adlens.operators.geo import attach_district
 
 ROW_ID = "_row_id"
+# Stop lists up to this length are written into the plan instead of joined.
+INLINE_STOP_WORDS = 1000
 
 
 @dataclass
@@ -156,19 +158,34 @@ def user_tag_profiles(log: DataFrame, src: TagSources) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("weight")))
 
 
-def tag_events(log: DataFrame, src: TagSources) -> DataFrame:
-    """Per identified event: ``sessionid, user_id, tags`` (distinct, sorted).
+def without_stop_words(rows: DataFrame, pieces: str, stopwords: DataFrame) -> DataFrame:
+    """``rows`` with the stop words taken out of the array column ``pieces``, order kept.
 
-    Events have no unique key (rows repeat), so each gets a row id at the
-    scan; the tag rows are regrouped by that id, whose groups are one event
-    each, in the same pass.
+    A short list is part of the filter itself, so nothing is shuffled. A longer
+    one is joined: rows that have pieces are then exploded and regrouped by a row
+    id, since rows may repeat and have no key, and rows without any stay as they are.
     """
-    events = tagged_events(log.withColumn(ROW_ID, F.monotonically_increasing_id()), src,
-                           keep=[ROW_ID, "sessionid"])
-    rows = all_tag_rows(events, src.stopwords, [ROW_ID, "sessionid", "user_id"])
-    return rows.groupBy(ROW_ID).agg(
-        F.first("sessionid").alias("sessionid"), F.first("user_id").alias("user_id"),
-        F.array_sort(F.collect_set("tag")).alias("tags")).drop(ROW_ID)
+    words = [r.word for r in stop_list(stopwords).limit(INLINE_STOP_WORDS + 1).collect()]
+    if len(words) <= INLINE_STOP_WORDS:
+        known = [word for word in words if word is not None]
+        return rows.withColumn(pieces, F.filter(pieces, lambda p: ~p.isin(known))) if known else rows
+    others = [c for c in rows.columns if c != pieces]
+    exploded = (rows.where(F.size(pieces) > 0)
+                .select(F.monotonically_increasing_id().alias(ROW_ID), F.struct(*others).alias("_row"), pieces)
+                .select(ROW_ID, "_row", F.posexplode(pieces).alias("_pos", "_piece")))
+    stop = broadcast_if_small(stop_list(stopwords).select(F.col("word").alias("_piece"), F.lit(True).alias("_stop")))
+    kept = F.array_sort(F.collect_list(F.when(F.col("_stop").isNull(), F.struct("_pos", "_piece"))))
+    regrouped = (exploded.join(stop, "_piece", "left").groupBy(ROW_ID)
+                 .agg(F.first("_row").alias("_row"), kept.alias("_kept"))
+                 .select("_row.*", F.transform("_kept", lambda x: x["_piece"]).alias(pieces)))
+    return rows.where(F.size(pieces) <= 0).select(*others, pieces).unionByName(regrouped).select(rows.columns)
+
+
+def tag_events(log: DataFrame, src: TagSources) -> DataFrame:
+    """Per identified event: ``sessionid, user_id, tags`` (distinct, sorted)."""
+    events = without_stop_words(tagged_events(log, src, keep=["sessionid"]), "kw_pieces", src.stopwords)
+    tags = F.array_distinct(F.concat("base_tags", F.transform("kw_pieces", TG.keyword_tag)))
+    return events.select("sessionid", "user_id", F.array_sort(tags).alias("tags"))
 
 
 def nested_profiles(log: DataFrame, src: TagSources) -> DataFrame:
@@ -187,13 +204,16 @@ def nested_profiles(log: DataFrame, src: TagSources) -> DataFrame:
 
 
 def profile_lines(profiles: DataFrame) -> DataFrame:
-    """``(user,List((tag,n), (tag,n)))`` text per user, tags in code-point order."""
+    """``(user,List((tag,n), (tag,n)))`` text per user, tags in code-point order.
+
+    Line breaks in a user id or tag become spaces, so that a user takes one line.
+    """
     item = F.struct("tag", "weight")
     grouped = profiles.groupBy("user_id").agg(F.array_sort(F.collect_list(item)).alias("items"))
     texts = F.transform(F.col("items"), lambda x: F.format_string("(%s,%d)", x["tag"], x["weight"]))
     line = F.concat(F.lit("("), F.col("user_id"), F.lit(",List("),
                     F.array_join(texts, ", "), F.lit("))"))
-    return grouped.select("user_id", line.alias("line"))
+    return grouped.select("user_id", F.translate(line, "\r\n", "  ").alias("line"))
 
 
 # Per-rule tag outputs, one row per log row.
@@ -241,41 +261,16 @@ def tag_business_district(log: DataFrame, districts: DataFrame) -> DataFrame:
     return _per_row(joined, TG.district_tags(F.col("_district")))
 
 
-def _flag_stopwords(rows: DataFrame, column: str, stopwords: DataFrame) -> DataFrame:
-    """Add ``_is_stop``: whether ``column`` equals a stop word (a left join, one pass)."""
-    stop = broadcast_if_small(stop_list(stopwords).select(
-        F.col("word").alias("_stop_word"), F.lit(True).alias("_is_stop")))
-    joined = rows.join(stop, rows[column] == stop["_stop_word"], "left")
-    return joined.withColumn("_is_stop", F.coalesce("_is_stop", F.lit(False))).drop("_stop_word")
-
-
 def tag_keywords(log: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Per log row: ``K<piece>`` for long pieces that are not stop words.
-
-    Each row explodes its pieces once (keeping rows without any), stop words
-    are flagged by a join, and the row's tags are regrouped by a row id.
-    """
-    rows = (log.select(F.monotonically_increasing_id().alias(ROW_ID), "sessionid",
-                       TG.long_keyword_pieces().alias("pieces"))
-            .select(ROW_ID, "sessionid", F.explode_outer("pieces").alias("piece")))
-    flagged = _flag_stopwords(rows, "piece", stopwords)
-    tag = F.when(F.col("piece").isNotNull() & ~F.col("_is_stop"), TG.keyword_tag(F.col("piece")))
-    return flagged.groupBy(ROW_ID).agg(
-        F.first("sessionid").alias("sessionid"),
-        F.array_sort(F.collect_set(tag)).alias("tags")).drop(ROW_ID)
+    """Per log row: ``K<piece>`` for long pieces that are not stop words."""
+    rows = log.select("sessionid", TG.long_keyword_pieces().alias("pieces"))
+    return _per_row(without_stop_words(rows, "pieces", stopwords), F.transform("pieces", TG.keyword_tag))
 
 
 def remove_stopwords(log: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Per log row: its non-empty keyword pieces minus stop words, in order."""
-    rows = (log.select(F.monotonically_increasing_id().alias(ROW_ID), "sessionid",
-                       TG.keyword_pieces().alias("pieces"))
-            .select(ROW_ID, "sessionid", F.posexplode_outer("pieces").alias("pos", "word")))
-    flagged = _flag_stopwords(rows, "word", stopwords)
-    keep = F.col("word").isNotNull() & (F.col("word") != "") & ~F.col("_is_stop")
-    words = F.array_sort(F.collect_list(F.when(keep, F.struct("pos", "word"))))
-    return (flagged.groupBy(ROW_ID)
-            .agg(F.first("sessionid").alias("sessionid"), words.alias("w"))
-            .select("sessionid", F.transform("w", lambda x: x["word"]).alias("words")))
+    pieces = F.filter(TG.keyword_pieces(), lambda p: p != "")
+    return without_stop_words(log.select("sessionid", pieces.alias("words")), "words", stopwords)
 
 
 # Reference SQL (DuckDB) over views ad_log, app_dict, stopwords and geo_replies.

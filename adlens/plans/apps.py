@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators import apps as AP
+from adlens.plans.ingest import read_raw_lines
 from adlens.session import fresh_path
 from adlens.sinks.store import AppStore
 from adlens.sources.app_dict import ParsedDictionary, parse_dictionary, read_dictionary_lines
@@ -56,9 +57,8 @@ def apply_update_batches(spark: SparkSession, store_root: str, updates: DataFram
     return store.current()
 
 
-def updated_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A fresh store loaded from the dictionary and every update batch."""
-    root = fresh_path(spark, "app_store")
+def fill_app_store(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Load a store from the dictionary and every update batch."""
     app_dict_to_store_job(spark, table_path(tables_dir, "app_dict"), root)
     return apply_update_batches(spark, root, read_table(spark, tables_dir, "app_dict_updates"))
 
@@ -81,7 +81,7 @@ def app_dict_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_app_dict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return updated_store(spark, tables_dir)
+    return fill_app_store(spark, tables_dir, fresh_path(spark, "app_store"))
 
 
 def filter_has_app(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,19 +95,35 @@ def fill_app_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_app_name_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    named = AP.resolve_app_name(_log(spark, tables_dir), updated_store(spark, tables_dir),
+    named = AP.resolve_app_name(_log(spark, tables_dir), fill_app_store(spark, tables_dir, fresh_path(spark, "app_store")),
                                 default=None)
     return named.select("sessionid", "appid", "app_name")
 
 
+def app_requests_job(spark: SparkSession, log_path: str, dict_path: str, fmt: str = "text") -> DataFrame:
+    """Request counts per app name from a landed log and a dictionary file."""
+    events = AP.raw_app_requests_input(read_raw_lines(spark, log_path, fmt))
+    return AP.requests_by_app_name(events, load_app_dict_job(spark, dict_path, fmt).entries)
+
+
+def app_requests_from_store_job(spark: SparkSession, log_path: str, store_root: str,
+                                fmt: str = "text") -> DataFrame:
+    """Request counts per app name from a landed log and an app store that is already there."""
+    names = AppStore(spark, store_root).current()
+    if names is None:
+        raise ValueError(f"there is no app store at {store_root}")
+    return AP.requests_by_app_name(AP.raw_app_requests_input(read_raw_lines(spark, log_path, fmt)), names,
+                                   default=None)
+
+
 def app_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = AP.raw_app_requests_input(read_table(spark, tables_dir, "raw_log"))
-    return AP.requests_by_app_name(events, _dict(spark, tables_dir))
+    return app_requests_job(spark, table_path(tables_dir, "raw_log"), table_path(tables_dir, "app_dict"), "parquet")
 
 
 def app_requests_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = AP.raw_app_requests_input(read_table(spark, tables_dir, "raw_log"))
-    return AP.requests_by_app_name(events, updated_store(spark, tables_dir), default=None)
+    root = fresh_path(spark, "app_store")
+    fill_app_store(spark, tables_dir, root)
+    return app_requests_from_store_job(spark, table_path(tables_dir, "raw_log"), root, "parquet")
 
 
 def app_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import funnel as FN
+from adlens.sources.geo import districts_from_replies
 from adlens.sources.log_view import read_log
-from adlens.sources.tables import table_path
+from adlens.sources.tables import read_table, table_path
 
 
 def load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,3 +66,8 @@ def late_event_funnel_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     from adlens.sources.tables import read_table
     typed = ingest_typed(read_table(spark, tables_dir, "raw_log"), keep=("file_name",))
     return FN.late_event_funnel_shift(typed)
+
+
+def district_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    districts = districts_from_replies(read_table(spark, tables_dir, "geo_replies"))
+    return FN.district_funnel(load_log(spark, tables_dir), districts)

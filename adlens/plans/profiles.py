@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from adlens.functions import identity as ID
 from adlens.operators import geo as GO
 from adlens.operators import profiles as PR
-from adlens.session import fresh_path
+from adlens.session import checkpoint_root, fresh_path
 from adlens.sinks import files
 from adlens.sinks.store import VersionedStore
 from adlens.sources.app_dict import parse_dictionary, read_dictionary_lines
 from adlens.sources.geo import districts_from_replies
 from adlens.sources.log_view import read_log
+from adlens.sources.stopwords import read_stopwords
 from adlens.sources.tables import read_table, table_path
 
 
@@ -138,19 +139,21 @@ def user_profiles_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_profiles_to_text_job(spark: SparkSession, log_path: str, dict_path: str,
-                              stopwords_path: str, replies_path: str, out_path: str) -> DataFrame:
-    """The profile job end to end: one text line per user under ``out_path``."""
+                              stopwords_path: str, replies_path: str, out_path: str,
+                              side_format: str = "parquet") -> DataFrame:
+    """The profile job end to end: one text line per user under ``out_path``.
+
+    ``side_format`` says whether the dictionary and the stop words are tables or plain text files.
+    """
     src = PR.TagSources(
-        dictionary=parse_dictionary(read_dictionary_lines(spark, dict_path)).entries,
-        stopwords=spark.read.parquet(stopwords_path),
+        dictionary=parse_dictionary(read_dictionary_lines(spark, dict_path, side_format)).entries,
+        stopwords=read_stopwords(spark, stopwords_path, side_format),
         districts=districts_from_replies(spark.read.parquet(replies_path)),
     )
-    lines = PR.profile_lines(PR.user_tag_profiles(read_log(spark, log_path), src))
+    checkpoint_root(spark)
+    lines = PR.profile_lines(PR.user_tag_profiles(read_log(spark, log_path), PR.materialized(src))).checkpoint()
     files.write_text_lines(lines, out_path, "line")
-    # Read back what was written; a line starts with "(<user_id>,List(".
-    written = spark.read.option("lineSep", "\n").text(out_path)
-    user = F.regexp_extract("value", r"^\((.*?),List\(", 1)
-    return written.select(user.alias("user_id"), F.col("value").alias("line"))
+    return lines
 
 
 def user_profiles_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:

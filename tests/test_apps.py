@@ -157,3 +157,20 @@ def test_text_dictionary_last_line_wins_across_files_and_splits(spark, scratch):
     assert d["x"] == "second" and d["y"] == "only" and d["z"] == "late"
     assert len(d) == 3003
     assert [r.line for r in parsed.skipped.collect()] == ["broken"]
+
+
+def test_request_report_on_given_paths(spark, scratch):
+    # Made-up log, dictionary and store, each at a path of its own.
+    line = [""] * 85
+    line[8], line[13], line[35] = "1", "a1", "1"
+    for name, text in [("log/c1/2026-05-01/ad-00.log", ",".join(line)), ("dict/apps.txt", "a1:News")]:
+        os.makedirs(os.path.dirname(os.path.join(scratch, name)))
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as file:
+            file.write(text + "\n")
+    log, store = os.path.join(scratch, "log"), os.path.join(scratch, "store")
+    rows = J.app_requests_job(spark, log, os.path.join(scratch, "dict")).collect()
+    assert [tuple(r) for r in rows] == [("News", 1, 0, 0)]
+    with pytest.raises(ValueError):
+        J.app_requests_from_store_job(spark, log, store)
+    AppStore(spark, store).load(AD.parse_dictionary(_lines(spark, ["a1:Stored"])).entries)
+    assert J.app_requests_from_store_job(spark, log, store).first().appname == "Stored"

@@ -59,3 +59,30 @@ def test_day_filter_reaches_the_scan(spark, sf001):
     day = log.where(F.col("requestdate").startswith("2026-05-02"))
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(requestdate,2026-05-02)" in plan
+
+
+def test_keyword_tags_need_no_shuffle(spark, sf001):
+    for job in (profiles.tag_keywords, profiles.remove_stopwords):
+        assert "Exchange" not in _plan(job(spark, sf001))
+
+
+def test_a_hub_is_split_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from adlens.operators.identity_graph import _large_star
+    from adlens.session import checkpoint_root
+    checkpoint_root(spark)
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        # Made-up graph: node 0 is linked to everything, the others in pairs.
+        hub = spark.range(1, 200_000).select(F.col("id").alias("u"), F.lit(0).cast("long").alias("v"))
+        plan = _plan(_large_star(hub).agg(F.count("*")))
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert "skew=true" in plan

@@ -247,3 +247,32 @@ def test_only_text_in_valid_replies_names_a_district(spark, reply, district):
     from adlens.sources.geo import reply_district
     body = spark.createDataFrame([(f"renderReverse&&renderReverse({reply})",)], "body string")
     assert body.select(reply_district(F.col("body"))).first()[0] == district
+
+
+def test_long_stop_lists_give_the_same_tags(spark, sf001, monkeypatch):
+    from tests.helpers import normalize
+    log, src = J.load_log(spark, sf001), J.load_tag_sources(spark, sf001)
+    jobs = [lambda: PR.tag_events(log, src), lambda: PR.tag_keywords(log, src.stopwords),
+            lambda: PR.remove_stopwords(log, src.stopwords)]
+    inline = [normalize(job().collect()) for job in jobs]
+    monkeypatch.setattr(PR, "INLINE_STOP_WORDS", 1)
+    assert [normalize(job().collect()) for job in jobs] == inline
+
+
+def test_profiles_from_text_side_files(spark, sf001, scratch):
+    # A line break within a district must not split a user's line.
+    log = spark.createDataFrame([_event(sessionid="s", imei="x", appid="a1", lat="1", long="2",
+                                        keywords="abcdefgh|stopword1")], AD_LOG_SCHEMA)
+    log.write.parquet(os.path.join(scratch, "log"))
+    body = 'renderReverse&&renderReverse({"result":{"business":"North\\nGate"}})'
+    spark.createDataFrame([(1, "1", "2", body)], "reply_id bigint, lat string, long string, body string") \
+         .withColumn("fetched_at", F.current_timestamp()).write.parquet(os.path.join(scratch, "replies"))
+    for name, text in [("dict.txt", "a1:News"), ("stop.txt", "stopword1")]:
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as file:
+            file.write(text + "\n")
+    paths = [os.path.join(scratch, n) for n in ("log", "dict.txt", "stop.txt", "replies", "out")]
+    rows = J.user_profiles_to_text_job(spark, *paths, side_format="text").collect()
+    written = spark.read.text(paths[-1]).collect()
+    assert [r.value for r in written] == [r.line for r in rows] and len(rows) == 1
+    assert all(part in rows[0].line for part in ("(APPNews,1)", "(SQNorth Gate,1)", "(Kabcdefgh,1)"))
+    assert "stopword1" not in rows[0].line and rows[0].user_id == "IM:X"
