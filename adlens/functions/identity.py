@@ -51,6 +51,10 @@ def primary_user_id(priority: list[tuple[str, str]] = ID_PRIORITY) -> Column:
 
 
 # Reference SQL (DuckDB) over a view named ad_log.
+PRIMARY_USER_ID_EXPRESSION = "coalesce(" + ", ".join(
+    f"CASE WHEN {c} <> '' THEN '{p}' || upper({c}) END" for c, p in ID_PRIORITY) + ")"
+
+
 def _identity_sql() -> dict[str, str]:
     present = [f"CASE WHEN {c} <> '' THEN '{p}' || upper({c}) END" for c, p in ID_PRIORITY]
     return {

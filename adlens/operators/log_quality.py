@@ -66,6 +66,12 @@ def event_time(text):
         *[_part(text, _EVENT_PARTS, i) for i in range(1, 7)]))
 
 
+def event_instant(text):
+    """``yyyy-MM-dd HH:mm:ss`` text, UTC, as an instant (``timestamp``); NULL when malformed."""
+    return F.when(text.rlike(_EVENT_PARTS), F.try_make_timestamp(
+        *[_part(text, _EVENT_PARTS, i) for i in range(1, 7)], F.lit("UTC")))
+
+
 def event_hour_utc(text):
     """The UTC hour an event time falls in, as an instant (``timestamp``); NULL when malformed."""
     hour = [_part(text, _EVENT_PARTS, i) for i in range(1, 5)]
