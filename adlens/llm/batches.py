@@ -6,28 +6,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# Characters handled by numpy at a time. Bounds a task's memory: the working
-# arrays take a few dozen bytes for each character.
-CHARS_AT_ONCE = 300_000
+# Bytes of text and rows taken out of a batch at a time. They bound what a task holds
+# beside the batch: its texts and the working arrays, a few dozen bytes for each of theirs.
+BYTES_AT_ONCE = 300_000
 ROWS_AT_ONCE = 300
 
 
-def text_slices(texts: list[str], most: int = CHARS_AT_ONCE) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ROWS_AT_ONCE rows and about ``most`` characters; a longer text stands alone."""
+def text_slices(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """The texts of a string column in slices, each with the row it starts at; null is the empty text.
+
+    A text longer than BYTES_AT_ONCE stands alone.
+    """
+    sizes = pc.binary_length(column).fill_null(0).to_pylist()
     start = held = 0
-    for row, text in enumerate(texts):
-        if row > start and (held + len(text) > most or row - start == ROWS_AT_ONCE):
-            yield start, row
+    for row, size in enumerate([*sizes, 0]):
+        if row == len(sizes) or row > start and (held + size > BYTES_AT_ONCE or row - start == ROWS_AT_ONCE):
+            if row > start:
+                yield start, [text or "" for text in column.slice(start, row - start).to_pylist()]
             start, held = row, 0
-        held += len(text)
-    if start < len(texts):
-        yield start, len(texts)
-
-
-def column_texts(column: pa.Array) -> list[str]:
-    """Whole texts of a string column, null as the empty text."""
-    return [text or "" for text in column.to_pylist()]
+        held += size
 
 
 def list_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -31,10 +31,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm.batches import column_texts, text_slices
+from adlens.llm.batches import text_slices
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_PIECES = 300_000
+CACHED_PIECES = 100_000
 SCAN_BLOCK = 64
 
 # Unicode's White_Space property.
@@ -233,7 +233,7 @@ class Vocabulary(dict):
         return self.bytes[source], ends
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def vocabulary(rank_file: bytes) -> Vocabulary:
     return Vocabulary(rank_file)
 
@@ -246,9 +246,8 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
 def _encoded(batches: Iterator[pa.RecordBatch], rank_file: bytes, columns: list[str]) -> Iterator[pa.RecordBatch]:
     words = vocabulary(rank_file)
     for batch in batches:
-        texts = column_texts(batch.column("text"))
-        for start, stop in text_slices(texts):
-            ids, counts = words.encode(texts[start:stop])
+        for start, texts in text_slices(batch.column("text")):
+            ids, counts = words.encode(texts)
             offsets, sizes = words.offsets(ids, counts)
             made = {"ids": _lists(ids, counts)}
             if "offsets" in columns:
@@ -259,7 +258,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], rank_file: bytes, columns: list[
                     pa.binary(), len(ends), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)),
                                              pa.py_buffer(np.ascontiguousarray(data))])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key").slice(start, stop - start), *(made[c] for c in columns)], ["key", *columns])
+                [batch.column("key").slice(start, len(texts)), *(made[c] for c in columns)], ["key", *columns])
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], rank_file: bytes) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlens.llm.batches import column_texts, text_slices
+from adlens.llm.batches import text_slices
 
 # The labelled sample that the automata are built from, per language: so many
 # rows, chosen by a hash of their id, and so many characters of each.
@@ -136,7 +136,7 @@ class CrossParser:
         return [self.languages[n] for n in best], np.clip(lead, 0, 1)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def cross_parser(samples: Samples) -> CrossParser:
     return CrossParser(samples)
 
@@ -163,13 +163,12 @@ def identified(text: Column, samples: Samples) -> Column:
     """A struct ``lang, score`` for each text; null texts and texts without a letter are `und`, 0."""
     @F.arrow_udf("lang string, score double")
     def identify(column: pa.Array) -> pa.Array:
-        texts = column_texts(column)
-        languages, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
-        lettered = [n for n, value in enumerate(texts) if any(map(str.isalpha, value))]
-        if samples:
-            for start, stop in text_slices([texts[n] for n in lettered]):
-                rows = lettered[start:stop]
-                languages[rows], scores[rows] = cross_parser(samples).identify([texts[n] for n in rows])
+        languages, scores = np.full(len(column), UNKNOWN, dtype=object), np.zeros(len(column))
+        for start, texts in text_slices(column):
+            rows = [n for n, text in enumerate(texts) if any(map(str.isalpha, text))]
+            if samples and rows:
+                places = start + np.array(rows)
+                languages[places], scores[places] = cross_parser(samples).identify([texts[n] for n in rows])
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores)], ["lang", "score"])
 
     # Marked so that a filter on the result does not make Spark parse the text twice.

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm.batches import column_texts
+from adlens.llm.batches import text_slices
 
 
 @dataclass(frozen=True)
@@ -117,8 +117,9 @@ def documents_with_words(text: Column, docs: DataFrame, words: set[bytes]) -> di
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter[bytes] = Counter()
         for batch in batches:
-            for value in column_texts(batch.column("text")):
-                held.update(words.intersection(words_of(value)))
+            for _, texts in text_slices(batch.column("text")):
+                for value in texts:
+                    held.update(words.intersection(words_of(value)))
         yield pa.RecordBatch.from_pydict({"word": pa.array([*held], pa.binary()),
                                           "n": pa.array([*held.values()], pa.int64())})
 
@@ -141,7 +142,7 @@ def license_places(docs: DataFrame, text: str = "text", phrases: tuple[Template,
     @F.arrow_udf(_FOUND)
     def scan(column: pa.Array) -> pa.Array:
         counts, places = [], []
-        for value in column_texts(column):
+        for value in (text for _, texts in text_slices(column) for text in texts):
             words = words_of(value)
             counts.append(len(words))
             places.append([dict(zip(("label", "start", "score", "phrase"), place)) for place in index.places(words)])

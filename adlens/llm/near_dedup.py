@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.joins import broadcast_if_small
-from adlens.llm.batches import column_texts, text_slices
+from adlens.llm.batches import text_slices
 from adlens.llm.tables import stored
 from adlens.operators.identity_graph import connected_components
 
@@ -46,7 +46,7 @@ DARTS = int(COORDINATES * (np.log(COORDINATES) + 5))
 PARTNERS = 4              # documents that a bucket's others are compared with in a later round
 MOST_ROUNDS = 20          # of comparisons; two or three are usual
 SLACK = 0.15              # four standard deviations of the share of places that agree
-KEPT_WORDS = 200_000
+KEPT_WORDS = 100_000
 
 _ODD = np.random.Generator(np.random.PCG64(3)).integers(0, 2 ** 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -156,15 +156,14 @@ def _words(text: str) -> list[bytes]:
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = column_texts(batch.column("text"))
-        for start, stop in text_slices(texts):
-            words = [_words(text) for text in texts[start:stop]]
+        for start, texts in text_slices(batch.column("text")):
+            words = [_words(text) for text in texts]
             content = [hashlib.blake2b(b" ".join(w), digest_size=16).digest() if w else None for w in words]
             names = dart_signatures(*shingles(words), len(words))
             keys = band_keys(names).astype(np.int64)
             flat, sketch = pa.array(keys.reshape(-1)), pa.array(names.astype(np.uint8).view(np.int8).reshape(-1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").slice(start, stop - start), pa.array(content, pa.binary()),
+                [batch.column("id").slice(start, len(texts)), pa.array(content, pa.binary()),
                  pa.FixedSizeListArray.from_arrays(flat, keys.shape[1]).cast(pa.list_(pa.int64())),
                  pa.FixedSizeListArray.from_arrays(sketch, COORDINATES).cast(pa.list_(pa.int8()))],
                 ["id", "content", "keys", "sketch"])
@@ -172,12 +171,11 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = column_texts(batch.column("text"))
-        for start, stop in text_slices(texts):
-            text, values, _ = shingles([_words(t) for t in texts[start:stop]])
-            ends = np.append(0, np.cumsum(np.bincount(text, minlength=stop - start)))
+        for start, texts in text_slices(batch.column("text")):
+            text, values, _ = shingles([_words(t) for t in texts])
+            ends = np.append(0, np.cumsum(np.bincount(text, minlength=len(texts))))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").slice(start, stop - start),
+                [batch.column("id").slice(start, len(texts)),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.astype(np.uint32).view(np.int32)))],
                 ["id", "shingles"])
 

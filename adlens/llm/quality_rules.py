@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm.batches import column_texts
+from adlens.llm.batches import text_slices
 from adlens.llm.tables import stored
 
 SYMBOLS = "#*$%&|<>"
@@ -70,8 +70,8 @@ def text_statistics(text: str) -> tuple[int, ...]:
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = np.array([text_statistics(text) for text in column_texts(batch.column("text"))],
-                        dtype=np.int64).reshape(-1, len(STATISTICS))
+        texts = (text for _, texts in text_slices(batch.column("text")) for text in texts)
+        rows = np.array([*map(text_statistics, texts)], dtype=np.int64).reshape(-1, len(STATISTICS))
         yield pa.RecordBatch.from_arrays([batch.column("key"), *map(pa.array, np.ascontiguousarray(rows.T))],
                                          ["key", *STATISTICS])
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.joins import broadcast_if_small
-from adlens.llm.batches import column_texts
+from adlens.llm.batches import text_slices
 from adlens.llm.byte_bpe import read_rank_file, vocabulary
 from adlens.llm.tables import stored
 from adlens.session import fresh_path
@@ -38,7 +38,7 @@ ORDER_KEY = 20_240_229
 ROUNDS = 4
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _tokenizer(rank_file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary(rank_file).ranks,
                              special_tokens={})
@@ -82,7 +82,7 @@ def _packed(batches: Iterator[pa.RecordBatch], rank_file: bytes) -> Iterator[pa.
                                            "packed": pa.array(records, pa.binary())})
 
     for batch in batches:
-        for text in column_texts(batch.column("text")):
+        for text in (text for _, texts in text_slices(batch.column("text")) for text in texts):
             if text:
                 held += [encode(text).astype(np.uint16), end]
                 size += len(held[-2]) + 1
