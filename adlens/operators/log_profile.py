@@ -19,8 +19,8 @@ def landing_completeness(raw: DataFrame) -> DataFrame:
     files = (raw.where(F.col("file_name").rlike(_LANDED)).groupBy("file_name")
              .agg(F.count("*").alias("lines"), F.coalesce(F.max("line_no"), F.lit(0)).alias("last"),
                   F.count_distinct(F.when(F.col("line_no") >= 1, F.col("line_no"))).alias("numbers"))
-             .select(part[0].alias("collector"), part[1].try_cast("date").alias("day"), part[2].cast("int").alias("hour"),
-                     "lines", F.greatest(F.col("last") - F.col("numbers"), F.lit(0)).alias("missing"))
+             .select(part[0].alias("collector"), part[1].try_cast("date").alias("day"),
+                     part[2].cast("int").alias("hour"), "lines", F.greatest(F.col("last") - F.col("numbers"), F.lit(0)).alias("missing"))
              .where(F.col("day").isNotNull()))
     days = files.groupBy("collector", "day").agg(
         F.count("*").alias("files"), F.collect_set("hour").alias("hours"), F.sum("lines").alias("lines"),
@@ -59,8 +59,8 @@ def column_profile(log: DataFrame) -> DataFrame:
     count = lambda test: F.coalesce(F.sum(F.when(test, F.col("n"))), F.lit(0)).cast("bigint")
     there = F.col("value").isNotNull()
     return (names.join(values, "position", "left").groupBy("position", "column_name")
-            .agg(count(F.col("value").isNull()).alias("nulls"), count(F.col("value") == F.col("default")).alias("defaults"),
-                 F.count("value").alias("distinct_values"),
+            .agg(count(F.col("value").isNull()).alias("nulls"),
+                 count(F.col("value") == F.col("default")).alias("defaults"), F.count("value").alias("distinct_values"),
                  F.coalesce(F.max(F.when(there, F.col("n"))), F.lit(0)).cast("bigint").alias("most_common_rows")))
 
 
