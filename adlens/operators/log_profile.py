@@ -20,7 +20,8 @@ def landing_completeness(raw: DataFrame) -> DataFrame:
              .agg(F.count("*").alias("lines"), F.coalesce(F.max("line_no"), F.lit(0)).alias("last"),
                   F.count_distinct(F.when(F.col("line_no") >= 1, F.col("line_no"))).alias("numbers"))
              .select(part[0].alias("collector"), part[1].try_cast("date").alias("day"),
-                     part[2].cast("int").alias("hour"), "lines", F.greatest(F.col("last") - F.col("numbers"), F.lit(0)).alias("missing"))
+                     part[2].cast("int").alias("hour"), "lines",
+                     F.greatest(F.col("last") - F.col("numbers"), F.lit(0)).alias("missing"))
              .where(F.col("day").isNotNull()))
     days = files.groupBy("collector", "day").agg(
         F.count("*").alias("files"), F.collect_set("hour").alias("hours"), F.sum("lines").alias("lines"),

@@ -95,8 +95,8 @@ def fill_app_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_app_name_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    named = AP.resolve_app_name(_log(spark, tables_dir), fill_app_store(spark, tables_dir, fresh_path(spark, "app_store")),
-                                default=None)
+    names = fill_app_store(spark, tables_dir, fresh_path(spark, "app_store"))
+    named = AP.resolve_app_name(_log(spark, tables_dir), names, default=None)
     return named.select("sessionid", "appid", "app_name")
 
 
