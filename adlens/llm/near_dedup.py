@@ -15,8 +15,8 @@ has members. First that is the most central one, which the most documents share
 buckets with: of a text and its altered copies, the text. Pairs whose signatures come
 near enough are checked on their exact shingle sets, and linked documents form
 classes by connected components. Then each bucket that still holds several classes
-picks a few other documents, at random, to compare the other classes with, until a
-round finds no more links. Long bands part the crowds that a shared passage brings together
+picks another document, at random, to compare the other classes with, until a round
+finds no more links. Long bands part the crowds that a shared passage brings together
 in the short ones.
 """
 
@@ -24,11 +24,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.joins import broadcast_if_small
@@ -43,10 +44,9 @@ BANDS = 24
 COORDINATES = ROWS * BANDS
 # Darts expected for a document. Seldom too few to fill every coordinate; then it gets twice as many.
 DARTS = int(COORDINATES * (np.log(COORDINATES) + 5))
-PARTNERS = 4              # documents that a bucket's others are compared with in a later round
-MOST_ROUNDS = 20          # of comparisons; two or three are usual
 SLACK = 0.15              # four standard deviations of the share of places that agree
 KEPT_WORDS = 100_000
+SIGNED = "id bigint, content binary, keys array<bigint>, sketch array<tinyint>, bits array<bigint>"
 
 _ODD = np.random.Generator(np.random.PCG64(3)).integers(0, 2 ** 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -162,11 +162,15 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names = dart_signatures(*shingles(words), len(words))
             keys = band_keys(names).astype(np.int64)
             flat, sketch = pa.array(keys.reshape(-1)), pa.array(names.astype(np.uint8).view(np.int8).reshape(-1))
+            odd = np.packbits(np.pad(names & np.uint64(1), ((0, 0), (0, -COORDINATES % 64))).astype(bool), axis=1)
+            bits = odd.view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").slice(start, len(texts)), pa.array(content, pa.binary()),
                  pa.FixedSizeListArray.from_arrays(flat, keys.shape[1]).cast(pa.list_(pa.int64())),
-                 pa.FixedSizeListArray.from_arrays(sketch, COORDINATES).cast(pa.list_(pa.int8()))],
-                ["id", "content", "keys", "sketch"])
+                 pa.FixedSizeListArray.from_arrays(sketch, COORDINATES).cast(pa.list_(pa.int8())),
+                 pa.FixedSizeListArray.from_arrays(pa.array(bits.reshape(-1)), bits.shape[1])
+                 .cast(pa.list_(pa.int64()))],
+                ["id", "content", "keys", "sketch", "bits"])
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +180,8 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.append(0, np.cumsum(np.bincount(text, minlength=len(texts))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").slice(start, len(texts)),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.astype(np.uint32).view(np.int32)))],
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                          pa.array(values.astype(np.uint32).view(np.int32)))],
                 ["id", "shingles"])
 
 
@@ -196,23 +201,35 @@ def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, similarity:
     return both.where(F.col("common") >= similarity * union).select("u", "v")
 
 
+def _may_be_similar(similarity: float) -> Column:
+    """Whether one bit for each coordinate leaves it possible that two documents are similar.
+
+    Documents of the given similarity differ in half the coordinates they don't
+    share; four standard deviations are allowed on top.
+    """
+    share = (1 - similarity) / 2
+    most = COORDINATES * share + 4 * (COORDINATES * share * (1 - share)) ** 0.5
+    differing = F.aggregate(F.zip_with("bits", "other_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0),
+                            lambda total, n: total + n)
+    return differing <= most
+
+
 def _linked_classes(shared: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """``id, component`` of the documents in ``shared`` (``band, id, central``) that are linked to others."""
+    """``id, component`` of the documents in ``shared`` (``band, id, central, bits``) that are linked to others."""
     links = classes = None
-    for turn in range(MOST_ROUNDS):
+    for turn in count():               # each round links classes, so one comes that finds nothing left
         if classes is None:
-            placed, orders = shared.withColumn("class", F.col("id")), [-F.col("central")]
+            placed, order = shared.withColumn("class", F.col("id")), -F.col("central")
         else:
             placed = (shared.join(classes, "id", "left")
-                      .select("band", "id", F.coalesce("component", "id").alias("class")))
-            orders = [F.xxhash64(F.lit(turn), F.lit(n), "band", "id") for n in range(PARTNERS)]
-        first = F.array(*(F.min(F.struct(order.alias("order"), "id", "class")) for order in orders))
-        others = F.array_distinct(F.transform(first, lambda x: F.struct(x["id"].alias("other"),
-                                                                        x["class"].alias("other_class"))))
-        firsts = stored(placed.groupBy("band").agg(others.alias("others"), F.min("class").alias("low"),
-                                                   F.max("class").alias("high"))
-                        .where("low < high").select("band", F.inline("others")), "firsts")
-        pairs = stored(placed.join(firsts, "band").where(F.col("class") != F.col("other_class"))
+                      .select("band", "id", "bits", F.coalesce("component", "id").alias("class")))
+            order = F.xxhash64(F.lit(turn), "band", "id")
+        first = F.min(F.struct(order.alias("order"), F.col("id").alias("other"), F.col("class").alias("other_class"),
+                               F.col("bits").alias("other_bits"))).alias("first")
+        firsts = stored(placed.groupBy("band").agg(first, F.min("class").alias("low"), F.max("class").alias("high"))
+                        .where("low < high").select("band", "first.*").drop("order"), "firsts")
+        pairs = stored(placed.join(firsts, "band")
+                       .where((F.col("class") != F.col("other_class")) & _may_be_similar(similarity))
                        .select(F.greatest("id", "other").alias("u"), F.least("id", "other").alias("v"))
                        .distinct(), "candidates")
         found = stored(_similar(pairs, sketches, sets, similarity), "links")
@@ -234,22 +251,22 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     rows = (docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
             .where(F.col("id").isNotNull()))
-    signatures = stored(rows.mapInArrow(_signed, "id bigint, content binary, keys array<bigint>, sketch array<tinyint>"), "signatures")
+    signatures = stored(rows.mapInArrow(_signed, SIGNED), "signatures")
 
     # Copies of the same words have one representative, which alone is compared with other texts.
-    first = F.min(F.struct("id", "keys", "sketch")).alias("first")
+    first = F.min(F.struct("id", "keys", "sketch", "bits")).alias("first")
     single = stored(signatures.where(F.col("content").isNotNull()).groupBy("content").agg(first)
                     .select("content", "first.*"), "representatives")
     members = (signatures.select("id", "content")
                .join(single.select("content", F.col("id").alias("copy_of")), "content", "left")
                .select("id", F.coalesce("copy_of", "id").alias("copy_of")))
 
-    keyed = single.select("id", F.explode("keys").alias("band"))
+    keyed = single.select("id", "bits", F.explode("keys").alias("band"))
     met = stored(keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
     placed = stored(keyed.join(broadcast_if_small(met), "band"), "bucket-members")
     # How many others a document meets over all bands.
     central = stored(placed.groupBy("id").agg(F.sum("n").alias("central")), "meeting")
-    shared = stored(placed.select("band", "id").join(broadcast_if_small(central), "id"), "central-members")
+    shared = stored(placed.select("band", "id", "bits").join(broadcast_if_small(central), "id"), "central-members")
     meeting = broadcast_if_small(central.select("id"))
     sketches = stored(single.select("id", "sketch").join(meeting, "id", "left_semi"), "sketches")
     sets = stored(rows.join(meeting, "id", "left_semi")
