@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from adlens.llm.batches import text_slices
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_PIECES = 100_000
+CACHED_PIECES = 150_000
 SCAN_BLOCK = 64
 
 # Unicode's White_Space property.
@@ -139,7 +139,10 @@ def piece_starts(text: str) -> np.ndarray:
 
 
 class Vocabulary(dict):
-    """Token ids of pieces, as int32 bytes; a piece not met before is merged and kept."""
+    """Token ids of pieces, as int32 bytes.
+
+    A piece not met before is merged, and kept while there is room: common pieces come early.
+    """
 
     def __init__(self, rank_file: bytes) -> None:
         super().__init__({ROW_END: b""})
@@ -153,13 +156,12 @@ class Vocabulary(dict):
         self.bytes = np.frombuffer(b"".join(by_id), dtype=np.uint8)
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-            self[ROW_END] = b""
         data = piece.encode()
         whole = self.ranks.get(data)
         ids = [whole] if whole is not None else self._merge(data) if len(data) < 100 else self._merge_long(data)
-        self[piece] = found = np.array(ids, dtype=np.int32).tobytes()
+        found = np.array(ids, dtype=np.int32).tobytes()
+        if len(self) < CACHED_PIECES:
+            self[piece] = found
         return found
 
     def _merge(self, data: bytes) -> list[int]:

@@ -58,7 +58,7 @@ def test_digests(spark, library):
     assert byte_bpe.token_digests(docs.limit(0)).count() == 0
 
 
-def test_emptying_the_cache_changes_nothing(library, monkeypatch):
+def test_a_full_cache_changes_nothing(library, monkeypatch):
     monkeypatch.setattr(byte_bpe, "CACHED_PIECES", 5)
     texts = some_texts()[:500]
     ids, counts = byte_bpe.Vocabulary(byte_bpe.read_rank_file()).encode(texts)
