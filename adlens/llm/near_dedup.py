@@ -61,9 +61,6 @@ class WordHashes(dict):
         return found
 
 
-_hashes = WordHashes()
-
-
 def _mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over the whole (the finaliser of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -71,14 +68,17 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingles(words: list[list[bytes]],
+             hashes: WordHashes | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``text, shingle, weight`` of the distinct shingles of all texts.
 
     A text of fewer than five words is one shingle; one without words has none.
+    ``hashes`` keeps the words' hashes from one call to the next.
     """
+    hashes = WordHashes() if hashes is None else hashes
     padded = [w if len(w) >= SHINGLE_WORDS or not w else w + [b""] * (SHINGLE_WORDS - len(w)) for w in words]
     sizes = np.array([len(w) for w in padded])
-    flat = np.fromiter((h for w in padded for h in map(_hashes.__getitem__, w)), np.uint64, sizes.sum())
+    flat = np.fromiter((h for w in padded for h in map(hashes.__getitem__, w)), np.uint64, sizes.sum())
     counts = np.maximum(sizes - SHINGLE_WORDS + 1, 0)
     text = np.repeat(np.arange(len(words)), counts)
     first = np.arange(counts.sum()) + np.repeat(np.cumsum(sizes) - sizes - np.cumsum(counts) + counts, counts)
@@ -155,11 +155,12 @@ def _words(text: str) -> list[bytes]:
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = WordHashes()
     for batch in batches:
         for start, texts in text_slices(batch.column("text")):
             words = [_words(text) for text in texts]
             content = [hashlib.blake2b(b" ".join(w), digest_size=16).digest() if w else None for w in words]
-            names = dart_signatures(*shingles(words), len(words))
+            names = dart_signatures(*shingles(words, hashes), len(words))
             keys = band_keys(names).astype(np.int64)
             flat, sketch = pa.array(keys.reshape(-1)), pa.array(names.astype(np.uint8).view(np.int8).reshape(-1))
             odd = np.packbits(np.pad(names & np.uint64(1), ((0, 0), (0, -COORDINATES % 64))).astype(bool), axis=1)
@@ -174,9 +175,10 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = WordHashes()
     for batch in batches:
         for start, texts in text_slices(batch.column("text")):
-            text, values, _ = shingles([_words(t) for t in texts])
+            text, values, _ = shingles([_words(t) for t in texts], hashes)
             ends = np.append(0, np.cumsum(np.bincount(text, minlength=len(texts))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").slice(start, len(texts)),
