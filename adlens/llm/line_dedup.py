@@ -4,6 +4,10 @@ A line that a large share of a site's pages carries is the site's and not the
 page's: navigation, notices, footers. The share is taken within each site, so a
 line is judged alike on small and large ones, and a sentence that many sites
 quote once stays.
+
+Pages are counted by their different texts. Copies and near-duplicates of one text
+carry its lines without making them the site's, so they count once, however many
+there are.
 """
 
 from __future__ import annotations
@@ -11,10 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.functions.joins import broadcast_if_small
+from adlens.llm.near_dedup import duplicate_classes
 from adlens.llm.tables import null_safe_join, stored
 
-MOST_PAGES = 0.1          # share of a site's pages that may carry a line
-LEAST_PAGES = 5           # a line on fewer pages is never boilerplate, however small the site
+MOST_PAGES = 0.1          # share of a site's different texts that may carry a line
+LEAST_PAGES = 5           # a line in fewer texts is never boilerplate, however small the site
 
 
 def _line_keys(text: Column) -> Column:
@@ -23,20 +29,38 @@ def _line_keys(text: Column) -> Column:
     return F.transform(F.filter(lines, lambda line: line != ""), lambda line: F.xxhash64(line))
 
 
+def _common_lines(carried: DataFrame, totals: DataFrame, most_pages: float, least_pages: int) -> DataFrame:
+    """``site, lines``: the lines in too many of a site's texts, from a row ``site, line`` for each text."""
+    return (null_safe_join(carried.groupBy("site", "line").agg(F.count("*").alias("carriers"))
+                           .where(F.col("carriers") >= least_pages), totals, ("site",))
+            .where(F.col("carriers") > most_pages * F.col("pages"))
+            .groupBy("site").agg(F.collect_list("line").alias("lines")))
+
+
 def boilerplate_lines(pages: DataFrame, most_pages: float = MOST_PAGES,
                       least_pages: int = LEAST_PAGES) -> DataFrame:
     """``site, lines``: the keys of each site's boilerplate lines, from ``site, text``.
 
     A site has fewer such lines than its mean number of lines a page divided by
-    ``most_pages``, so the list stays short however large the site is.
+    ``most_pages``, so the list stays short however large the site is. Only texts
+    with lines that are common among different texts are searched for near-duplicates.
     """
-    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    carried = (pages.select("site", F.explode(F.array_distinct(_line_keys(F.col("text")))).alias("line"))
-               .groupBy("site", "line").agg(F.count("*").alias("carriers"))
-               .where(F.col("carriers") >= least_pages))
-    return (null_safe_join(carried, totals, ("site",))
-            .where(F.col("carriers") > most_pages * F.col("pages"))
-            .groupBy("site").agg(F.collect_list("line").alias("lines")))
+    copy = F.xxhash64("text").alias("copy")
+    texts = stored(pages.select("site", copy, F.array_distinct(_line_keys(F.col("text"))).alias("keys"))
+                   .groupBy("site", "copy").agg(F.first("keys").alias("keys")), "different-texts")
+    totals = stored(texts.groupBy("site").agg(F.count("*").alias("pages")), "site-totals")
+    common = stored(_common_lines(texts.select("site", F.explode("keys").alias("line")), totals,
+                                  most_pages, least_pages), "common-lines")
+    carriers = stored(null_safe_join(texts, common, ("site",))
+                      .select("site", "copy", F.array_intersect("keys", "lines").alias("keys"))
+                      .where(F.size("keys") > 0), "carriers")
+    alike = duplicate_classes(
+        stored(pages.select(copy, "text")
+               .join(broadcast_if_small(carriers.select("copy").distinct()), "copy", "left_semi")
+               .groupBy("copy").agg(F.first("text").alias("text")), "carrying-texts"), key="copy")
+    carried = (carriers.join(stored(alike, "alike"), "copy")
+               .select("site", "class_id", F.explode("keys").alias("line")).distinct())
+    return _common_lines(carried, totals, most_pages, least_pages)
 
 
 def without_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
