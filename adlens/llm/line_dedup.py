@@ -19,7 +19,7 @@ from adlens.functions.joins import broadcast_if_small
 from adlens.llm.near_dedup import duplicate_classes
 from adlens.llm.tables import null_safe_join, stored
 
-MOST_PAGES = 0.1          # share of a site's different texts that may carry a line
+MOST_PAGES = 0.01         # share of a site's different texts that may carry a line
 LEAST_PAGES = 5           # a line in fewer texts is never boilerplate, however small the site
 
 

@@ -66,3 +66,16 @@ def test_copies_of_one_text_keep_their_lines(spark):
     found = {r.doc_id: r.text for r in line_dedup.cleaned_documents(spark, docs, "").collect()}
     assert all(found[n] == rows[n] for n in range(200))
     assert not any(footer[0] in text for text in found.values())
+
+
+def test_lines_in_a_few_of_a_hundred_texts_go(spark):
+    rng = random.Random(5)
+    planted = {f"Planted in every {every}th text": every for every in (20, 30, 50)}
+    rows = []
+    for n in range(1000):
+        own = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(12)) for _ in range(4)]
+        rows.append((n, own, [line for line, every in planted.items() if n % every == 0] + ["Quoted"] * (n % 250 == 0)))
+    docs = spark.createDataFrame([(n, "\n".join(own + more), "one") for n, own, more in rows],
+                                 "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in line_dedup.cleaned_documents(spark, docs, "").collect()}
+    assert found == {n: "\n".join(own + [line for line in more if line not in planted]) for n, own, more in rows}
