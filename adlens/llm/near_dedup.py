@@ -16,8 +16,9 @@ buckets with: of a text and its altered copies, the text. Pairs whose signatures
 near enough are checked on their exact shingle sets, and linked documents form
 classes by connected components. Then each bucket that still holds several classes
 picks another document, at random, to compare the other classes with, until a round
-finds no more links. Long bands part the crowds that a shared passage brings together
-in the short ones.
+finds no more links. What is still apart then is compared in full: buckets with many
+documents outside their largest class are first split by further coordinates, as a
+shared passage brings crowds together that are not similar.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ COORDINATES = ROWS * BANDS
 # Darts expected for a document. Seldom too few to fill every coordinate; then it gets twice as many.
 DARTS = int(COORDINATES * (np.log(COORDINATES) + 5))
 SLACK = 0.15              # four standard deviations of the share of places that agree
+FEW = 50                  # documents outside a bucket's largest class that all its members are compared with
+SPLITS = (4, 8, 12, 16)   # coordinates by which more crowded buckets are split, one after another
 KEPT_WORDS = 100_000
 SIGNED = "id bigint, content binary, keys array<bigint>, sketch array<tinyint>, bits array<bigint>"
 
@@ -216,10 +219,50 @@ def _may_be_similar(similarity: float) -> Column:
     return differing <= most
 
 
+def _split(crowded: DataFrame, sketches: DataFrame, places: int) -> DataFrame:
+    """The members of crowded buckets in smaller ones, by so many places of their signatures.
+
+    Each bucket is split by many choices of places, so that similar documents agree on two of them on average.
+    """
+    tries = int(np.ceil(2 / SIMILARITY ** places))
+    chosen = np.random.Generator(np.random.PCG64(places)).integers(0, COORDINATES, (tries, places))
+    keys = F.array(*(F.xxhash64("root", F.lit(places), F.lit(n), *(F.col("sketch")[int(c)] for c in row))
+                     for n, row in enumerate(chosen)))
+    return (crowded.select("root", "id", "bits", "class").dropDuplicates(["root", "id"]).join(sketches, "id")
+            .select("root", "id", "bits", "class", F.explode(keys).alias("band")))
+
+
+def _pairs_apart(placed: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``u, v`` of a bucket's documents that are in different classes and may be similar."""
+    pairs = None
+    placed = placed.withColumn("root", F.col("band"))
+    for places in (*SPLITS, None):
+        largest = F.max(F.struct("n", "class")).alias("largest")
+        sizes = stored(placed.groupBy("band", "class").agg(F.count("*").alias("n"))
+                       .groupBy("band").agg(F.sum("n").alias("members"), largest)
+                       .select("band", F.col("largest.class").alias("most"),
+                               (F.col("members") - F.col("largest.n")).alias("outside")).where("outside > 0"), "sizes")
+        members = stored(placed.join(sizes, "band"), "apart")
+        few = members if places is None else members.where(F.col("outside") <= FEW)
+        # Of two documents in different classes, one at least is outside the largest.
+        outside = few.where("class != most").select("band", F.col("id").alias("other"),
+                                                    F.col("class").alias("other_class"),
+                                                    F.col("bits").alias("other_bits"))
+        found = stored(few.join(outside, "band")
+                       .where((F.col("class") != F.col("other_class")) & _may_be_similar(similarity))
+                       .select(F.greatest("id", "other").alias("u"), F.least("id", "other").alias("v"))
+                       .distinct(), "candidates")
+        pairs = found if pairs is None else pairs.unionByName(found)
+        crowded = members.where(F.col("outside") > FEW)
+        if places is None or crowded.isEmpty():
+            return pairs.distinct()
+        placed = stored(_split(crowded, sketches, places), "split")
+
+
 def _linked_classes(shared: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """``id, component`` of the documents in ``shared`` (``band, id, central, bits``) that are linked to others."""
     links = classes = None
-    for turn in count():               # each round links classes, so one comes that finds nothing left
+    for turn in count():               # each round links classes, so one comes that finds nothing
         if classes is None:
             placed, order = shared.withColumn("class", F.col("id")), -F.col("central")
         else:
@@ -240,7 +283,13 @@ def _linked_classes(shared: DataFrame, sketches: DataFrame, sets: DataFrame, sim
         links = found if links is None else links.unionByName(found)
         nodes = links.select(F.col("u").alias("id")).union(links.select("v")).distinct()
         classes = stored(connected_components(nodes, links), "classes")
-    return classes
+    found = stored(_similar(_pairs_apart(placed.select("band", "id", "bits", "class"), sketches, similarity),
+                            sketches, sets, similarity), "links")
+    if found.isEmpty():
+        return classes
+    links = links.unionByName(found)
+    nodes = links.select(F.col("u").alias("id")).union(links.select("v")).distinct()
+    return stored(connected_components(nodes, links), "classes")
 
 
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",

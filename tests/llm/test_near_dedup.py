@@ -76,6 +76,33 @@ def test_classes_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({*found.values()})
 
 
+def test_pairs_within_a_crowd_that_shares_a_passage(spark):
+    """All texts share three quarters of their words; each is similar to one other only."""
+    rng = random.Random(7)
+    some = lambda n: ["".join(rng.choices("abcdefgh", k=7)) for _ in range(n)]
+    passage, rows = some(300), []
+    for n in range(150):
+        own = some(100)
+        rows += [(2 * n, " ".join(passage + own)), (2 * n + 1, " ".join(passage + own[:60] + some(40)))]
+    found = near.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == classes_by_hand(rows) == {n: n - n % 2 for n in range(300)}
+
+
+def test_pairs_that_meet_in_one_bucket_only(spark):
+    rng = random.Random(8)
+    some = lambda n: ["".join(rng.choices("abcdefgh", k=7)) for _ in range(n)]
+    rows = []
+    for n in range(20):
+        own = some(100)
+        rows += [(2 * n, " ".join(own)), (2 * n + 1, " ".join(own[:95] + some(5)))]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    signed = docs.mapInArrow(near._signed, near.SIGNED).persist()
+    shared = signed.selectExpr("1L band", "id", "1L central", "bits")
+    found = near._linked_classes(shared, signed.select("id", "sketch"),
+                                 docs.mapInArrow(near._shingled, "id bigint, shingles array<int>"), 0.8)
+    assert {tuple(r) for r in found.select("id", "component").collect()} == {(n, n - n % 2) for n in range(40)}
+
+
 def test_repeated_and_missing_ids(spark):
     text = "a b c d e f g h"
     docs = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text), (None, None), (3, None), (3, None)],
