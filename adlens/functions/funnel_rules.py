@@ -94,18 +94,21 @@ def event_money(price_column: str) -> Column:
     return F.when(won() & _usable(price), price / F.lit(PRICE_SCALE)).otherwise(F.lit(0.0))
 
 
-def money_sum(price_column: str) -> Column:
-    """Sum of one money metric over won events; NULL and NaN prices add nothing.
+def exact_sum(amount: Column) -> Column:
+    """Sum of doubles that is the same whatever the partitioning; 0.0 for none.
 
-    Prices are summed as decimals, which makes the total the same whatever the
-    partitioning. A decimal can't hold every double, so what no market pays
-    (EXACT_BELOW and more, infinity included) is summed as doubles and added.
+    Amounts are summed as decimals. A decimal can't hold every double, so what no
+    market pays (EXACT_BELOW and more, infinity included) is summed as doubles and added.
     """
+    ordinary = F.abs(amount) < EXACT_BELOW
+    exact = F.sum(F.when(ordinary, amount.cast("decimal(38,18)"))).cast("double")
+    return F.coalesce(exact, F.lit(0.0)) + F.coalesce(F.sum(F.when(~ordinary, amount)), F.lit(0.0))
+
+
+def money_sum(price_column: str) -> Column:
+    """Sum of one money metric over won events; NULL and NaN prices add nothing."""
     price = F.col(price_column)
-    counted, ordinary = won() & _usable(price), F.abs(price) < EXACT_BELOW
-    exact = F.sum(F.when(counted & ordinary, price.cast("decimal(38,18)"))).cast("double")
-    others = F.sum(F.when(counted & ~ordinary, price))
-    return (F.coalesce(exact, F.lit(0.0)) + F.coalesce(others, F.lit(0.0))) / F.lit(PRICE_SCALE)
+    return exact_sum(F.when(won() & _usable(price), price)) / F.lit(PRICE_SCALE)
 
 
 def metric_aggregates(rules: str = "independent") -> list[Column]:

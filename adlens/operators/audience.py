@@ -40,14 +40,26 @@ def user_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     seconds = timed_events(log).groupBy("user_id", "event_at").agg(
         F.count("*").alias("events"), F.count_if(is_impression()).alias("impressions"),
         F.count_if(is_click()).alias("clicks"))
-    # A session window ends before an event exactly its length later; times are whole seconds.
-    window = F.session_window("event_at", f"{gap_seconds + 1} seconds")
+    # An event that comes exactly at a session window's end still joins it.
+    window = F.session_window("event_at", f"{gap_seconds} seconds")
     return (seconds.groupBy("user_id", window)
             .agg(F.min("event_at").alias("session_start"), F.max("event_at").alias("session_end"),
                  *(F.sum(name).alias(name) for name in ("events", "impressions", "clicks")))
             .drop("session_window"))
 
 
+def merged_visits(parts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Whole visits from parts of them that were made of separate events, in any order."""
+    order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    before = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.timestamp_diff("SECOND", before, F.col("session_start")) > gap_seconds, F.lit(True))
+    number = F.sum(F.col("starts").cast("int")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (parts.withColumn("starts", starts).withColumn("number", number).groupBy("user_id", "number")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 *(F.sum(name).alias(name) for name in ("events", "impressions", "clicks")))
+            .drop("number"))
+
+
 def click_impressions(log: DataFrame) -> DataFrame:
     """Each click with the user's latest impression in the same app up to then, if there is one."""
     events = timed_events(log).where(F.col("appid") != "").select(

@@ -38,6 +38,26 @@ def region_funnel_by_day(log: DataFrame, rules: str = "independent") -> DataFram
     return funnel(log, [day, F.col("provincename")], rules)
 
 
+ROLLUP_KEYS = ["day", "provincename", "cityname"]
+
+
+def region_funnel_rollup(log: DataFrame, rules: str = "independent") -> DataFrame:
+    """Funnel per day, province and city with subtotals per province, day and over all.
+
+    ``level`` says what a row covers; keys that its level doesn't use are null. The
+    log is reduced to cities once and the subtotals are made of these, so the levels
+    add up. A null key of an event stays a group of its own beside the subtotals.
+    """
+    day = F.substring(F.col("requestdate"), 1, 10).alias("day")
+    cities = funnel(log, [day, *REGION_KEYS], rules)
+    levels = F.element_at(F.create_map(*(F.lit(x) for pair in (
+        (0, "city"), (1, "province"), (3, "day"), (7, "all")) for x in pair)), F.grouping_id().cast("int"))
+    return (cities.rollup(*ROLLUP_KEYS)
+            .agg(levels.alias("level"), *(F.sum(name).alias(name) for name in R.COUNT_METRICS),
+                 *(R.exact_sum(F.col(name)).alias(name) for name in R.MONEY_METRICS))
+            .select("level", *ROLLUP_KEYS, *R.METRICS))
+
+
 def funnel_by_channel(log: DataFrame, rules: str = "independent") -> DataFrame:
     """Funnel per ad platform channel (``adplatformproviderid``)."""
     return funnel(log, ["adplatformproviderid"], rules)
@@ -108,6 +128,12 @@ SELECT substr(requestdate, 1, 10) AS day, provincename,{INDEPENDENT_METRICS_SQL}
 FROM ad_log GROUP BY substr(requestdate, 1, 10), provincename
 """
 
+REGION_FUNNEL_ROLLUP_SQL = f"""
+SELECT CASE grouping(day, provincename, cityname) WHEN 0 THEN 'city' WHEN 1 THEN 'province' WHEN 3 THEN 'day' ELSE 'all'
+  END AS level, day, provincename, cityname,{INDEPENDENT_METRICS_SQL}
+FROM (SELECT *, substr(requestdate, 1, 10) AS day FROM ad_log) GROUP BY ROLLUP (day, provincename, cityname)
+"""
+
 FUNNEL_BY_CHANNEL_SQL = f"""
 SELECT adplatformproviderid,{INDEPENDENT_METRICS_SQL}
 FROM ad_log GROUP BY adplatformproviderid

@@ -9,9 +9,13 @@ from adlens.functions import identity as ID
 from adlens.operators import audience as AU
 from adlens.operators import identity_links as IL
 from adlens.operators import log_profile as LP
+from adlens.operators import paths as PA
 from adlens.operators import profiles as PR
+from adlens.operators.log_quality import event_time
+from adlens.operators.reach import ReachSummaries
 from adlens.plans.profiles import load_log, load_tag_sources
 from adlens.session import fresh_path
+from adlens.sinks.store import VersionedStore
 from adlens.sinks.tables import write_new_parquet
 from adlens.sources.log_view import read_log
 from adlens.sources.tables import read_table, table_path
@@ -29,6 +33,24 @@ def reach_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AU.reach_frequency(load_log(spark, tables_dir))
 
 
+def channel_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PA.channel_attribution(load_log(spark, tables_dir))
+
+
+def time_to_click_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PA.time_to_click_curve(load_log(spark, tables_dir))
+
+
+def reach_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sums up the log day by day, as a daily job would, and reads every span from the stored summaries."""
+    log = load_log(spark, tables_dir)
+    summaries = ReachSummaries(VersionedStore(spark, fresh_path(spark, "reach")))
+    days = log.where(event_time(F.col("requestdate")).isNotNull()).select(F.substring("requestdate", 1, 10)).distinct()
+    for day, in sorted(days.collect()):
+        summaries.add_day(log, day)
+    return summaries.spans()
+
+
 def bid_landscape(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AU.bid_landscape(load_log(spark, tables_dir))
 

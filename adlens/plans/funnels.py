@@ -26,6 +26,10 @@ def region_funnel_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FN.region_funnel_by_day(load_log(spark, tables_dir))
 
 
+def region_funnel_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FN.region_funnel_rollup(load_log(spark, tables_dir))
+
+
 def funnel_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FN.funnel_by_channel(load_log(spark, tables_dir))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adlens.functions import identity as ID
 from adlens.operators import geo as GO
 from adlens.operators import profiles as PR
+from adlens.operators.nearest import nearest_districts
 from adlens.session import checkpoint_root, fresh_path
 from adlens.sinks import files
 from adlens.sinks.store import VersionedStore
@@ -61,6 +62,12 @@ def geo_unresolved_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    read_table(spark, tables_dir, "geo_replies"))
 
 
+def nearest_known_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The closest place with a known district for every location without a reply."""
+    return nearest_districts(geo_unresolved_locations(spark, tables_dir),
+                             districts_from_replies(read_table(spark, tables_dir, "geo_replies")))
+
+
 def join_business_district(spark: SparkSession, tables_dir: str) -> DataFrame:
     districts = districts_from_replies(read_table(spark, tables_dir, "geo_replies"))
     joined = GO.attach_district(load_log(spark, tables_dir), districts, "_district")

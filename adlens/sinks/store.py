@@ -39,6 +39,10 @@ class VersionedStore:
         found = self._commits()
         return None if found is None else found.agg(F.max("version")).first()[0]
 
+    def latest_label(self) -> str | None:
+        found = self._commits()
+        return None if found is None else found.agg(F.max_by("label", "version")).first()[0]
+
     def at(self, version: int | None = None) -> DataFrame | None:
         """The whole table as of a version, by default the latest; None before the first one."""
         found = self._commits()

@@ -7,6 +7,7 @@ from adlens.functions import identity as ID
 from adlens.operators import audience as AU
 from adlens.operators import identity_links as IL
 from adlens.operators import log_profile as LP
+from adlens.operators import paths as PA
 from adlens.plans import audience as J
 from adlens.plans.profiles import load_log
 from adlens.sources.tables import table_path
@@ -21,6 +22,7 @@ CASES = [
     (J.lookalike_users, AU.LOOKALIKE_USERS_SQL),
     (J.landing_completeness, LP.LANDING_COMPLETENESS_SQL),
     (J.log_column_profile, LP.COLUMN_PROFILE_SQL),
+    (J.time_to_click_curve, PA.TIME_TO_CLICK_CURVE_SQL),
     (J.resolve_hashed_ids, IL.RESOLVE_HASHED_IDS_SQL),
 ]
 
@@ -65,3 +67,12 @@ def test_landing_gaps(spark):
     found = [(str(r.day), r.files, len(r.missing_hours), r.lines, r.missing_lines)
              for r in LP.landing_completeness(raw).orderBy("day").collect()]
     assert found == [("2026-05-01", 1, 23, 4, 1), ("2026-05-02", 0, 24, 0, 0), ("2026-05-03", 1, 23, 1, 0)]
+
+
+def test_a_gap_of_half_an_hour_keeps_a_visit_together(spark):
+    # Made-up events of two users, 1,800 and 1,801 seconds apart.
+    rows = [("a", "2026-05-01 23:50:00"), ("a", "2026-05-02 00:20:00"), ("b", "2026-05-01 10:00:00"), ("b", "2026-05-01 10:30:01")]
+    log = spark.createDataFrame(rows, "imei string, requestdate string").selectExpr(
+        "*", *(f"'' {name}" for name in ID.ID_COLUMNS if name != "imei"), "2 requestmode", "1 iseffective")
+    found = sorted((r.user_id, r.events) for r in AU.user_sessions(log).collect())
+    assert found == [("IM:A", 2), ("IM:B", 1), ("IM:B", 1)]

@@ -11,6 +11,7 @@ CASES = [
     (J.region_funnel_first_match, FN.REGION_FUNNEL_FIRST_MATCH_SQL),
     (J.region_funnel_by_day, FN.REGION_FUNNEL_BY_DAY_SQL),
     (J.funnel_by_channel, FN.FUNNEL_BY_CHANNEL_SQL),
+    (J.region_funnel_rollup, FN.REGION_FUNNEL_ROLLUP_SQL),
     (J.district_funnel, FN.DISTRICT_FUNNEL_SQL),
     (J.classify_requests, FN.CLASSIFY_REQUESTS_SQL),
     (J.classify_bids, FN.CLASSIFY_BIDS_SQL),
