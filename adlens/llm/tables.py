@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.session import fresh_path
+from adlens.sinks.tables import stored
+
+__all__ = ["null_safe_join", "stored"]
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, names: tuple[str, ...], how: str = "inner") -> DataFrame:
@@ -13,15 +15,3 @@ def null_safe_join(left: DataFrame, right: DataFrame, names: tuple[str, ...], ho
     other = right.withColumnsRenamed({name: f"_{name}" for name in names})
     equal = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in names]
     return left.join(other, equal, how).drop(*(f"_{name}" for name in names))
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows written to the shared folder and read back.
-
-    What follows neither recomputes them nor depends on the executors that made
-    them, and the planner knows their size: it broadcasts a small side and can
-    split a skewed join, which it can't above an aggregate.
-    """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
