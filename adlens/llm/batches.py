@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,20 @@ BYTES_AT_ONCE = 300_000
 ROWS_AT_ONCE = 300
 
 
+def release_models() -> None:
+    """Drop the models and buffers that earlier operators left in this worker.
+
+    Spark keeps Python workers alive from one job to the next. For a task that needs
+    no model but much memory; an operator that comes back builds its model again.
+    """
+    package = __name__.rpartition(".")[0]
+    for module in [m for name, m in sys.modules.items() if name.startswith(f"{package}.")]:
+        for kept in [*vars(module).values()]:
+            if hasattr(kept, "cache_clear"):
+                kept.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
     """The texts of a string column in slices, each with the row it starts at; null is the empty text.
 

@@ -16,9 +16,9 @@ buckets with: of a text and its altered copies, the text. Pairs whose signatures
 near enough are checked on their exact shingle sets, and linked documents form
 classes by connected components. Then each bucket that still holds several classes
 picks another document, at random, to compare the other classes with, until a round
-finds no more links. What is still apart then is compared in full: buckets with many
-documents outside their largest class are first split by further coordinates, as a
-shared passage brings crowds together that are not similar.
+finds no more links. Documents that share a bucket with another class then are joined on
+their rarest shingles, which finds every similar pair among them. So crowds that only a
+common passage brings together cost no comparisons.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.joins import broadcast_if_small
-from adlens.llm.batches import text_slices
+from adlens.llm.batches import release_models, text_slices
 from adlens.llm.tables import stored
 from adlens.operators.identity_graph import connected_components
 
@@ -46,8 +46,6 @@ COORDINATES = ROWS * BANDS
 # Darts expected for a document. Seldom too few to fill every coordinate; then it gets twice as many.
 DARTS = int(COORDINATES * (np.log(COORDINATES) + 5))
 SLACK = 0.15              # four standard deviations of the share of places that agree
-FEW = 50                  # documents outside a bucket's largest class that all its members are compared with
-SPLITS = (4, 8, 12, 16)   # coordinates by which more crowded buckets are split, one after another
 KEPT_WORDS = 100_000
 SIGNED = "id bigint, content binary, keys array<bigint>, sketch array<tinyint>, bits array<bigint>"
 
@@ -158,6 +156,7 @@ def _words(text: str) -> list[bytes]:
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_models()
     hashes = WordHashes()
     for batch in batches:
         for start, texts in text_slices(batch.column("text")):
@@ -219,44 +218,38 @@ def _may_be_similar(similarity: float) -> Column:
     return differing <= most
 
 
-def _split(crowded: DataFrame, sketches: DataFrame, places: int) -> DataFrame:
-    """The members of crowded buckets in smaller ones, by so many places of their signatures.
+def _pairs_apart(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``u, v`` of documents in different classes that may be similar, though they were never compared.
 
-    Each bucket is split by many choices of places, so that similar documents agree on two of them on average.
+    Only documents in buckets with several classes can still have such a partner. Two
+    sets of the given similarity share one of their rarest shingles, when each looks at
+    as many of these as it may have without the other, and one more. Most documents
+    that only have a long passage in common have enough shingles of their own before
+    the passage's, and so meet none of the others.
     """
-    tries = int(np.ceil(2 / SIMILARITY ** places))
-    chosen = np.random.Generator(np.random.PCG64(places)).integers(0, COORDINATES, (tries, places))
-    keys = F.array(*(F.xxhash64("root", F.lit(places), F.lit(n), *(F.col("sketch")[int(c)] for c in row))
-                     for n, row in enumerate(chosen)))
-    return (crowded.select("root", "id", "bits", "class").dropDuplicates(["root", "id"]).join(sketches, "id")
-            .select("root", "id", "bits", "class", F.explode(keys).alias("band")))
-
-
-def _pairs_apart(placed: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``u, v`` of a bucket's documents that are in different classes and may be similar."""
-    pairs = None
-    placed = placed.withColumn("root", F.col("band"))
-    for places in (*SPLITS, None):
-        largest = F.max(F.struct("n", "class")).alias("largest")
-        sizes = stored(placed.groupBy("band", "class").agg(F.count("*").alias("n"))
-                       .groupBy("band").agg(F.sum("n").alias("members"), largest)
-                       .select("band", F.col("largest.class").alias("most"),
-                               (F.col("members") - F.col("largest.n")).alias("outside")).where("outside > 0"), "sizes")
-        members = stored(placed.join(sizes, "band"), "apart")
-        few = members if places is None else members.where(F.col("outside") <= FEW)
-        # Of two documents in different classes, one at least is outside the largest.
-        outside = few.where("class != most").select("band", F.col("id").alias("other"),
-                                                    F.col("class").alias("other_class"),
-                                                    F.col("bits").alias("other_bits"))
-        found = stored(few.join(outside, "band")
-                       .where((F.col("class") != F.col("other_class")) & _may_be_similar(similarity))
-                       .select(F.greatest("id", "other").alias("u"), F.least("id", "other").alias("v"))
-                       .distinct(), "candidates")
-        pairs = found if pairs is None else pairs.unionByName(found)
-        crowded = members.where(F.col("outside") > FEW)
-        if places is None or crowded.isEmpty():
-            return pairs.distinct()
-        placed = stored(_split(crowded, sketches, places), "split")
+    mixed = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    apart = stored(placed.join(broadcast_if_small(stored(mixed.select("band"), "mixed-buckets")), "band")
+                   .select("id", "class", "bits").distinct().join(sets, "id")
+                   .withColumn("size", F.size("shingles")), "apart")
+    counts = apart.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
+    carried = stored(counts.where("n > 1"), "carried-shingles")
+    # Shingles of one document alone are its rarest. They meet nothing and only have to be counted.
+    looked_at = F.col("size") - F.ceil(similarity * F.col("size")) + 1
+    rarest = stored(apart.select("id", "size", F.explode("shingles").alias("shingle")).join(broadcast_if_small(carried), "shingle")
+                    .groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("carried"))
+                    .withColumn("alone", F.col("size") - F.size("carried")).where(F.col("alone") < looked_at)
+                    .select("id", F.posexplode(F.slice("carried", F.lit(1), (looked_at - F.col("alone")).cast("int"))),
+                            (F.size("carried") - 1).alias("last"))
+                    .select("id", "col.shingle", (F.col("last") - F.col("pos")).alias("after"))
+                    .join(apart.select("id", "class", "bits", "size"), "id"), "rarest-shingles")
+    other = rarest.select("shingle", *(F.col(name).alias(f"other_{name}") for name in ("id", "class", "bits", "size", "after")))
+    # If this is the rarest shingle they share, they share no more than those after it.
+    in_common = F.least("after", "other_after") + 1
+    needed = similarity / (1 + similarity) * (F.col("size") + F.col("other_size"))
+    return stored(rarest.join(other, "shingle")
+                  .where((F.col("id") > F.col("other_id")) & (F.col("class") != F.col("other_class"))
+                         & (in_common >= needed - 1e-6) & _may_be_similar(similarity))
+                  .select(F.col("id").alias("u"), F.col("other_id").alias("v")).distinct(), "candidates")
 
 
 def _linked_classes(shared: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -283,8 +276,7 @@ def _linked_classes(shared: DataFrame, sketches: DataFrame, sets: DataFrame, sim
         links = found if links is None else links.unionByName(found)
         nodes = links.select(F.col("u").alias("id")).union(links.select("v")).distinct()
         classes = stored(connected_components(nodes, links), "classes")
-    found = stored(_similar(_pairs_apart(placed.select("band", "id", "bits", "class"), sketches, similarity),
-                            sketches, sets, similarity), "links")
+    found = stored(_similar(_pairs_apart(placed, sets, similarity), sketches, sets, similarity), "links")
     if found.isEmpty():
         return classes
     links = links.unionByName(found)
