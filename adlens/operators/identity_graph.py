@@ -5,9 +5,10 @@ id to the event's smallest id), never all pairs, so an event with k ids adds
 k - 1 edges. Components are found with the alternating large-star / small-star
 rounds of Kiveris et al., "Connected Components in MapReduce and Beyond"
 (SoCC 2014), which converge in O(log^2 n) rounds; each round is two
-aggregates and a join. Every round's edges are checkpointed to the session's
-shared checkpoint folder, which cuts the lineage and lets a lost executor's
-work be recovered from storage instead of recomputed from the first round.
+aggregates and two joins. Every round's edges are stored in the session's
+shared folder, which cuts the lineage and lets a lost executor's work be
+recovered from storage instead of recomputed from the first round. It also
+tells the planner their size, so few links need few tasks and files.
 At convergence every node points at the smallest id of its component.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions import identity as ID
-from adlens.session import checkpoint_root
+from adlens.sinks.tables import stored
 
 MAX_ROUNDS = 64
 
@@ -34,12 +35,12 @@ def id_edges(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it.
 
-    ``moved`` says whether an edge is new. The smallest neighbours are
-    checkpointed before the join: above an aggregate, adaptive execution could
-    not split a hub's edges over several tasks.
+    ``moved`` says whether an edge is new. The smallest neighbours are stored
+    before the join: above an aggregate, adaptive execution could not split a
+    hub's edges over several tasks.
     """
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
+    smallest = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "smallest-around")
     return (both.join(smallest, "u").where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("u"), F.col("m").alias("v"), (F.col("m") != F.col("u")).alias("moved"))
             .groupBy("u", "v").agg(F.max("moved").alias("moved")))
@@ -47,7 +48,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node's smaller neighbours, and itself, to the smallest of them (edges have u > v)."""
-    smallest = edges.groupBy("u").agg(F.min("v").alias("m"), F.max("moved").alias("moved")).checkpoint()
+    edges = stored(edges, "large-star")
+    smallest = stored(edges.groupBy("u").agg(F.min("v").alias("m"), F.max("moved").alias("moved")), "smallest-below")
     others = (edges.join(smallest.select("u", "m"), "u").where(F.col("v") != F.col("m"))
               .select(F.col("v").alias("u"), F.col("m").alias("v"), F.lit(True).alias("moved")))
     return (others.unionByName(smallest.select("u", F.col("m").alias("v"), "moved"))
@@ -61,11 +63,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
     ``edges`` are distinct pairs u > v. A round in which no edge moves leaves
     the edges as they were, which ends the search without comparing them.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
     current = edges.select("u", "v")
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = stored(_small_star(_large_star(current)), "stars")
         if current.where("moved").isEmpty():
             break
     else:
