@@ -22,12 +22,12 @@ import base64
 import heapq
 import os
 import sys
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,10 +86,18 @@ def _automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
-    """The symbol of every code point as far as it needs no look ahead."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.array([kinds.get(unicodedata.category(chr(c))[0], OTHER)
-                      for c in range(sys.maxunicode + 1)], dtype=np.uint8)
+    """The symbol of every code point as far as it needs no look ahead.
+
+    Letters and numbers are those of the public tokenizer library, whose Unicode
+    version is not Python's.
+    """
+    table = np.full(sys.maxunicode + 1, OTHER, dtype=np.uint8)
+    single_bytes = {bytes([n]): n for n in range(256)}
+    everything = "".join(map(chr, (*range(0xD800), *range(0xE000, sys.maxunicode + 1))))
+    for kind, symbol in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER)):
+        library = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+        members = bytes(library.encode_ordinary(everything)).decode()
+        table[np.frombuffer(members.encode("utf-32-le"), dtype=np.uint32)] = symbol
     table[WHITE_SPACE] = GAP
     table[ord(ROW_END)] = END
     return table

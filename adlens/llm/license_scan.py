@@ -1,11 +1,12 @@
 """License detection with a positional index of rare words.
 
 License notices are templates: word sequences with key phrases that must be
-there. Each template is indexed under its rarest words, rarity being measured
-over the whole corpus. A text's occurrences of these words are looked up, each
-posting proposes where the template would start, and starts that enough rare
-words agree on are verified: every key phrase must stand at its place, word for
-word. The share of template words found at their places is the match's score.
+there. Their words are indexed by template and position, with their rarity
+measured over the whole corpus. In each text, the rarest words that it shares
+with a template are looked up. Each posting proposes where the template would
+start, and starts that enough rare words agree on are verified: every key phrase
+must stand at its place, word for word. The share of template words found at
+their places is the match's score.
 
 A phrase is a template that is its own key phrase, so it is found at every place
 where its words stand in a row.
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.llm import license_texts as texts
 from adlens.llm.batches import text_slices
 
 
@@ -38,33 +40,26 @@ PHRASES = (
     Template("mit", "mit license"),
 )
 
-# Openings of public license notices, and the words in them that a copy must keep.
+# Public license texts and notices, and the words in them that a copy must keep.
 NOTICES = (
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this "
-             "software and associated documentation files to deal in the software without restriction",
-             ("permission is hereby granted free of charge",)),
-    Template("bsd", "redistribution and use in source and binary forms with or without modification are "
-             "permitted provided that the following conditions are met",
-             ("redistribution and use in source and binary forms",)),
-    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or "
-             "without fee is hereby granted", ("permission to use copy modify", "without fee is hereby granted")),
-    Template("gpl", "this program is free software you can redistribute it and or modify it under the terms of "
-             "the gnu general public license as published by the free software foundation",
-             ("gnu general public license",)),
+    Template("mit", texts.MIT, ("permission is hereby granted free of charge",)),
+    Template("bsd", texts.BSD_2_CLAUSE, ("redistribution and use in source and binary forms",)),
+    Template("isc", texts.ISC, ("permission to use copy modify", "without fee is hereby granted")),
+    Template("zlib", texts.ZLIB, ("this software is provided as is without any express or implied warranty",)),
+    Template("gpl", texts.GPL_NOTICE, ("gnu general public license",)),
     Template("lgpl", "under the terms of the gnu lesser general public license as published by the free "
              "software foundation", ("gnu lesser general public license",)),
     Template("gpl-3", "licensed under the gnu general public license version 3",
              ("gnu general public license version 3",)),
-    Template("apache-2.0", "licensed under the apache license version 2 0", ("apache license version 2 0",)),
-    Template("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0",
-             ("mozilla public license",)),
+    Template("apache-2.0", texts.APACHE_2_NOTICE, ("apache license version 2 0",)),
+    Template("mpl-2.0", texts.MPL_2_NOTICE, ("mozilla public license",)),
     Template("cc-by-nc", "licensed under cc by nc 4 0", ("cc by nc",)),
     Template("cc-by-sa", "licensed under cc by sa 4 0", ("cc by sa",)),
     Template("all-rights-reserved", "all rights reserved", ("all rights reserved",)),
 )
 
-RARE_WORDS = 3            # index terms of a notice
-AGREEING = 2              # of which so many must propose the same start
+RARE_WORDS = 8            # looked up for each notice that a text may hold
+AGREEING = 2              # places of rare words that must propose the same start
 
 _SPACED = bytes(c if c >= 128 or chr(c).isdigit() or chr(c).islower() else c + 32 if chr(c).isupper() else 32
                 for c in range(256))
@@ -76,40 +71,66 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().translate(_SPACED).split()
 
 
+@dataclass(frozen=True)
+class IndexedTemplate:
+    label: str
+    words: list[bytes]
+    keys: list[tuple[int, list[bytes]]]     # key phrases and where they stand
+    required: frozenset[bytes]              # the key phrases' words
+    by_rarity: list[bytes]
+    positions: dict[bytes, list[int]]
+    is_phrase: bool
+
+
 class TemplateIndex:
-    """Postings of each template's rarest words: (template, position) by word."""
+    """The templates' words with their positions, the rarest in the corpus first."""
 
     def __init__(self, phrases: tuple[Template, ...], notices: tuple[Template, ...],
                  documents_with: dict[bytes, int]) -> None:
         self.templates = []
-        self.postings: dict[bytes, list[tuple[int, int]]] = {}
         for template in (*phrases, *notices):
             words = words_of(template.text)
             keys = [self._place(words, words_of(k)) for k in template.key_phrases or (template.text,)]
+            by_rarity = sorted({*words}, key=lambda w: (documents_with.get(w, 0), w))
+            positions = {word: [n for n, w in enumerate(words) if w == word] for word in by_rarity}
             is_phrase = template in phrases
-            rare = sorted({*words}, key=lambda w: (documents_with.get(w, 0), w))[:1 if is_phrase else RARE_WORDS]
-            needed = min(AGREEING, len(rare))
-            for position, word in enumerate(words):
-                # One occurrence of a phrase's word is enough to find the phrase, and finds it once.
-                if word in rare and not (is_phrase and word in words[:position]):
-                    self.postings.setdefault(word, []).append((len(self.templates), position))
-            self.templates.append((template.label, words, keys, needed, is_phrase))
+            if is_phrase:       # one occurrence of its rarest word is enough to find it, and finds it once
+                positions = {by_rarity[0]: positions[by_rarity[0]][:1]}
+            self.templates.append(IndexedTemplate(template.label, words, keys, frozenset(w for _, k in keys for w in k),
+                                                  by_rarity, positions, is_phrase))
+        self.vocabulary = {word for template in self.templates for word in template.words}
 
     @staticmethod
     def _place(words: list[bytes], phrase: list[bytes]) -> tuple[int, list[bytes]]:
         return next((n, phrase) for n in range(len(words)) if words[n:n + len(phrase)] == phrase)
 
+    def _postings(self, present: set[bytes]) -> tuple[dict[bytes, list[tuple[int, int]]], dict[int, int]]:
+        """``(template, position)`` by word to look up in a text of these words, and how many must agree."""
+        postings: dict[bytes, list[tuple[int, int]]] = {}
+        needed = {}
+        for number, template in enumerate(self.templates):
+            if not template.required <= present:
+                continue
+            rarest = [w for w in template.by_rarity if w in present][:1 if template.is_phrase else RARE_WORDS]
+            for word in rarest:
+                postings.setdefault(word, []).extend((number, position) for position in template.positions[word])
+            needed[number] = min(AGREEING, sum(len(template.positions[word]) for word in rarest))
+        return postings, needed
+
     def places(self, words: list[bytes]) -> Iterator[tuple[str, int, float, bool]]:
         """``label, start, score, is_phrase`` of every verified match, in order of start."""
-        postings = self.postings
-        starts = Counter((at - position, template) for at, word in enumerate(words) if word in postings
-                         for template, position in postings[word])
-        for (start, template), agreeing in sorted(starts.items()):
-            label, text, keys, needed, is_phrase = self.templates[template]
-            if agreeing >= needed and all(start + n >= 0 and words[start + n:start + n + len(key)] == key
-                                          for n, key in keys):
-                there = sum(a == b for a, b in zip(words[max(start, 0):], text[max(-start, 0):]))
-                yield label, max(start, 0), there / len(text), is_phrase
+        postings, needed = self._postings(self.vocabulary.intersection(words))
+        if not postings:
+            return
+        starts = Counter((at - position, number) for at, word in enumerate(words) if word in postings
+                         for number, position in postings[word])
+        for (start, number), agreeing in sorted(starts.items()):
+            template = self.templates[number]
+            if agreeing >= needed[number] and all(start + n >= 0 and words[start + n:start + n + len(key)] == key
+                                                  for n, key in template.keys):
+                first, length = max(start, 0), len(template.words)
+                there = sum(a == b for a, b in zip(words[first:start + length], template.words[first - start:]))
+                yield template.label, first, there / length, template.is_phrase
 
 
 def documents_with_words(text: Column, docs: DataFrame, words: set[bytes]) -> dict[bytes, int]:
@@ -117,8 +138,8 @@ def documents_with_words(text: Column, docs: DataFrame, words: set[bytes]) -> di
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter[bytes] = Counter()
         for batch in batches:
-            for _, texts in text_slices(batch.column("text")):
-                for value in texts:
+            for _, values in text_slices(batch.column("text")):
+                for value in values:
                     held.update(words.intersection(words_of(value)))
         yield pa.RecordBatch.from_pydict({"word": pa.array([*held], pa.binary()),
                                           "n": pa.array([*held.values()], pa.int64())})
@@ -142,7 +163,7 @@ def license_places(docs: DataFrame, text: str = "text", phrases: tuple[Template,
     @F.arrow_udf(_FOUND)
     def scan(column: pa.Array) -> pa.Array:
         counts, places = [], []
-        for value in (text for _, texts in text_slices(column) for text in texts):
+        for value in (value for _, values in text_slices(column) for value in values):
             words = words_of(value)
             counts.append(len(words))
             places.append([dict(zip(("label", "start", "score", "phrase"), place)) for place in index.places(words)])

@@ -111,8 +111,9 @@ def mixture(units: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS
 
     ``doc_id, source, size, copies`` name the document; ``slot`` is the place in
     the mix, ``first_word`` where in the document (its copies in a row) the taken
-    words start, ``words`` how many they are. Documents that the mix leaves out,
-    or that have no words, have one row with neither.
+    words start, ``words`` how many they are. Only blocks that the schedule has a
+    slot for are taken. Documents that the mix leaves out, or that have no words,
+    have rows with none of the three.
     """
     draw = F.xxhash64(F.lit(17), F.col("doc_id"))
     drawn = units.withColumn("draw", draw).withColumn("range", F.shiftright("draw", 52))
@@ -139,8 +140,9 @@ def mixture(units: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS
     low = F.greatest(F.col("start"), F.col("block") * block_words)
     high = F.least(F.col("stop"), (F.col("block") + 1) * block_words)
     return (null_safe_join(pieces, slots, ("source", "block"), "left")
-            .select("doc_id", "source", "size", "copies", "slot", (low - F.col("start")).alias("first_word"),
-                    (high - low).alias("words")))
+            .select("doc_id", "source", "size", "copies", "slot",
+                    F.when(F.col("slot").isNotNull(), low - F.col("start")).alias("first_word"),
+                    F.when(F.col("slot").isNotNull(), high - low).alias("words")))
 
 
 def _mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -156,29 +158,33 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def words_taken(docs: DataFrame) -> DataFrame:
-    """``doc_id, size, source_size, target, taken`` for every document; repeats count in ``taken``.
+    """``doc_id, size, source_size, target, taken, first_slot`` for every document; repeats count in ``taken``.
 
-    A null text has size 0 and a null source is a source of its own. Rows equal in
+    ``first_slot`` is the document's first place in the mix. A null text has size 0 and a null source is a source of its own. Rows equal in
     id, source and size share what is taken of them evenly.
     """
     mixed, targets = _mix(docs)
-    summed = mixed.groupBy(*_UNIT, "copies").agg(F.coalesce(F.sum("words"), F.lit(0)).alias("words"))
+    summed = mixed.groupBy(*_UNIT, "copies").agg(
+        F.coalesce(F.sum("words"), F.lit(0)).alias("words"), F.min("slot").alias("first_slot"))
     return (null_safe_join(summed, targets, ("source",))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select("doc_id", "size", "source_size", "target",
-                    F.floor(F.col("words") / F.col("copies")).alias("taken")))
+                    F.floor(F.col("words") / F.col("copies")).alias("taken"), "first_slot"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The mix as whole documents: one is repeated as often as the mix takes its first word.
+    """The mix as whole documents, in the order of the schedule's slots.
 
-    Documents without words have nothing to take and are left out.
+    A document stands at every slot that takes its first word. Documents without
+    words have nothing to take and are left out.
     """
     mixed, _ = _mix(docs)
-    begun = (mixed.where(F.col("first_word") == 0).groupBy(*_UNIT).agg(F.count("*").cast("int").alias("times"))
-             .select(F.struct(*_UNIT).alias("unit"), "times"))
+    # A source is gone through at most MOST_REPEATS times, so these lists stay short.
+    begun = (mixed.where(F.col("first_word") == 0).groupBy(*_UNIT).agg(F.collect_list("slot").alias("slots"))
+             .select(F.struct(*_UNIT).alias("unit"), "slots"))
     words = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
     rows = docs.select(F.struct("*").alias("row"),
                        F.struct("doc_id", "source", words.alias("size")).alias("unit"))
     return (rows.join(begun, rows["unit"].eqNullSafe(begun["unit"]))
-            .select("row", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("row.*"))
+            .select("row", F.explode("slots").alias("slot"))
+            .orderBy("slot", F.xxhash64(F.lit(17), "row.doc_id")).select("row.*"))

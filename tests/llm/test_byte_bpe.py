@@ -1,3 +1,4 @@
+import base64
 import hashlib
 import os
 import random
@@ -64,3 +65,17 @@ def test_a_full_cache_changes_nothing(library, monkeypatch):
     ids, counts = byte_bpe.Vocabulary(byte_bpe.read_rank_file()).encode(texts)
     assert ids.tolist() == [i for text in texts for i in library.encode_ordinary(text)]
     assert len(counts) == len(texts)
+
+
+def test_every_character_has_the_library_s_class():
+    """Ranks that join a character's last byte to what follows show whether both are in one piece."""
+    tokens = [*(bytes([n]) for n in range(256)), *(bytes([n]) + after for n in range(256) for after in (b"a", b"1")), b"'s"]
+    own = byte_bpe.Vocabulary(b"\n".join(base64.b64encode(token) + b" %d" % n for n, token in enumerate(tokens)))
+    library = tiktoken.Encoding("pairs", pat_str=PATTERN, mergeable_ranks=own.ranks, special_tokens={})
+    # Planes 4 to 13 have no characters and the last two are for private use.
+    for start in (*range(0, 0x40000, 0x4000), 0xE0000, 0xF0000, 0x10C000):
+        characters = [chr(c) for c in range(start, start + 0x4000) if not 0xD800 <= c < 0xE000]
+        texts = [f"{c}a {c}1 {c}'s" for c in characters]
+        ids, counts = own.encode(texts)
+        expected = library.encode_ordinary_batch(texts)
+        assert ids.tolist() == [i for row in expected for i in row], hex(start)

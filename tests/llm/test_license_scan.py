@@ -35,10 +35,38 @@ def test_phrases_equal_a_plain_search(spark):
 
 
 def test_notices_need_their_key_phrase(spark):
-    notice = next(t for t in lic.NOTICES if t.label == "bsd").text
+    notice = " ".join(w.decode() for w in lic.words_of(next(t for t in lic.NOTICES if t.label == "bsd").text))
     rows = [(1, f"Intro. {notice}, and more"), (2, notice.replace("permitted", "allowed")),
             (3, notice.replace("source", "any")), (4, "use of binary forms is permitted")]
     found = {r.doc_id: (r.labels, r.score, r.n_base) for r in
              lic.license_summary(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     n = len(notice.split())
     assert found == {1: ("bsd", 1.0, 0), 2: ("bsd", (n - 1) / n, 0), 3: ("", 0.0, 0), 4: ("", 0.0, 0)}
+
+
+def test_finds_every_notice_whatever_words_are_rare():
+    rng = random.Random(4)
+    vocabulary = sorted({w for t in (*lic.PHRASES, *lic.NOTICES) for w in lic.words_of(t.text)})
+    for _ in range(20):
+        index = lic.TemplateIndex(lic.PHRASES, lic.NOTICES, {w: rng.randrange(1000) for w in vocabulary})
+        for notice in lic.NOTICES:
+            before = rng.choices(vocabulary, k=rng.randrange(50))
+            places = [*index.places([*before, *lic.words_of(f"Copyright 2020 {notice.text} End")])]
+            assert (notice.label, len(before) + 2, 1.0, False) in places, notice.label
+
+
+def test_notices_equal_a_plain_search():
+    """Copies with some words changed: a notice is there if its key phrases are and another rare word."""
+    rng = random.Random(5)
+    index = lic.TemplateIndex((), lic.NOTICES, {})
+    for _ in range(300):
+        copied = [w for t in rng.sample(lic.NOTICES, 3) for w in lic.words_of(t.text)]
+        words = [b"before"] * 300 + [w if rng.random() > 0.05 else b"changed" for w in copied]
+        plain = set()
+        for t in index.templates:
+            for start in range(len(words)):
+                if all(words[start + n:start + n + len(key)] == key for n, key in t.keys):
+                    same = sum(a == b for a, b in zip(words[start:], t.words)) / len(t.words)
+                    plain.add((t.label, start, same))
+        found = {(label, start, score) for label, start, score, _ in index.places(words)}
+        assert found <= plain and {p for p in plain if p[2] > 0.5} <= found

@@ -71,3 +71,21 @@ def test_mixed_documents_are_whole(spark):
     assert mixing.mixed_documents(spark, docs.limit(0), "").count() == 0
     assert mixing.words_taken(docs.limit(0)).count() == 0
     assert mixing.words_taken(docs.withColumn("text", F.lit(None).cast("string"))).agg(F.sum("taken")).first()[0] == 0
+
+
+def test_any_long_stretch_of_the_written_mix_holds_the_sources_near_their_weights(spark):
+    size = F.col("id") % 97 * 3 + 5
+    docs = spark.range(20000).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("w "), size.cast("int")).alias("text"),
+        F.when(F.col("id") % 2 == 0, "a").when(F.col("id") % 5 < 3, "b").otherwise("c").alias("source"))
+    rows = [(r.source, len(r.text) // 2) for r in mixing.mixed_documents(spark, docs, "").collect()]
+    target = {r.source: r.target for r in mixing.source_targets(mixing.sized(docs)).collect()}
+    total, stretches = sum(n for _, n in rows), 10
+    held = [Counter() for _ in range(stretches + 1)]
+    passed = 0
+    for source, n in rows:
+        held[passed * stretches // total][source] += n
+        passed += n
+    for stretch in held[:stretches]:
+        for source, words in target.items():
+            assert abs(stretch[source] / sum(stretch.values()) - words / sum(target.values())) < 0.05
