@@ -52,17 +52,18 @@ def column_profile(log: DataFrame) -> DataFrame:
     cells = F.array(*(F.struct(F.lit(n).alias("position"), _value(name, kinds[name]).alias("value"))
                       for n, name in enumerate(AD_LOG_NAMES)))
     values = log.select(F.inline(cells)).groupBy("position", "value").agg(F.count("*").alias("n"))
-    spark = log.sparkSession
-    names = spark.range(len(AD_LOG_NAMES)).select(
-        F.col("id").cast("int").alias("position"), F.get(F.array(*map(F.lit, AD_LOG_NAMES)), F.col("id").cast("int"))
-        .alias("column_name"), F.get(F.array(*(F.lit({"string": "", "int": "0", "double": "0.0"}[kinds[name]])
-                                               for name in AD_LOG_NAMES)), F.col("id").cast("int")).alias("default"))
-    count = lambda test: F.coalesce(F.sum(F.when(test, F.col("n"))), F.lit(0)).cast("bigint")
-    there = F.col("value").isNotNull()
-    return (names.join(values, "position", "left").groupBy("position", "column_name")
-            .agg(count(F.col("value").isNull()).alias("nulls"),
-                 count(F.col("value") == F.col("default")).alias("defaults"), F.count("value").alias("distinct_values"),
-                 F.coalesce(F.max(F.when(there, F.col("n"))), F.lit(0)).cast("bigint").alias("most_common_rows")))
+    defaults = F.array(*(F.lit({"string": "", "int": "0", "double": "0.0"}[kinds[name]]) for name in AD_LOG_NAMES))
+    count = lambda test: F.sum(F.when(test, F.col("n")))
+    # Summed up before the join with the names, which then moves one row for each column.
+    summed = values.groupBy("position").agg(
+        count(F.col("value").isNull()).alias("nulls"), count(F.col("value") == F.get(defaults, "position")).alias("defaults"),
+        F.count("value").alias("distinct_values"), F.max(F.when(F.col("value").isNotNull(), F.col("n"))).alias("most_common_rows"))
+    position = F.col("id").cast("int")
+    names = log.sparkSession.range(len(AD_LOG_NAMES)).select(
+        position.alias("position"), F.get(F.array(*map(F.lit, AD_LOG_NAMES)), position).alias("column_name"))
+    return (names.join(summed, "position", "left")
+            .select("position", "column_name", *(F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in
+                                                 ("nulls", "defaults", "distinct_values", "most_common_rows"))))
 
 
 # Reference SQL (DuckDB) over views raw_log and ad_log.

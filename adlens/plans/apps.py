@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.operators import app_names as AN
 from adlens.operators import apps as AP
 from adlens.plans.ingest import read_raw_lines
 from adlens.session import fresh_path
@@ -128,3 +129,7 @@ def app_requests_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def app_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AP.app_funnel(_log(spark, tables_dir), _dict(spark, tables_dir))
+
+
+def match_app_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.match_app_names(_log(spark, tables_dir), _dict(spark, tables_dir))

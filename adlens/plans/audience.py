@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import identity as ID
+from adlens.operators import activity as AC
 from adlens.operators import audience as AU
 from adlens.operators import identity_links as IL
 from adlens.operators import log_profile as LP
@@ -41,6 +42,14 @@ def time_to_click_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PA.time_to_click_curve(load_log(spark, tables_dir))
 
 
+def click_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AC.click_bursts(load_log(spark, tables_dir))
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AC.user_retention(load_log(spark, tables_dir))
+
+
 def reach_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sums up the log day by day, as a daily job would, and reads every span from the stored summaries."""
     log = load_log(spark, tables_dir)

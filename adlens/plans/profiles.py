@@ -231,15 +231,19 @@ def log_days(log: DataFrame) -> list[str]:
 
 
 def merge_profiles_upsert_job(spark: SparkSession, log: DataFrame, src: PR.TagSources,
-                              store_root: str) -> DataFrame | None:
-    """Merge every day of the log into the store, in day order; returns the stored profiles."""
+                              store_root: str) -> DataFrame:
+    """Merge every day of the log into the store, in day order; returns the stored profiles.
+
+    A log without rows into a new store gives no profiles.
+    """
     src = PR.materialized(src)
     for day in log_days(log):
         merge_day_profiles(spark, log, src, store_root, day)
-    return stored_profiles(spark, store_root)
+    found = stored_profiles(spark, store_root)
+    return PR.user_tag_profiles(log, src) if found is None else found
 
 
-def merge_profiles_upsert(spark: SparkSession, tables_dir: str) -> DataFrame | None:
+def merge_profiles_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_profiles_upsert_job(spark, load_log(spark, tables_dir),
                                      load_tag_sources(spark, tables_dir),
                                      fresh_path(spark, "profile_store"))

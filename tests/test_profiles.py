@@ -276,3 +276,9 @@ def test_profiles_from_text_side_files(spark, sf001, scratch):
     assert [r.value for r in written] == [r.line for r in rows] and len(rows) == 1
     assert all(part in rows[0].line for part in ("(APPNews,1)", "(SQNorth Gate,1)", "(Kabcdefgh,1)"))
     assert "stopword1" not in rows[0].line and rows[0].user_id == "IM:X"
+
+
+def test_merging_a_log_without_rows_gives_an_empty_table(spark, sf001, scratch):
+    log, src = P.load_log(spark, sf001).limit(0), P.load_tag_sources(spark, sf001)
+    found = P.merge_profiles_upsert_job(spark, log, src, os.path.join(scratch, "no-days"))
+    assert found.columns == ["user_id", "tag", "weight"] and found.count() == 0

@@ -105,3 +105,20 @@ def test_global_position_matches_a_sort(spark):
     expected = sorted((r.k, r.id) for r in df.collect())
     assert sorted(r.pos for r in got) == list(range(1, 5001))
     assert [(r.k, r.id) for r in sorted(got, key=lambda r: r.pos)] == expected
+
+
+def test_long_names_are_written_and_read_back(spark, scratch):
+    long = ["省" * 100, "省" * 99 + "市", "a/b=%" * 60]
+    df = spark.createDataFrame([(p, c, 1) for p in [*long, "p"] for c in [*long, "", None]],
+                               "provincename string, cityname string, pcCnt bigint")
+    out = os.path.join(scratch, "long-json")
+    files.write_json_partitioned(df, out, ["provincename", "cityname"])
+    back = files.read_json_partitioned(spark, out, ["provincename", "cityname"], "pcCnt bigint")
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+    lines = spark.createDataFrame([(p, f"line {n}", n) for n, p in enumerate([*long, "p", ""])],
+                                  "province string, line string, pos int")
+    out = os.path.join(scratch, "long-text")
+    for _ in range(2):
+        files.write_text_by_key(lines, out, "province", "line", ["pos"])
+    back = files.read_text_by_key(spark, out, "province")
+    assert sorted((r.province, r.line) for r in back.collect()) == sorted((r.province, r.line) for r in lines.collect())
