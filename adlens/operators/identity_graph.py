@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions import identity as ID
-from adlens.sinks.tables import stored
+from adlens.sinks.tables import stored, stored_result
 
 MAX_ROUNDS = 64
 
@@ -65,7 +65,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
     """
     current = edges.select("u", "v")
     for _ in range(max_rounds):
-        current = stored(_small_star(_large_star(current)), "stars")
+        current = stored_result(lambda: _small_star(_large_star(current)), "stars")
         if current.where("moved").isEmpty():
             break
     else:

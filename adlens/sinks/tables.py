@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from adlens.session import fresh_path
 
+# Paths of the tables stored on the way to the result that is being made, if any.
+_on_the_way: ContextVar[list[str] | None] = ContextVar("on_the_way", default=None)
+
 
 def write_new_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a Parquet table; fail without writing when the target exists."""
@@ -28,6 +32,18 @@ def read_if_there(read: Callable[[], DataFrame]) -> DataFrame | None:
         return None
 
 
+def _written(df: DataFrame, name: str) -> str:
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return path
+
+
+def _read_back(spark: SparkSession, path: str) -> DataFrame:
+    if (made := _on_the_way.get()) is not None:
+        made.append(path)
+    return spark.read.parquet(path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows written to the shared folder and read back.
 
@@ -35,6 +51,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     them, and the planner knows their size: it broadcasts a small side and can
     split a skewed join, which it can't above an aggregate.
     """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return _read_back(df.sparkSession, _written(df, name))
+
+
+def stored_result(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """What ``make`` returns, stored; the tables that it stored on the way there are then removed.
+
+    A long job so takes the room of its largest step and not that of all steps.
+    ``make`` must not hand out these tables by other ways.
+    """
+    outer = _on_the_way.set([])
+    try:
+        result = make()
+        spark, path = result.sparkSession, _written(result, name)
+        for passed in _on_the_way.get():
+            _remove(spark, passed)
+    finally:
+        _on_the_way.reset(outer)
+    return _read_back(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
