@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.joins import broadcast_if_small
 from adlens.llm.near_dedup import duplicate_classes
-from adlens.llm.tables import null_safe_join, stored
+from adlens.llm.tables import null_safe_join, stored, stored_result
 
 MOST_PAGES = 0.01         # share of a site's different texts that may carry a line
 LEAST_PAGES = 5           # a line in fewer texts is never boilerplate, however small the site
@@ -58,7 +58,7 @@ def boilerplate_lines(pages: DataFrame, most_pages: float = MOST_PAGES,
         stored(pages.select(copy, "text")
                .join(broadcast_if_small(carriers.select("copy").distinct()), "copy", "left_semi")
                .groupBy("copy").agg(F.first("text").alias("text")), "carrying-texts"), key="copy")
-    carried = (carriers.join(stored(alike, "alike"), "copy")
+    carried = (carriers.join(alike, "copy")
                .select("site", "class_id", F.explode("keys").alias("line")).distinct())
     return _common_lines(carried, totals, most_pages, least_pages)
 
@@ -72,7 +72,8 @@ def without_boilerplate(docs: DataFrame, site: str = "source", text: str = "text
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(site).alias("site"),
                        F.col(text).cast("string").alias("text"))
-    boilerplate = stored(boilerplate_lines(rows.select("site", "text"), most_pages, least_pages), "boilerplate-lines")
+    boilerplate = stored_result(lambda: boilerplate_lines(rows.select("site", "text"), most_pages, least_pages),
+                                "boilerplate-lines")
     common = F.array_intersect(_line_keys(F.col("text")), F.coalesce("lines", F.array().cast("array<bigint>")))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line: F.size(F.array_intersect(_line_keys(line), F.col("common"))) == 0)

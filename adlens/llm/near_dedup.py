@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.joins import broadcast_if_small
 from adlens.llm.batches import release_models, text_slices
-from adlens.llm.tables import stored
+from adlens.llm.tables import stored, stored_result
 from adlens.operators.identity_graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -252,9 +252,28 @@ def _pairs_apart(placed: DataFrame, sets: DataFrame, similarity: float) -> DataF
                   .select(F.col("id").alias("u"), F.col("other_id").alias("v")).distinct(), "candidates")
 
 
+def _merged_classes(classes: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``id, component`` after linking more documents, each link a pair ``u, v``.
+
+    The classes found so far are single nodes in the search for components, so a
+    few more links cost a small search.
+    """
+    linked = links.select(F.col("u").alias("id")).union(links.select("v")).distinct()
+    if classes is None:
+        return stored(connected_components(linked, links), "classes")
+    known = stored(classes.union(linked.select("id", F.col("id").alias("component")))
+                   .groupBy("id").agg(F.min("component").alias("component")), "classes-so-far")
+    between = stored(links.join(known.toDF("u", "a"), "u").join(known.toDF("v", "b"), "v").where("a != b")
+                     .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "class-links")
+    nodes = between.select(F.col("u").alias("id")).union(between.select("v")).distinct()
+    merged = connected_components(nodes, between).toDF("component", "smallest")
+    return stored(known.join(merged, "component", "left")
+                  .select("id", F.coalesce("smallest", "component").alias("component")), "classes")
+
+
 def _linked_classes(shared: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """``id, component`` of the documents in ``shared`` (``band, id, central, bits``) that are linked to others."""
-    links = classes = None
+    classes = None
     for turn in count():               # each round links classes, so one comes that finds nothing
         if classes is None:
             placed, order = shared.withColumn("class", F.col("id")), -F.col("central")
@@ -271,17 +290,11 @@ def _linked_classes(shared: DataFrame, sketches: DataFrame, sets: DataFrame, sim
                        .select(F.greatest("id", "other").alias("u"), F.least("id", "other").alias("v"))
                        .distinct(), "candidates")
         found = stored(_similar(pairs, sketches, sets, similarity), "links")
-        if links is not None and found.isEmpty():
+        if classes is not None and found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        nodes = links.select(F.col("u").alias("id")).union(links.select("v")).distinct()
-        classes = stored(connected_components(nodes, links), "classes")
+        classes = _merged_classes(classes, found)
     found = stored(_similar(_pairs_apart(placed, sets, similarity), sketches, sets, similarity), "links")
-    if found.isEmpty():
-        return classes
-    links = links.unionByName(found)
-    nodes = links.select(F.col("u").alias("id")).union(links.select("v")).distinct()
-    return stored(connected_components(nodes, links), "classes")
+    return classes if found.isEmpty() else _merged_classes(classes, found)
 
 
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -292,6 +305,10 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     alone. Rows without an id are left out, and rows of the same id are one document
     with several texts.
     """
+    return stored_result(lambda: _duplicate_classes(docs, key, text, similarity), "near-duplicates")
+
+
+def _duplicate_classes(docs: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
     rows = (docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
             .where(F.col("id").isNotNull()))
     signatures = stored(rows.mapInArrow(_signed, SIGNED), "signatures")
