@@ -12,8 +12,10 @@ from adlens.operators import identity_links as IL
 from adlens.operators import log_profile as LP
 from adlens.operators import paths as PA
 from adlens.operators import profiles as PR
+from adlens.operators.keyword_rules import keyword_rules as rules_between_keywords
 from adlens.operators.log_quality import event_time
 from adlens.operators.reach import ReachSummaries
+from adlens.operators.reach_plan import channel_reach_plan as plan_of_channels
 from adlens.plans.profiles import load_log, load_tag_sources
 from adlens.session import fresh_path
 from adlens.sinks.store import VersionedStore
@@ -68,6 +70,14 @@ def related_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AU.related_keywords(load_log(spark, tables_dir), read_table(spark, tables_dir, "stopwords"))
 
 
+def keyword_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules_between_keywords(load_log(spark, tables_dir), read_table(spark, tables_dir, "stopwords"))
+
+
+def channel_reach_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan_of_channels(load_log(spark, tables_dir))
+
+
 def lookalike_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = load_log(spark, tables_dir)
     out = fresh_path(spark, "profiles")
