@@ -72,5 +72,8 @@ def stored_result(make: Callable[[], DataFrame], name: str) -> DataFrame:
 
 
 def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a table that this job wrote; a remote session has no way to, and leaves it."""
+    if not hasattr(spark, "_jvm"):
+        return
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
