@@ -272,15 +272,20 @@ def _merged_classes(classes: DataFrame | None, links: DataFrame) -> DataFrame:
 
 
 def _linked_classes(shared: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """``id, component`` of the documents in ``shared`` (``band, id, central, bits``) that are linked to others."""
+    """``id, component`` of the documents in ``shared`` (``band, id, central, bits``) that are linked to others.
+
+    ``central`` adds up over a document's buckets. Its class is looked up once, not in each of them.
+    """
+    documents = stored(shared.groupBy("id").agg(F.first("bits").alias("bits"), F.sum("central").alias("central"),
+                                                F.collect_list("band").alias("bands")), "bucketed-documents")
     classes = None
     for turn in count():               # each round links classes, so one comes that finds nothing
         if classes is None:
-            placed, order = shared.withColumn("class", F.col("id")), -F.col("central")
+            classed, order = documents.withColumn("class", F.col("id")), -F.col("central")
         else:
-            placed = (shared.join(classes, "id", "left")
-                      .select("band", "id", "bits", F.coalesce("component", "id").alias("class")))
+            classed = documents.join(classes, "id", "left").withColumn("class", F.coalesce("component", "id"))
             order = F.xxhash64(F.lit(turn), "band", "id")
+        placed = classed.select(F.explode("bands").alias("band"), "id", "bits", "central", "class")
         first = F.min(F.struct(order.alias("order"), F.col("id").alias("other"), F.col("class").alias("other_class"),
                                F.col("bits").alias("other_bits"))).alias("first")
         firsts = stored(placed.groupBy("band").agg(first, F.min("class").alias("low"), F.max("class").alias("high"))
@@ -323,11 +328,9 @@ def _duplicate_classes(docs: DataFrame, key: str, text: str, similarity: float)
 
     keyed = single.select("id", "bits", F.explode("keys").alias("band"))
     met = stored(keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
-    placed = stored(keyed.join(broadcast_if_small(met), "band"), "bucket-members")
-    # How many others a document meets over all bands.
-    central = stored(placed.groupBy("id").agg(F.sum("n").alias("central")), "meeting")
-    shared = stored(placed.select("band", "id", "bits").join(broadcast_if_small(central), "id"), "central-members")
-    meeting = broadcast_if_small(central.select("id"))
+    # A document is the more central, the more others it meets over all bands.
+    shared = stored(keyed.join(broadcast_if_small(met), "band").withColumnRenamed("n", "central"), "bucket-members")
+    meeting = broadcast_if_small(stored(shared.select("id").distinct(), "meeting"))
     sketches = stored(single.select("id", "sketch").join(meeting, "id", "left_semi"), "sketches")
     sets = stored(rows.join(meeting, "id", "left_semi")
                   .mapInArrow(_shingled, "id bigint, shingles array<int>"), "shingles")

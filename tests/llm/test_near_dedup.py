@@ -111,3 +111,22 @@ def test_repeated_and_missing_ids(spark):
     assert sorted((r.doc_id or 0, r.text) for r in near.distinct_documents(spark, docs, "").collect() if r.text) == \
         [(0, text), (1, text)]
     assert near.distinct_documents(spark, docs.limit(0), "").count() == 0
+
+
+def test_classes_are_looked_up_once_for_each_document(spark, monkeypatch):
+    """Copies with one changed word share most of their buckets; the class search joins documents, not buckets."""
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefgh", k=7)) for _ in range(200)]
+    rows = [(n, " ".join(words[:n] + ["changed"] + words[n + 1:])) for n in range(60)]
+    looked_up = []
+    join = type(spark.range(1)).join
+
+    def counted(self, other, on=None, how=None):
+        if on == "id" and how == "left" and "component" in other.columns:
+            looked_up.append(self.count())
+        return join(self, other, on, how)
+
+    monkeypatch.setattr(type(spark.range(1)), "join", counted)
+    found = near.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.class_id for r in found} == {0}
+    assert looked_up and max(looked_up) <= len(rows)
