@@ -113,3 +113,15 @@ def test_dictionary_batch_split_over_files(spark, scratch):
     S.run_to_end(S.start_dictionary_updates(spark, landing, store, cp))
     got = {r.appid: r.appname for r in AppStore(spark, store).current().collect()}
     assert got == {"a": "uno", "b": "dos"}
+
+
+def test_dedup_state_does_not_grow_with_the_length_of_lines(spark, scratch):
+    landing, stage, out = (os.path.join(scratch, p) for p in ("landing", "stage", "out"))
+    # Made-up lines of 100,000 characters.
+    spark.range(200).selectExpr("'f1' file_name", "id line_no", "concat(id, repeat('x', 100000)) line") \
+         .write.parquet(landing)
+    S.run_to_end(S.start_batch_first_seen(spark, landing, stage, os.path.join(scratch, "c1")))
+    query = S.start_emit_new_lines(spark, stage, out, os.path.join(scratch, "c2"))
+    S.run_to_end(query)
+    assert spark.read.parquet(out).selectExpr("count(distinct line)", "min(length(line))").first()[:] == (200, 100001)
+    assert sum(p["stateOperators"][0]["memoryUsedBytes"] for p in query.recentProgress[:1]) < 5_000_000
