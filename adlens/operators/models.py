@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.common import int_or_zero
+from adlens.sinks.tables import stored
 
 # Bid features; outcome columns (winprice, adpayment, cnywinprice, iswin) are never used.
 NUMERIC_BID_FEATURES = ["bidprice", "bidfloor", "adspacetype", "adplatformproviderid", "client"]
@@ -90,6 +91,6 @@ def interest_features(profiles: DataFrame) -> DataFrame:
 
 def interest_clusters(profiles: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
     """``user_id, segment, features``: k-means over each user's hashed tags."""
-    features = interest_features(profiles)
+    features = stored(interest_features(profiles), "interest-features")      # read by every step of the fit
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(features)
     return model.transform(features).select("user_id", F.col("segment").cast("int"), "features")

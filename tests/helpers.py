@@ -45,3 +45,15 @@ def assert_same_rows(spark_rows, duck_rows):
         raise AssertionError(
             f"results differ: {sum(a.values())} vs {sum(b.values())} rows;\n"
             f" only in spark: {only_a}\n only in duckdb: {only_b}")
+
+
+def counting_reads(spark, df):
+    """The rows of ``df``, and an accumulator of how many of them have been computed."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(counted, df.schema), read

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from adlens.operators import models as M
 from adlens.plans import estimates as J
 from adlens.plans import profiles as P
+from tests.helpers import counting_reads
 
 
 def test_win_model_ranks_held_out_day(spark, sf001):
@@ -41,3 +42,10 @@ def test_rare_keywords_tell_users_apart(spark):
     found = {r.user_id: r.segment for r in M.interest_clusters(profiles, k=2).collect()}
     odd, even = ({found[f"u{n}"] for n in range(start, 40, 2)} for start in (1, 0))
     assert len(odd) == len(even) == 1 and odd != even
+
+
+def test_clusters_compute_profiles_once(spark):
+    rows = [(f"u{n}", f"tag{t}", 1 + n % 3) for n in range(40) for t in range(n % 2, 10, 2)]      # made up
+    counted, read = counting_reads(spark, spark.createDataFrame(rows, "user_id string, tag string, weight bigint"))
+    assert len(M.interest_clusters(counted, k=2).collect()) == 40
+    assert read.value == len(rows)
