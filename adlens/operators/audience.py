@@ -16,6 +16,7 @@ from adlens.functions.common import int_or_zero
 from adlens.functions.joins import broadcast_if_small
 from adlens.operators.log_quality import event_instant
 from adlens.operators.profiles import without_stop_words
+from adlens.sinks.tables import stored
 
 SESSION_GAP_SECONDS = 30 * 60
 RELATED_KEYWORDS = 10
@@ -130,8 +131,10 @@ def lookalike_users(log: DataFrame, profiles: DataFrame) -> DataFrame:
     users = (log.select(ID.primary_user_id().alias("user_id"), is_click().alias("clicked"))
              .where(F.col("user_id").isNotNull()).groupBy("user_id")
              .agg(F.count("*").alias("events"), F.max("clicked").alias("seed")))
-    weights = profiles.join(users, "user_id")
-    common = (weights.where("seed").groupBy("tag").agg(F.sum(F.col("weight") / F.col("events")).alias("common")))
+    # Stored with each user's tags together, so that what follows shuffles sums only.
+    weights = stored(profiles.join(users, "user_id"), "user-weights")
+    common = stored(weights.where("seed").groupBy("tag")
+                    .agg(F.sum(F.col("weight") / F.col("events")).alias("common")), "common-profile")
     total = common.agg(F.sum(F.col("common") * F.col("common"))).first()[0] or 0.0
     scored = (weights.where(~F.col("seed")).join(broadcast_if_small(common), "tag", "left")
               .groupBy("user_id").agg(F.sum(F.col("weight") * F.coalesce("common", F.lit(0.0))).alias("product"),

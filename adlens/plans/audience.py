@@ -80,9 +80,7 @@ def channel_reach_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookalike_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = load_log(spark, tables_dir)
-    out = fresh_path(spark, "profiles")
-    PR.user_tag_profiles(log, load_tag_sources(spark, tables_dir)).write.parquet(out)
-    return AU.lookalike_users(log, spark.read.parquet(out))
+    return AU.lookalike_users(log, PR.user_tag_profiles(log, load_tag_sources(spark, tables_dir)))
 
 
 def landing_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from adlens.operators import paths as PA
 from adlens.plans import audience as J
 from adlens.plans.profiles import load_log
 from adlens.sources.tables import table_path
-from tests.helpers import assert_same_rows, duck
+from tests.helpers import assert_same_rows, counting_reads, duck
 
 CASES = [
     (J.user_sessions, AU.USER_SESSIONS_SQL),
@@ -76,3 +76,16 @@ def test_a_gap_of_half_an_hour_keeps_a_visit_together(spark):
         "*", *(f"'' {name}" for name in ID.ID_COLUMNS if name != "imei"), "2 requestmode", "1 iseffective")
     found = sorted((r.user_id, r.events) for r in AU.user_sessions(log).collect())
     assert found == [("IM:A", 2), ("IM:B", 1), ("IM:B", 1)]
+
+
+def test_lookalikes_compute_profiles_once(spark):
+    # A made-up log in which every fourth of 40 users clicked, and their profiles.
+    log = spark.range(40).select(
+        *(F.concat(F.lit("u"), "id").alias(c) if c == "imei" else F.lit("").alias(c) for c in ID.ID_COLUMNS),
+        F.when(F.col("id") % 4 == 0, 3).otherwise(1).alias("requestmode"), F.lit(1).alias("iseffective"))
+    rows = [(f"IM:U{n}", f"tag{t}", 1) for n in range(40) for t in range(n % 2, 10, 2)]
+    counted, read = counting_reads(spark, spark.createDataFrame(rows, "user_id string, tag string, weight bigint"))
+    scores = {r.user_id: r.score for r in AU.lookalike_users(log, counted).collect()}
+    assert len(scores) == 30
+    assert all(score == pytest.approx(0.0 if int(user[4:]) % 2 else 1.0) for user, score in scores.items())
+    assert read.value == len(rows)
