@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.joins import broadcast_if_small
 from adlens.llm.near_dedup import duplicate_classes
-from adlens.llm.tables import null_safe_join, stored, stored_result
+from adlens.llm.tables import kept, null_safe_join, stored, stored_result
 
 MOST_PAGES = 0.01         # share of a site's different texts that may carry a line
 LEAST_PAGES = 5           # a line in fewer texts is never boilerplate, however small the site
@@ -48,9 +48,9 @@ def boilerplate_lines(pages: DataFrame, most_pages: float = MOST_PAGES,
     copy = F.xxhash64("text").alias("copy")
     texts = stored(pages.select("site", copy, F.array_distinct(_line_keys(F.col("text"))).alias("keys"))
                    .groupBy("site", "copy").agg(F.first("keys").alias("keys")), "different-texts")
-    totals = stored(texts.groupBy("site").agg(F.count("*").alias("pages")), "site-totals")
-    common = stored(_common_lines(texts.select("site", F.explode("keys").alias("line")), totals,
-                                  most_pages, least_pages), "common-lines")
+    totals = kept(texts.groupBy("site").agg(F.count("*").alias("pages")))
+    common = kept(_common_lines(texts.select("site", F.explode("keys").alias("line")), totals,
+                                most_pages, least_pages))
     carriers = stored(null_safe_join(texts, common, ("site",))
                       .select("site", "copy", F.array_intersect("keys", "lines").alias("keys"))
                       .where(F.size("keys") > 0), "carriers")

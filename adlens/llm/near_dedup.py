@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 
 from adlens.functions.joins import broadcast_if_small
 from adlens.llm.batches import release_models, text_slices
-from adlens.llm.tables import stored, stored_result
-from adlens.operators.identity_graph import connected_components
+from adlens.llm.tables import kept, stored, stored_result
+from adlens.operators.identity_graph import linked_components
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -228,28 +228,28 @@ def _pairs_apart(placed: DataFrame, sets: DataFrame, similarity: float) -> DataF
     the passage's, and so meet none of the others.
     """
     mixed = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    apart = stored(placed.join(broadcast_if_small(stored(mixed.select("band"), "mixed-buckets")), "band")
+    apart = stored(placed.join(broadcast_if_small(kept(mixed.select("band"))), "band")
                    .select("id", "class", "bits").distinct().join(sets, "id")
                    .withColumn("size", F.size("shingles")), "apart")
     counts = apart.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
-    carried = stored(counts.where("n > 1"), "carried-shingles")
+    carried = kept(counts.where("n > 1"))
     # Shingles of one document alone are its rarest. They meet nothing and only have to be counted.
     looked_at = F.col("size") - F.ceil(similarity * F.col("size")) + 1
-    rarest = stored(apart.select("id", "size", F.explode("shingles").alias("shingle")).join(broadcast_if_small(carried), "shingle")
-                    .groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("carried"))
-                    .withColumn("alone", F.col("size") - F.size("carried")).where(F.col("alone") < looked_at)
-                    .select("id", F.posexplode(F.slice("carried", F.lit(1), (looked_at - F.col("alone")).cast("int"))),
-                            (F.size("carried") - 1).alias("last"))
-                    .select("id", "col.shingle", (F.col("last") - F.col("pos")).alias("after"))
-                    .join(apart.select("id", "class", "bits", "size"), "id"), "rarest-shingles")
+    rarest = kept(apart.select("id", "size", F.explode("shingles").alias("shingle")).join(broadcast_if_small(carried), "shingle")
+                  .groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("carried"))
+                  .withColumn("alone", F.col("size") - F.size("carried")).where(F.col("alone") < looked_at)
+                  .select("id", F.posexplode(F.slice("carried", F.lit(1), (looked_at - F.col("alone")).cast("int"))),
+                          (F.size("carried") - 1).alias("last"))
+                  .select("id", "col.shingle", (F.col("last") - F.col("pos")).alias("after"))
+                  .join(apart.select("id", "class", "bits", "size"), "id"))
     other = rarest.select("shingle", *(F.col(name).alias(f"other_{name}") for name in ("id", "class", "bits", "size", "after")))
     # If this is the rarest shingle they share, they share no more than those after it.
     in_common = F.least("after", "other_after") + 1
     needed = similarity / (1 + similarity) * (F.col("size") + F.col("other_size"))
-    return stored(rarest.join(other, "shingle")
-                  .where((F.col("id") > F.col("other_id")) & (F.col("class") != F.col("other_class"))
-                         & (in_common >= needed - 1e-6) & _may_be_similar(similarity))
-                  .select(F.col("id").alias("u"), F.col("other_id").alias("v")).distinct(), "candidates")
+    return kept(rarest.join(other, "shingle")
+                .where((F.col("id") > F.col("other_id")) & (F.col("class") != F.col("other_class"))
+                       & (in_common >= needed - 1e-6) & _may_be_similar(similarity))
+                .select(F.col("id").alias("u"), F.col("other_id").alias("v")).distinct())
 
 
 def _merged_classes(classes: DataFrame | None, links: DataFrame) -> DataFrame:
@@ -258,15 +258,14 @@ def _merged_classes(classes: DataFrame | None, links: DataFrame) -> DataFrame:
     The classes found so far are single nodes in the search for components, so a
     few more links cost a small search.
     """
-    linked = links.select(F.col("u").alias("id")).union(links.select("v")).distinct()
     if classes is None:
-        return stored(connected_components(linked, links), "classes")
-    known = stored(classes.union(linked.select("id", F.col("id").alias("component")))
-                   .groupBy("id").agg(F.min("component").alias("component")), "classes-so-far")
-    between = stored(links.join(known.toDF("u", "a"), "u").join(known.toDF("v", "b"), "v").where("a != b")
-                     .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "class-links")
-    nodes = between.select(F.col("u").alias("id")).union(between.select("v")).distinct()
-    merged = connected_components(nodes, between).toDF("component", "smallest")
+        return linked_components(links)
+    linked = links.select(F.col("u").alias("id")).union(links.select("v")).distinct()
+    known = kept(classes.union(linked.select("id", F.col("id").alias("component")))
+                 .groupBy("id").agg(F.min("component").alias("component")))
+    between = kept(links.join(known.toDF("u", "a"), "u").join(known.toDF("v", "b"), "v").where("a != b")
+                   .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    merged = linked_components(between).toDF("component", "smallest")
     return stored(known.join(merged, "component", "left")
                   .select("id", F.coalesce("smallest", "component").alias("component")), "classes")
 
@@ -288,12 +287,12 @@ def _linked_classes(shared: DataFrame, sketches: DataFrame, sets: DataFrame, sim
         placed = classed.select(F.explode("bands").alias("band"), "id", "bits", "central", "class")
         first = F.min(F.struct(order.alias("order"), F.col("id").alias("other"), F.col("class").alias("other_class"),
                                F.col("bits").alias("other_bits"))).alias("first")
-        firsts = stored(placed.groupBy("band").agg(first, F.min("class").alias("low"), F.max("class").alias("high"))
-                        .where("low < high").select("band", "first.*").drop("order"), "firsts")
-        pairs = stored(placed.join(firsts, "band")
-                       .where((F.col("class") != F.col("other_class")) & _may_be_similar(similarity))
-                       .select(F.greatest("id", "other").alias("u"), F.least("id", "other").alias("v"))
-                       .distinct(), "candidates")
+        firsts = kept(placed.groupBy("band").agg(first, F.min("class").alias("low"), F.max("class").alias("high"))
+                      .where("low < high").select("band", "first.*").drop("order"))
+        pairs = kept(placed.join(firsts, "band")
+                     .where((F.col("class") != F.col("other_class")) & _may_be_similar(similarity))
+                     .select(F.greatest("id", "other").alias("u"), F.least("id", "other").alias("v"))
+                     .distinct())
         found = stored(_similar(pairs, sketches, sets, similarity), "links")
         if classes is not None and found.isEmpty():
             break
@@ -327,10 +326,10 @@ def _duplicate_classes(docs: DataFrame, key: str, text: str, similarity: float)
                .select("id", F.coalesce("copy_of", "id").alias("copy_of")))
 
     keyed = single.select("id", "bits", F.explode("keys").alias("band"))
-    met = stored(keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
+    met = kept(keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
     # A document is the more central, the more others it meets over all bands.
     shared = stored(keyed.join(broadcast_if_small(met), "band").withColumnRenamed("n", "central"), "bucket-members")
-    meeting = broadcast_if_small(stored(shared.select("id").distinct(), "meeting"))
+    meeting = broadcast_if_small(kept(shared.select("id").distinct()))
     sketches = stored(single.select("id", "sketch").join(meeting, "id", "left_semi"), "sketches")
     sets = stored(rows.join(meeting, "id", "left_semi")
                   .mapInArrow(_shingled, "id bigint, shingles array<int>"), "shingles")

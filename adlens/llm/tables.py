@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.sinks.tables import stored, stored_result
+from adlens.sinks.tables import kept, stored, stored_result
 
-__all__ = ["null_safe_join", "stored", "stored_result"]
+__all__ = ["kept", "null_safe_join", "stored", "stored_result"]
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, names: tuple[str, ...], how: str = "inner") -> DataFrame:

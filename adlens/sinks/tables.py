@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextvars import ContextVar
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.session import fresh_path
 
-# Paths of the tables stored on the way to the result that is being made, if any.
-_on_the_way: ContextVar[list[str] | None] = ContextVar("on_the_way", default=None)
+# Paths of the stored tables, and the kept tables, on the way to the result that is being made, if any.
+_on_the_way: ContextVar[list[str | DataFrame] | None] = ContextVar("on_the_way", default=None)
 
 
 def write_new_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -54,8 +55,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return _read_back(df.sparkSession, _written(df, name))
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """The rows kept on the executors' disks from their first use on, for short steps between stored tables.
+
+    This spares a file in the shared folder for each partition, which costs more than
+    the rows of a short step. What a lost executor held is computed again from the last
+    stored tables, so a loop has to store its result in each round.
+    """
+    df = df.persist(StorageLevel.DISK_ONLY)
+    if (made := _on_the_way.get()) is not None:
+        made.append(df)
+    return df
+
+
 def stored_result(make: Callable[[], DataFrame], name: str) -> DataFrame:
-    """What ``make`` returns, stored; the tables that it stored on the way there are then removed.
+    """What ``make`` returns, stored; the tables that it stored or kept on the way there are then removed.
 
     A long job so takes the room of its largest step and not that of all steps.
     ``make`` must not hand out these tables by other ways.
@@ -64,8 +78,11 @@ def stored_result(make: Callable[[], DataFrame], name: str) -> DataFrame:
     try:
         result = make()
         spark, path = result.sparkSession, _written(result, name)
-        for passed in _on_the_way.get():
-            _remove(spark, passed)
+        for passed in reversed(_on_the_way.get()):
+            if isinstance(passed, str):
+                _remove(spark, passed)
+            else:
+                passed.unpersist()
     finally:
         _on_the_way.reset(outer)
     return _read_back(spark, path)

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from adlens.session import checkpoint_root
-from adlens.sinks.tables import stored, stored_result
+from adlens.sinks.tables import kept, stored, stored_result
 
 
 def left(spark, name):
@@ -28,3 +28,15 @@ def test_a_failed_job_leaves_later_tables_alone(spark):
     with pytest.raises(ZeroDivisionError):
         stored_result(lambda: 1 / 0, "never")
     assert stored(spark.range(3), "after-failure").count() == 3
+
+
+def test_kept_tables_go_with_the_stored_ones(spark):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def make():
+        rows = kept(spark.range(5).where("id > 1"))
+        assert rows.count() == 3
+        return rows.join(kept(rows.where("id > 2")), "id")
+
+    assert sorted(r.id for r in stored_result(make, "from-kept").collect()) == [3, 4]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
