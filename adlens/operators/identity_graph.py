@@ -40,12 +40,12 @@ def id_edges(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it.
 
-    ``moved`` says whether an edge is new. The smallest neighbours are kept
-    before the join: above an aggregate, adaptive execution could not split a
-    hub's edges over several tasks.
+    ``moved`` says whether an edge is new. The smallest neighbours are stored
+    before the join: above an aggregate, or a kept one, adaptive execution could
+    not split a hub's edges over several tasks.
     """
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = kept(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
+    smallest = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "smallest-around")
     return (both.join(smallest, "u").where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("u"), F.col("m").alias("v"), (F.col("m") != F.col("u")).alias("moved"))
             .groupBy("u", "v").agg(F.max("moved").alias("moved")))
@@ -54,7 +54,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node's smaller neighbours, and itself, to the smallest of them (edges have u > v)."""
     edges = kept(edges)
-    smallest = kept(edges.groupBy("u").agg(F.min("v").alias("m"), F.max("moved").alias("moved")))
+    smallest = stored(edges.groupBy("u").agg(F.min("v").alias("m"), F.max("moved").alias("moved")), "smallest-below")
     others = (edges.join(smallest.select("u", "m"), "u").where(F.col("v") != F.col("m"))
               .select(F.col("v").alias("u"), F.col("m").alias("v"), F.lit(True).alias("moved")))
     return (others.unionByName(smallest.select("u", F.col("m").alias("v"), "moved"))

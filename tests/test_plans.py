@@ -86,3 +86,27 @@ def test_a_hub_is_split_over_tasks(spark):
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     assert "skew=true" in plan
+
+
+def test_a_hub_with_the_largest_id_is_split_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from adlens.operators.identity_graph import _small_star
+    from adlens.session import checkpoint_root
+    checkpoint_root(spark)
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        # Made-up graph: the hub is linked to every smaller node, some other nodes to one each.
+        hub = spark.range(0, 200_000).select(F.lit(1_000_000).cast("long").alias("u"), F.col("id").alias("v"))
+        others = spark.range(200_000, 201_000).select(F.col("id").alias("u"), F.lit(0).cast("long").alias("v"))
+        edges = hub.unionByName(others).withColumn("moved", F.lit(True))
+        plan = _plan(_small_star(edges).agg(F.count("*")))
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert "skew=true" in plan
