erase_user_events: look for the people to erase once

Symptom: Erasing searched the log for identities again for the size check, for the remaining log and for the count of erased rows.
Evidence: On 408,051 log rows the job read 9,651,678 rows; the last three steps scanned the log eleven times between them.
Fix: The ids to erase are stored once, and the erased rows are counted while the remaining log is written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1520 -> 1157 s, shuffle 5.26 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 4.62 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 5528 -> 3682 s, shuffle 26.40 -> 21.73 GB, spill 0.00 -> 0.00 GB, read 27.06 -> 23.39 GB, longest task 38 -> 46 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1506 -> 1184 s, shuffle 5.15 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 4.62 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 147 -> 113 MB.

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from adlens.functions import identity as ID
 from adlens.functions.joins import broadcast_if_small
 from adlens.operators.identity_graph import device_identity_graph
+from adlens.sinks.tables import stored, stored_result
 
 ID_KINDS = ("imei", "mac", "idfa", "openudid", "androidid")
 
@@ -39,6 +40,7 @@ def resolve_hashed_ids(log: DataFrame) -> DataFrame:
 class Erasure:
     remaining: DataFrame     # the log without the erased rows, all columns
     erased: DataFrame        # the rows that go
+    counts: Observation      # ``erased``: how many rows go, known once ``remaining`` has been written
 
 
 def erase_identities(log: DataFrame, requested: DataFrame) -> Erasure:
@@ -46,12 +48,18 @@ def erase_identities(log: DataFrame, requested: DataFrame) -> Erasure:
 
     All ids of a row are in one identity, so its first id decides. Rows without ids remain.
     """
-    identities = device_identity_graph(log)
-    people = identities.join(requested.select("id").distinct(), "id", "left_semi").select("component").distinct()
-    gone = broadcast_if_small(identities.join(people, "component", "left_semi").select(F.col("id").alias("_user")))
-    rows = log.withColumn("_user", ID.primary_user_id())
-    return Erasure(rows.join(gone, "_user", "left_anti").select(log.columns),
-                   rows.join(gone, "_user", "left_semi").select(log.columns))
+    def ids_to_erase() -> DataFrame:
+        identities = stored(device_identity_graph(log), "identities")
+        people = identities.join(requested.select("id").distinct(), "id", "left_semi").select("component").distinct()
+        return identities.join(people, "component", "left_semi").select(F.col("id").alias("_user"))
+
+    # Stored, so that neither its row count nor any use of the split searches the log for identities again.
+    gone = broadcast_if_small(stored_result(ids_to_erase, "ids-to-erase"))
+    rows, counts = log.withColumn("_user", ID.primary_user_id()), Observation()
+    marked = (rows.join(gone.withColumn("_gone", F.lit(True)), "_user", "left")
+              .observe(counts, F.count("_gone").alias("erased")))
+    return Erasure(marked.where(F.col("_gone").isNull()).select(log.columns),
+                   rows.join(gone, "_user", "left_semi").select(log.columns), counts)
 
 
 # Reference SQL (DuckDB) over a view named ad_log.

@@ -99,7 +99,7 @@ def erase_user_events_job(spark: SparkSession, log_path: str, requested: DataFra
     """Write the log without the people behind the requested ids; returns how many rows were erased."""
     split = IL.erase_identities(read_log(spark, log_path), requested)
     write_new_parquet(split.remaining, out_path)
-    return split.erased.count()
+    return split.counts.get["erased"]
 
 
 def erase_user_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from adlens.operators import log_profile as LP
 from adlens.operators import paths as PA
 from adlens.plans import audience as J
 from adlens.plans.profiles import load_log
+from adlens.schema import AD_LOG_SCHEMA
 from adlens.sources.tables import table_path
 from tests.helpers import assert_same_rows, counting_reads, duck
 
@@ -59,6 +60,20 @@ def test_erasing_follows_every_link_and_nothing_else(spark, sf001, scratch):
     assert J.erase_user_events_job(spark, out, ids, out + "-again") == 0
 
 
+def test_erasing_looks_for_the_people_once(spark, scratch):
+    # Made-up rows: two linked ids, a repeated row, rows with null or empty ids only, and a stranger.
+    rows = [("1", "a", "m"), ("2", None, "m"), ("2", None, "m"), ("3", None, None), ("4", "", ""), ("4", "", ""), ("5", "b", None)]
+    log = spark.createDataFrame([{"sessionid": s, "imei": i, "mac": m} for s, i, m in rows], AD_LOG_SCHEMA)
+    requests = spark.createDataFrame([("IM:A",), ("IM:A",), (None,), ("IM:UNKNOWN",)], "id string")
+    for requested, gone in ((requests, 3), (requests.limit(0), 0)):
+        counted, read = counting_reads(spark, requested)
+        split = IL.erase_identities(log, counted)
+        split.remaining.write.parquet(out := os.path.join(scratch, str(gone)))
+        assert split.counts.get == {"erased": gone} and split.erased.count() == gone
+        assert sorted(r.sessionid for r in spark.read.parquet(out).collect()) == [s for s, *_ in rows[gone:]]
+        assert read.value == requested.count()
+
+
 def test_landing_gaps(spark):
     # Made-up files: a day without any, a missing line, a repeated line and a foreign name.
     names = [("collector-001/2026-05-01/ad-00.log", n) for n in (1, 2, 4, 4)]
