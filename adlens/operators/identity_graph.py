device_identity_graph: store the links between ids before searching them

Symptom: The search for linked device ids read the whole log again for steps that need only its links; erase_user_events, device_identity_graph and stitched_user_profiles all use it.
Evidence: For erase_user_events over 408,051 log rows, the search's first round scanned the log twice and a third scan listed the ids.
Fix: The distinct links are stored once and the first round reads them; the log is then read once for links and once for ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1520 -> 1157 s, shuffle 5.26 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 4.62 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 5528 -> 3682 s, shuffle 26.40 -> 21.73 GB, spill 0.00 -> 0.00 GB, read 27.06 -> 23.39 GB, longest task 38 -> 46 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1506 -> 1184 s, shuffle 5.15 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 4.62 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 147 -> 113 MB.

@@ -29,11 +29,14 @@ TASK_NODES = 200_000
 
 
 def id_edges(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct nodes and star edges (u > v, v the event's smallest id)."""
+    """Distinct nodes and star edges (u > v, v the event's smallest id).
+
+    The edges are stored, as the search reads them several times.
+    """
     ids = log.select(F.array_distinct(ID.device_ids()).alias("ids")).where(F.size("ids") > 0)
     nodes = ids.select(F.explode("ids").alias("id")).distinct()
     starred = ids.select(F.array_min("ids").alias("v"), F.explode("ids").alias("u"))
-    edges = starred.where(F.col("u") != F.col("v")).select("u", "v").distinct()
+    edges = stored(starred.where(F.col("u") != F.col("v")).select("u", "v").distinct(), "id-edges")
     return nodes, edges
 
 

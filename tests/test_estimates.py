@@ -7,7 +7,7 @@ from adlens.operators import identity_graph as IG
 from adlens.plans import estimates as J
 from adlens.plans import profiles as P
 from adlens.schema import AD_LOG_NAMES, AD_LOG_SCHEMA
-from tests.helpers import assert_same_rows, duck
+from tests.helpers import assert_same_rows, counting_reads, duck
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
@@ -105,6 +105,16 @@ def test_components_on_a_long_chain(spark):
     assert set(got.values()) == {"IM:D000", "IM:Z"}
 
 
+def test_components_read_the_log_once_for_links_and_once_for_ids(spark):
+    # Made-up rows: a repeated one, one with the same id twice, and ones without any.
+    rows = [("a", "m", None), ("a", "m", None), ("b", None, "b"), (None, "m", "o"), ("", None, ""), (None, None, None)]
+    log = spark.createDataFrame([{"sessionid": "s", "imei": i, "mac": m, "openudid": o} for i, m, o in rows], AD_LOG_SCHEMA)
+    counted, read = counting_reads(spark, log)
+    got = {(r.id, r.component) for r in IG.device_identity_graph(counted).collect()}
+    assert got == {("IM:A", "IM:A"), ("MAC:M", "IM:A"), ("OP:O", "IM:A"), ("IM:B", "IM:B"), ("OP:B", "IM:B")}
+    assert read.value == 2 * len(rows)
+
+
 def test_stitched_profiles_sum_to_user_profiles(spark, sf001):
     stitched = J.stitched_user_profiles(spark, sf001)
     prof = P.user_tag_profiles(spark, sf001)
