stream_user_sessions: type only the fields that visits need

Symptom: Keeping visits current spent most of its CPU time turning landed lines into all 85 log columns, twice in each micro-batch.
Evidence: Over 357,641 landed lines, the steps that read a micro-batch took 147 of 162 s of task CPU time. Spark computes all columns of a micro-batch, used or not.
Fix: The stream selects the 19 columns that visits are made of before the micro-batch is handed over.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1030 -> 671 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.22 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 187 -> 187 MB; at 6 GB of input CPU 5097 -> 2430 s, shuffle 2.87 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 23.61 -> 19.23 GB, longest task 52 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1043 -> 710 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.22 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 187 -> 187 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adlens.functions.identity import ID_COLUMNS
 from adlens.operators.audience import SESSION_GAP_SECONDS, merged_visits, timed_events, user_sessions
 from adlens.operators.log_quality import event_time, file_hour_start
 from adlens.sinks.store import VersionedStore
@@ -23,6 +24,7 @@ from adlens.sources.raw_log import ingest_typed
 
 MOST_LATE_SECONDS = 2 * 3600          # before its file's hour; earlier events are left out
 LANDING_SECONDS = 24 * 3600           # files up to so much older than the newest are expected to land
+VISIT_COLUMNS = ["file_name", "requestdate", *ID_COLUMNS, "requestmode", "iseffective"]
 
 
 def _epoch(wall_clock: Column) -> Column:
@@ -80,6 +82,8 @@ class VisitTables:
 
 def start_user_visits(lines: DataFrame, tables: VisitTables, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep visits current from a stream of landed lines, ``file_name, line_no, line``."""
-    writer = (ingest_typed(lines, keep=("file_name",)).writeStream.foreachBatch(tables.take)
+    # Spark computes every column of a micro-batch, used or not, so the others are left out before.
+    rows = ingest_typed(lines, keep=("file_name",)).select(*VISIT_COLUMNS)
+    writer = (rows.writeStream.foreachBatch(tables.take)
               .option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer).start()

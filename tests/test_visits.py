@@ -1,6 +1,7 @@
 import os
 import random
 
+from adlens.functions.identity import ID_COLUMNS
 from adlens.operators import audience as AU
 from adlens.schema import position
 from adlens.sources.raw_log import ingest_typed
@@ -66,3 +67,14 @@ def test_a_batch_counts_once(spark, scratch):
     for batch_id in (0, 0, 1, 0):
         tables.take(rows, batch_id)
     assert [r.events for r in tables.visits().collect()] == [4]
+
+
+def test_only_the_fields_of_visits_are_typed(spark, scratch):
+    class Columns:
+        def take(self, rows, batch_id):
+            self.found = rows.columns
+
+    spark.createDataFrame([("other", 1, line("a", "2026-05-01 10:00:00"))], SCHEMA).write.parquet(f"{scratch}/in")
+    batch = Columns()
+    S.run_to_end(start_user_visits(S.landed_lines(spark, f"{scratch}/in"), batch, f"{scratch}/checkpoint"))
+    assert batch.found == ["file_name", "requestdate", *ID_COLUMNS, "requestmode", "iseffective"]
