stream_user_sessions: read each micro-batch of lines once

Symptom: Each micro-batch of landed lines was read and typed twice, for the count of events in each file and for the visits.
Evidence: Over 357,641 landed lines, the second reading showed up as another 357,641 rows read.
Fix: The typed fields that visits need stay on the executors' disks until the batch's visits are stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1030 -> 671 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.22 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 187 -> 187 MB; at 6 GB of input CPU 5097 -> 2430 s, shuffle 2.87 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 23.61 -> 19.23 GB, longest task 52 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1043 -> 710 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.22 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 187 -> 187 MB.

@@ -19,7 +19,7 @@ from adlens.functions.identity import ID_COLUMNS
 from adlens.operators.audience import SESSION_GAP_SECONDS, merged_visits, timed_events, user_sessions
 from adlens.operators.log_quality import event_time, file_hour_start
 from adlens.sinks.store import VersionedStore
-from adlens.sinks.tables import read_if_there, stored
+from adlens.sinks.tables import kept, read_if_there, stored
 from adlens.sources.raw_log import ingest_typed
 
 MOST_LATE_SECONDS = 2 * 3600          # before its file's hour; earlier events are left out
@@ -53,6 +53,8 @@ class VisitTables:
         done = self.open.latest_label()
         if done is not None and int(done) >= batch_id:
             return
+        # Both the files' counts and the visits need the batch; kept, its lines are read and typed once.
+        rows = kept(rows.select(*VISIT_COLUMNS))
         hour = _epoch(file_hour_start(F.col("file_name")))
         late = F.coalesce(_epoch(event_time(F.col("requestdate"))) < hour - MOST_LATE_SECONDS, F.lit(False))
         (timed_events(rows).groupBy("file_name").agg(F.count("*").alias("events"), F.count_if(late).alias("too_late"))
@@ -63,6 +65,7 @@ class VisitTables:
         if open_visits is not None:
             parts = parts.unionByName(open_visits)
         visits = stored(merged_visits(parts, self.gap), "visits")
+        rows.unpersist()
         first_to_come = (newest or 0) - self.landing - MOST_LATE_SECONDS
         closed = F.unix_timestamp("session_end") + self.gap < first_to_come
         visits.where(closed).write.mode("overwrite").parquet(f"{self.root}/closed/batch={batch_id:020d}")

@@ -7,6 +7,7 @@ from adlens.schema import position
 from adlens.sources.raw_log import ingest_typed
 from adlens.streaming import jobs as S
 from adlens.streaming.visits import VisitTables, start_user_visits
+from tests.helpers import counting_reads
 
 SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -78,3 +79,15 @@ def test_only_the_fields_of_visits_are_typed(spark, scratch):
     batch = Columns()
     S.run_to_end(start_user_visits(S.landed_lines(spark, f"{scratch}/in"), batch, f"{scratch}/checkpoint"))
     assert batch.found == ["file_name", "requestdate", *ID_COLUMNS, "requestmode", "iseffective"]
+
+
+def test_a_batch_is_read_once(spark, scratch):
+    # Made-up lines: a repeated one, one without a user, one without a time and an empty one.
+    lines = [line("a", "2026-05-01 10:00:00")] * 2 + [line("", "2026-05-01 10:00:00"), line("a", ""), ""]
+    raw = spark.createDataFrame([("other", n, text) for n, text in enumerate(lines)], SCHEMA)
+    counted, read = counting_reads(spark, raw)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    tables = VisitTables(spark, scratch)
+    tables.take(ingest_typed(counted), 0)
+    assert read.value == len(lines) and spark.sparkContext._jsc.getPersistentRDDs().size() == before
+    assert [r.events for r in tables.visits().collect()] == [2]
