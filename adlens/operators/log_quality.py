stream_region_counts_hourly: split each landed line far fewer times

Symptom: Counting landed lines by hour spent most of its CPU time on splitting lines, though it reads each landed line once.
Evidence: Spark repeats the split for every use of a field in a filter; the check for a valid event hour alone had 11 splits. The two micro-batches took 66 of 75 s of task CPU time.
Fix: The hour comes from one pattern match and one cast with an explicit UTC zone, in place of up to eleven pattern matches, so the check has 2 splits.
Effect: at 1 GB of input CPU 1380 -> 607 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.22 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 4857 -> 2011 s, shuffle 7.20 -> 7.20 GB, spill 0.00 -> 0.00 GB, read 19.34 -> 19.34 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 731 -> 592 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.22 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -73,10 +73,12 @@ def event_instant(text):
 
 
 def event_hour_utc(text):
-    """The UTC hour an event time falls in, as an instant (``timestamp``); NULL when malformed."""
-    hour = [_part(text, _EVENT_PARTS, i) for i in range(1, 5)]
-    return F.when(event_time(text).isNotNull(),
-                  F.try_make_timestamp(*hour, F.lit(0), F.lit(0), F.lit("UTC")))
+    """The UTC hour an event time falls in, as an instant (``timestamp``); NULL when malformed.
+
+    Spark computes ``text`` again for each use in a filter, a line's split included, so it is used twice only.
+    """
+    hour = F.concat(F.left(text, F.lit(13)), F.lit(":00:00Z")).try_cast("timestamp")
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:[0-5]\d:[0-5]\d\z"), hour)
 
 
 def late_lines_by_file(raw: DataFrame) -> DataFrame:
